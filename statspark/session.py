@@ -76,3 +76,25 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``statspark`` importable on executors of an already running session.
+
+    The package is zipped once per application and registered with
+    ``addPyFile``, which Spark distributes to every executor, so tasks that
+    run the library's Arrow batch functions can import it.
+    """
+    import shutil
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="statspark-pyfiles-")
+    archive = shutil.make_archive(os.path.join(staging, "statspark"), "zip",
+                                  root_dir=os.path.dirname(pkg_dir), base_dir="statspark")
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)
