@@ -99,10 +99,15 @@ def trial_unit_exceedance(spark: SparkSession, data_dir: str) -> DataFrame:
     return exceedance_curve(dev, "dev").select("eps", "exceedance")
 
 
+def picks_with_mu(unit_table: DataFrame, runs: DataFrame, seed: int = RANDOM_SEED) -> DataFrame:
+    """Per run: ``mu`` and the ``first``, ``random`` and ``min`` pick structs."""
+    picks = pick_all(unit_table, "run_id", "unit_id", "rate", PICK_COLUMNS, seed)
+    return picks.join(broadcast_if_small(runs), "run_id")
+
+
 def run_picks(spark: SparkSession, data_dir: str, seed: int = RANDOM_SEED) -> DataFrame:
     """Per run: ``mu`` and the ``first``, ``random`` and ``min`` pick structs."""
-    picks = pick_all(units(spark, data_dir), "run_id", "unit_id", "rate", PICK_COLUMNS, seed)
-    return _with_mu(picks, spark, data_dir)
+    return picks_with_mu(units(spark, data_dir), run_rates(spark, data_dir), seed)
 
 
 def _long_deviations(picks: DataFrame, strategies=STRATEGIES) -> DataFrame:
@@ -125,7 +130,12 @@ def coin_concentration_audit(spark: SparkSession, data_dir: str, seed: int = RAN
     ``N`` in the bound is the smallest trial count among all first and
     minimum picks; the bound is not capped at 1.
     """
-    long = _long_deviations(run_picks(spark, data_dir, seed))
+    return audit_curve(units(spark, data_dir), run_rates(spark, data_dir), seed)
+
+
+def audit_curve(unit_table: DataFrame, runs: DataFrame, seed: int = RANDOM_SEED) -> DataFrame:
+    """The first/random/minimum exceedance curves and the bound from a per-unit table."""
+    long = _long_deviations(picks_with_mu(unit_table, runs, seed))
     n_min = long.where(F.col("strategy") != "random").agg(F.min("n_trials")).collect()[0][0]
     curve = _wide_curve(exceedance_curve(long, "dev", by=["strategy"]), [])
     return curve.select("eps", "first_exceedance", "random_exceedance", "min_exceedance",
