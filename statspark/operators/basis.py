@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from statspark.session import materialize
+from statspark.session import materialize, ship_package
 
 RCOND = 1e-9
 MERGE_FAN_IN = 16
@@ -126,6 +126,7 @@ def tsqr_r(df: DataFrame, col: str, d: int, mean: np.ndarray) -> np.ndarray:
     """Upper-triangular ``R`` of the centred rows (``Xc = Q R``) by tree TSQR."""
     # each level holds at most d rows per group; it is written out so the next
     # level (and the final collect) never recomputes the QR of the raw rows
+    ship_package(df.sparkSession)
     level = materialize(df.select(col).mapInPandas(_partition_r(col, d, mean), _R_SCHEMA))
     while level.select("grp").distinct().count() > 1:
         level = materialize(level.withColumn("grp", F.floor(F.col("grp") / MERGE_FAN_IN).cast("long"))
@@ -210,6 +211,7 @@ def basis_fit_approx(df: DataFrame, col: str, k: int = 20, oversample: int = 10,
     rng = np.random.default_rng(seed)
     v, _ = np.linalg.qr(rng.standard_normal((d, l)))
     data = df.select(col)
+    ship_package(df.sparkSession)
     for _ in range(passes):
         flat = _summed(data.mapInPandas(_power_pass(col, d, mean, v), "part array<double>"), d * l + l * l)
         w = flat[: d * l].reshape(d, l)
@@ -249,6 +251,7 @@ def _project_batches(col: str, key_cols: list[str], bc, r: int, mode: str):
 
 
 def _broadcast_basis(df: DataFrame, basis: Basis):
+    ship_package(df.sparkSession)
     return df.sparkSession.sparkContext.broadcast((basis.mean, basis.components))
 
 

@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from statspark.session import ship_package
+
 # Luma weights applied to red, green and blue when a colour image is turned
 # grey (ITU-R BT.601), the weights of the common grey conversion.
 GRAY_WEIGHTS_RGB = (0.299, 0.587, 0.114)
@@ -48,6 +50,7 @@ def decoded_to_gray(images: DataFrame) -> DataFrame:
     Colour pixels are weighted 0.299 R + 0.587 G + 0.114 B and rounded to
     whole grey levels; single-channel images pass through unchanged.
     """
+    ship_package(images.sparkSession)
     return images.mapInPandas(_decode_batches, schema=_DECODED_SCHEMA)
 
 
