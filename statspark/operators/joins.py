@@ -32,6 +32,18 @@ def pair_predictions(pred: DataFrame, truth: DataFrame, key: str | Sequence[str]
     return pred.join(truth, key, "inner")
 
 
+def lookup_components(top: DataFrame, basis: DataFrame, component: str = "component",
+                      weight: str = "weight", digits: int = 1) -> DataFrame:
+    """Each ranked component's vector beside it, with the weight rounded (ties to even).
+
+    ``basis`` has one row per component, so it is bounded by the vector width
+    and is broadcast behind a size check.
+    """
+    from statspark.functions.scalar import round_half_even
+    joined = top.join(broadcast_if_small(basis), component)
+    return joined.withColumn(weight, round_half_even(weight, digits))
+
+
 def global_row_number(df: DataFrame, order: Sequence[str], out: str = "position") -> DataFrame:
     """Add 1-based positions in the total order ``order`` (which must be unique).
 

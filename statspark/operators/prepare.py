@@ -45,6 +45,15 @@ def pm_one_label(col: str = "label") -> Column:
     return F.when(c == 1, F.lit(1)).when(c == 0, F.lit(-1)).cast("int")
 
 
+def stack_rows(labelled: DataFrame, new: DataFrame) -> DataFrame:
+    """Append ``new`` rows under ``labelled`` by column name, keeping repeats.
+
+    Columns missing on one side are filled with nulls (probe points carry no
+    label).  A plain union: no shuffle and no distinct.
+    """
+    return labelled.unionByName(new, allowMissingColumns=True)
+
+
 def assemble_features(df: DataFrame, cols: Sequence[str], out: str = "features") -> DataFrame:
     """Gather ``cols`` into one ``array<double>`` column, in that order."""
     return df.withColumn(out, F.array(*[F.col(c).cast("double") for c in cols]))

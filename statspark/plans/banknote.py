@@ -17,7 +17,7 @@ from statspark.models.svm import SvmModel, svm_boundary_2d, svm_boundary_3d, svm
 from statspark.models.tree import tree_fit, tree_predict
 from statspark.operators.cleaning import any_null, dedupe, split_quarantine, write_table
 from statspark.operators.metrics import accuracy, class_balance, feature_extent, miss_report
-from statspark.operators.prepare import formula_features, pm_one_label
+from statspark.operators.prepare import formula_features, pm_one_label, stack_rows
 from statspark.operators.split import split_train_test, split_train_val_test
 from statspark.plans.evaluation import holdout_evaluation, model_competition
 from statspark.session import materialize, work_dir
@@ -150,7 +150,7 @@ def banknote_plot_points(spark: SparkSession, data_dir: str) -> DataFrame:
         pm_one_label(LABEL).alias("label"), F.lit("train").alias("kind"))
     probes = spark.createDataFrame([(x1, x2, None, "probe") for x1, x2 in PROBE_POINTS],
                                    "x1 double, x2 double, label int, kind string")
-    return notes.unionByName(probes, allowMissingColumns=True)
+    return stack_rows(notes, probes)
 
 
 def banknote_probit_fit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statspark.functions.scalar import column_major_from_row_major, rescale_pixels, round_half_even
+from statspark.functions.scalar import column_major_from_row_major, rescale_pixels
 from statspark.operators.basis import (
     Basis,
     basis_fit,
@@ -37,7 +37,7 @@ from statspark.operators.basis import (
     top_components,
 )
 from statspark.operators.cleaning import dedupe, split_quarantine, write_table
-from statspark.operators.joins import assign_groups, broadcast_if_small
+from statspark.operators.joins import assign_groups, lookup_components
 from statspark.operators.split import split_by_group
 from statspark.session import materialize, work_dir
 from statspark.sources.images import decoded_to_gray, scan_gray_images
@@ -192,9 +192,8 @@ def face_component_lookup(spark: SparkSession, data_dir: str, threshold: float =
     """Vectors of each probe's top components, with weights rounded to one digit."""
     m = face_model(spark, data_dir)
     top = _top(m, probes(m.holdout), threshold, k)
-    comps = broadcast_if_small(m.basis.to_frame(spark).select("component", "vector"))
-    return top.join(comps, "component").select(
-        KEY, "rank", "component", round_half_even("weight", 1).alias("weight"), "vector")
+    comps = m.basis.to_frame(spark).select("component", "vector")
+    return lookup_components(top, comps).select(KEY, "rank", "component", "weight", "vector")
 
 
 def face_holdout_reconstruction(spark: SparkSession, data_dir: str, threshold: float = RANK_THRESHOLD,
