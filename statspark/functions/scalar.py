@@ -144,11 +144,16 @@ def column_major_from_row_major(col: ColumnOrName, height: ColumnOrName, width:
     """Reorder a row-major pixel list into column-major order.
 
     Output element ``i`` (0-based) is the pixel at row ``i % height``, column
-    ``i div height``, which sits at row-major index ``(i % h)·w + i div h``.
+    ``i div height``; row-major element ``j`` (row ``j div w``, column
+    ``j % w``) moves to position ``(j % w)·h + j div w``.
     """
     v, h, w = _col(col), _col(height), _col(width)
-    idx = F.sequence(F.lit(0), h * w - F.lit(1))
-    return F.transform(idx, lambda i: F.element_at(v, (i % h) * w + F.floor(i / h).cast("int") + 1))
+    # Tag each element with its column-major position and sort by it.  The
+    # lambdas only see their own element, so the input array is evaluated
+    # once even when the optimizer inlines the expression that produced it.
+    tagged = F.transform(v, lambda x, j: F.struct(((j % w) * h + F.floor(j / w).cast("int")).alias("pos"),
+                                                  x.alias("value")))
+    return F.transform(F.array_sort(tagged), lambda t: t["value"])
 
 
 def rescale_pixels(col: ColumnOrName, scale: float = 255.0, cap: float | None = 255.0) -> Column:

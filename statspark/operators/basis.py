@@ -299,10 +299,14 @@ def _error_curve_batches(col: str, bc):
             x = _stack(pdf[col], d) - mean
             if not len(x):
                 continue
-            w2 = (x @ comps.T) ** 2
-            nx2 = np.sum(x * x, axis=1)
-            resid = np.clip(nx2[:, None] - np.cumsum(w2, axis=1), 0.0, None)
-            nx = np.sqrt(nx2)
+            w = x @ comps.T
+            # residual at rank r: the part outside all K components plus the
+            # weights beyond r; summing tails avoids cancelling |x|² − Σ w²
+            outside = np.sum((x - w @ comps) ** 2, axis=1)
+            tails = np.cumsum((w * w)[:, ::-1], axis=1)[:, ::-1]
+            beyond = np.concatenate([tails[:, 1:], np.zeros((len(x), 1))], axis=1)
+            resid = outside[:, None] + beyond
+            nx = np.sqrt(np.sum(x * x, axis=1))
             rel = np.where(nx[:, None] > 0, np.sqrt(resid) / np.where(nx > 0, nx, 1.0)[:, None], 0.0)
             total += rel.sum(axis=0)
             count += len(x)
@@ -315,9 +319,10 @@ def _error_curve_batches(col: str, bc):
 def rank_error_curve(df: DataFrame, basis: Basis, col: str) -> DataFrame:
     """Mean relative reconstruction error of the rows for every rank ``1..K``.
 
-    Uses ``|x − U_r U_rᵀ x|² = |x|² − Σ_{k≤r} w_k²`` for orthonormal
-    components, so the curve never rises with ``r``.  Each task emits one
-    partial sum per rank; a grouped sum finishes the mean.
+    For orthonormal components ``|x − U_r U_rᵀ x|² = |x − U Uᵀ x|² +
+    Σ_{k>r} w_k²``, so one product per batch gives every rank and the curve
+    never rises with ``r``.  Each task emits one partial sum per rank; a
+    grouped sum finishes the mean.
     """
     parts = df.select(col).mapInPandas(_error_curve_batches(col, _broadcast_basis(df, basis)),
                                        "rank int, err_sum double, n long")
