@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statspark.functions.scalar import binarize, linear_score, normal_cdf
+from statspark.models.moments import Persisted
 
 
 @dataclass(frozen=True)
@@ -46,24 +47,36 @@ def log_likelihood(df: DataFrame, probability: str, label: str) -> float:
 
 
 def probit_fit(df: DataFrame, features: Sequence[str], label: str, max_iter: int = 100,
-               tol: float = 1e-8) -> ProbitModel:
+               tol: float = 1e-6) -> ProbitModel:
     """Maximum-likelihood probit with intercept on unscaled features.
 
-    Rows with a null feature or label are rejected.  ``converged`` is true
-    when IRLS stopped before ``max_iter`` (separable data never converges).
+    Rows with a null feature or a label other than 0/1 are rejected.  Each
+    feature is divided by its largest absolute value before the fit and the
+    coefficients are scaled back afterwards: the model and its likelihood
+    are unchanged, but MLlib's convergence test (no coefficient moves by
+    more than ``tol``) then means the same for a feature measured in lux as
+    for one measured in kg/kg.  ``converged`` is true when IRLS met that test
+    before ``max_iter`` (separable data never does).
     """
     cond = F.lit(False)
     for c in [*features, label]:
         cond = cond | F.col(c).isNull()
-    if df.where(cond).limit(1).count():
+    stats = df.agg(F.count_if(cond).alias("bad"), F.count_if(~F.col(label).isin(0, 1)).alias("other"),
+                   *[F.max(F.abs(F.col(c).cast("double"))).alias(f"s{i}") for i, c in enumerate(features)]).first()
+    if stats["bad"]:
         raise ValueError("probit fit input has null values")
-    data = df.select(array_to_vector(F.array(*[F.col(c).cast("double") for c in features])).alias("__x"),
+    if stats["other"]:
+        raise ValueError(f"probit labels in {label!r} must be 0 or 1")
+    scale = [float(stats[f"s{i}"]) if stats[f"s{i}"] else 1.0 for i in range(len(features))]
+    data = df.select(array_to_vector(F.array(*[F.col(c).cast("double") / F.lit(s)
+                                               for c, s in zip(features, scale)])).alias("__x"),
                      F.col(label).cast("double").alias("__y"))
     glm = GeneralizedLinearRegression(family="binomial", link="probit", featuresCol="__x", labelCol="__y",
                                       fitIntercept=True, regParam=0.0, maxIter=max_iter, tol=tol,
                                       predictionCol="__p")
-    fitted = glm.fit(data)
-    iters = int(fitted.summary.numIterations)
-    ll = log_likelihood(fitted.transform(data), "__p", "__y")
-    return ProbitModel(float(fitted.intercept), tuple(float(v) for v in fitted.coefficients.toArray()),
-                       ll, iters, iters < max_iter)
+    with Persisted(data) as cached:
+        fitted = glm.fit(cached)
+        iters = int(fitted.summary.numIterations)
+        ll = log_likelihood(fitted.transform(cached), "__p", "__y")
+    coefs = tuple(float(v) / s for v, s in zip(fitted.coefficients.toArray(), scale))
+    return ProbitModel(float(fitted.intercept), coefs, ll, iters, iters < max_iter)

@@ -4,8 +4,13 @@ The score is ``w·x − b`` and the objective is ``λ‖w‖²`` plus the mean h
 loss ``max(0, 1 − y·score)`` over rows with labels ``y ∈ {−1, +1}``; ``b`` is
 not penalised and features are not scaled.
 
-Two solvers minimise the same objective:
+Three solvers minimise the same objective:
 
+* ``"newton"`` (default): Newton steps on the hinge smoothed over a width
+  that narrows stage by stage.  Each step is one pass in which every task
+  sums a gradient and a ``(d+1) × (d+1)`` curvature matrix over its rows
+  with NumPy; the exact objective at the result is within half the final
+  width of the minimum.
 * ``"mllib"``: ``pyspark.ml.classification.LinearSVC`` with
   ``regParam = 2λ`` and no standardisation, whose loss is exactly this
   objective.  MLlib aggregates gradients over blocks of rows per task.
@@ -19,12 +24,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.classification import LinearSVC
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statspark.functions.scalar import linear_score
+from statspark.models.moments import Persisted, partition_sums, solve_scaled
 
 
 @dataclass(frozen=True)
@@ -40,21 +47,22 @@ class SvmModel:
         return lam * sum(x * x for x in self.w)
 
 
-def _check_labels(df: DataFrame, label: str) -> None:
-    bad = df.where(~F.col(label).isin(-1, 1) | F.col(label).isNull()).limit(1).count()
-    if bad:
-        raise ValueError(f"SVM labels in {label!r} must be -1 or +1")
-
-
-def _check_input(df: DataFrame, features: Sequence[str], label: str) -> None:
+def _check_input(df: DataFrame, features: Sequence[str], label: str) -> int:
+    """Row count, after checking for nulls, NaN and labels other than ±1 in one aggregate."""
     cond = F.lit(False)
     for c in [*features, label]:
         cond = cond | F.col(c).isNull()
         if c != label:
             cond = cond | F.isnan(F.col(c))
-    if df.where(cond).limit(1).count():
+    row = df.agg(F.count(F.lit(1)).alias("n"), F.count_if(cond).alias("bad"),
+                 F.count_if(~F.col(label).isin(-1, 1)).alias("other")).first()
+    if row["bad"]:
         raise ValueError("SVM fit input has null or NaN values")
-    _check_labels(df, label)
+    if row["other"]:
+        raise ValueError(f"SVM labels in {label!r} must be -1 or +1")
+    if not row["n"]:
+        raise ValueError("SVM fit needs at least one row")
+    return int(row["n"])
 
 
 def svm_predict(df: DataFrame, features: Sequence[str], model: SvmModel,
@@ -117,14 +125,116 @@ def svm_fit_subgradient(df: DataFrame, features: Sequence[str], label: str, lam:
     return model
 
 
+# Smoothing widths of the hinge, from wide (every row curved at the start)
+# to narrow; the last bounds the gap to the exact objective by half its width.
+SMOOTHING = (2.0, 0.4, 0.08, 0.016, 0.0032, 6.4e-4, 1.28e-4)
+# Step lengths tried at once in each line search: 1, 1/2, ..., 2^-20.
+STEPS = tuple(2.0 ** -k for k in range(21))
+
+
+def _smoothed(z: np.ndarray, delta: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Loss, slope and curvature of the hinge smoothed over ``0 < z < delta``."""
+    inside = (z > 0) & (z < delta)
+    loss = np.where(z <= 0, 0.0, np.where(z < delta, z * z / (2.0 * delta), z - delta / 2.0))
+    slope = np.clip(z / delta, 0.0, 1.0)
+    return loss, slope, inside / delta
+
+
+def _newton_pass(data: DataFrame, features: Sequence[str], theta: np.ndarray, delta: float,
+                 direction: np.ndarray | None = None):
+    """Sums at ``theta``, or at every ``theta − t·direction`` plus derivatives at the full step.
+
+    ``theta = (w, b)`` and each row contributes through ``a = (x, −1)`` so
+    that ``score = θ·a = w·x − b``.  Returns (loss sums per step, loss sum,
+    gradient sum, curvature sum) with the derivatives taken at the point
+    whose step is 1 (or at ``theta`` without a direction).
+    """
+    p = len(theta)
+    steps = np.array(STEPS)
+    n_steps = len(steps) if direction is not None else 0
+    feats = list(features)
+
+    def sums(cols: dict[str, np.ndarray]) -> np.ndarray:
+        y = cols["__y"]
+        a = np.column_stack([cols[c] for c in feats] + [-np.ones(len(y))])
+        z = 1.0 - y * (a @ theta)
+        out = []
+        if direction is not None:
+            dz = y * (a @ direction)
+            out.append(_smoothed(z[:, None] + dz[:, None] * steps[None, :], delta)[0].sum(axis=0))
+            z = z + dz
+        loss, slope, curv = _smoothed(z, delta)
+        out += [[loss.sum()], a.T @ (-slope * y), ((a * curv[:, None]).T @ a).ravel()]
+        return np.concatenate(out)
+
+    total = partition_sums(data, [*feats, "__y"], sums, n_steps + 1 + p + p * p)
+    losses = list(total[:n_steps]) if direction is not None else None
+    rest = total[n_steps:]
+    return losses, float(rest[0]), rest[1:1 + p], rest[1 + p:].reshape(p, p)
+
+
+def svm_fit_newton(data: DataFrame, features: Sequence[str], n: int, lam: float = 0.01,
+                   smoothing: Sequence[float] = SMOOTHING, max_steps: int = 30,
+                   tol: float = 1e-10) -> SvmModel:
+    """Minimise the objective with the hinge smoothed, by Newton steps.
+
+    The smoothed loss differs from the hinge by at most half the smoothing
+    width, so the exact objective at the result is within ``smoothing[-1]/2``
+    of the minimum (plus the solver's tolerance).  Each Newton step is one
+    aggregate over ``data`` (columns ``features`` and ``__y`` in ±1) that
+    scores all trial step lengths and the derivatives at the full step
+    together; a shorter accepted step costs one more pass.  Narrowing
+    the smoothing stage by stage keeps every stage close to its optimum.
+    Each pass reads ``data`` once; only per-partition sums reach the driver.
+    """
+    p = len(features) + 1
+    reg = np.r_[np.full(p - 1, lam), 0.0]
+    theta = np.zeros(p)
+    for delta in smoothing:
+        _, loss, g_sum, h_sum = _newton_pass(data, features, theta, delta)
+        for _ in range(max_steps):
+            f = float(reg @ (theta * theta) + loss / n)
+            g = 2.0 * reg * theta + g_sum / n
+            h = 2.0 * np.diag(reg) + h_sum / n
+            step = solve_scaled(h, g, floor=1e-6)
+            decrease = float(g @ step)
+            if decrease <= 0 or decrease / 2.0 <= tol * max(f, 1e-12):
+                break
+            losses, loss_full, g_full, h_full = _newton_pass(data, features, theta, delta, step)
+            chosen = None
+            for t, lt in zip(STEPS, losses):
+                cand = theta - t * step
+                if float(reg @ (cand * cand) + lt / n) <= f - 1e-4 * t * decrease:
+                    chosen = t
+                    break
+            if chosen is None:
+                break
+            theta = theta - chosen * step
+            if chosen == 1.0:
+                loss, g_sum, h_sum = loss_full, g_full, h_full
+            else:
+                _, loss, g_sum, h_sum = _newton_pass(data, features, theta, delta)
+    return SvmModel(tuple(float(v) for v in theta[:-1]), float(theta[-1]))
+
+
 def svm_fit(df: DataFrame, features: Sequence[str], label: str, lam: float = 0.01,
-            solver: str = "mllib", **kw) -> SvmModel:
-    """Fit a soft-margin linear SVM on ±1 labels with the chosen solver."""
-    _check_input(df, features, label)
-    if solver == "mllib":
-        return svm_fit_mllib(df, features, label, lam, **kw)
-    if solver == "subgradient":
-        return svm_fit_subgradient(df, features, label, lam, **kw)
+            solver: str = "newton", **kw) -> SvmModel:
+    """Fit a soft-margin linear SVM on ±1 labels with the chosen solver.
+
+    ``newton`` (default): smoothed-hinge Newton steps, a few dozen
+    passes over the rows held in memory for the fit.  ``mllib``:
+    MLlib's ``LinearSVC``.  ``subgradient``: full-batch subgradient steps.
+    """
+    n = _check_input(df, features, label)
+    data = df.select(*[F.col(c).cast("double").alias(c) for c in features],
+                     F.col(label).cast("double").alias("__y"))
+    with Persisted(data) as cached:
+        if solver == "newton":
+            return svm_fit_newton(cached, features, n, lam, **kw)
+        if solver == "mllib":
+            return svm_fit_mllib(cached, features, "__y", lam, **kw)
+        if solver == "subgradient":
+            return svm_fit_subgradient(cached, features, "__y", lam, **kw)
     raise ValueError(f"unknown SVM solver {solver!r}")
 
 

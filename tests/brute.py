@@ -75,7 +75,8 @@ def probit_irls(x: np.ndarray, y: np.ndarray, iters: int = 100) -> tuple[np.ndar
         wts = dens * dens / (p * (1 - p))
         score = xa.T @ (dens * (y - p) / (p * (1 - p)))
         info = xa.T @ (xa * wts[:, None])
-        step = np.linalg.solve(info, score)
+        d = np.sqrt(np.where(np.diag(info) > 0, np.diag(info), 1.0))
+        step = np.linalg.lstsq(info / np.outer(d, d), score / d, rcond=None)[0] / d
         beta = beta + step
         if np.max(np.abs(step)) < 1e-12:
             break
