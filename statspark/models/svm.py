@@ -140,37 +140,51 @@ def _smoothed(z: np.ndarray, delta: float) -> tuple[np.ndarray, np.ndarray, np.n
     return loss, slope, inside / delta
 
 
+# Step lengths at which one pass also returns the gradient and curvature.
+DERIVATIVE_STEPS = 4
+
+
 def _newton_pass(data: DataFrame, features: Sequence[str], theta: np.ndarray, delta: float,
                  direction: np.ndarray | None = None):
-    """Sums at ``theta``, or at every ``theta − t·direction`` plus derivatives at the full step.
+    """Sums at ``theta``, or at every ``theta − t·direction`` for the trial steps.
 
     ``theta = (w, b)`` and each row contributes through ``a = (x, −1)`` so
-    that ``score = θ·a = w·x − b``.  Returns (loss sums per step, loss sum,
-    gradient sum, curvature sum) with the derivatives taken at the point
-    whose step is 1 (or at ``theta`` without a direction).
+    that ``score = θ·a = w·x − b``.  Without a direction: [(loss sum,
+    gradient sum, curvature sum)] at ``theta``.  With one: the loss sum at
+    every trial step, and (loss, gradient, curvature) sums at the first
+    ``DERIVATIVE_STEPS`` steps, so that a shortened step rarely needs
+    another pass.
     """
     p = len(theta)
     steps = np.array(STEPS)
-    n_steps = len(steps) if direction is not None else 0
     feats = list(features)
+    k = DERIVATIVE_STEPS if direction is not None else 1
 
     def sums(cols: dict[str, np.ndarray]) -> np.ndarray:
         y = cols["__y"]
         a = np.column_stack([cols[c] for c in feats] + [-np.ones(len(y))])
-        z = 1.0 - y * (a @ theta)
+        z0 = 1.0 - y * (a @ theta)
         out = []
         if direction is not None:
             dz = y * (a @ direction)
-            out.append(_smoothed(z[:, None] + dz[:, None] * steps[None, :], delta)[0].sum(axis=0))
-            z = z + dz
-        loss, slope, curv = _smoothed(z, delta)
-        out += [[loss.sum()], a.T @ (-slope * y), ((a * curv[:, None]).T @ a).ravel()]
+            out.append(_smoothed(z0[:, None] + dz[:, None] * steps[None, :], delta)[0].sum(axis=0))
+            points = [z0 + t * dz for t in steps[:k]]
+        else:
+            points = [z0]
+        for z in points:
+            loss, slope, curv = _smoothed(z, delta)
+            out += [[loss.sum()], a.T @ (-slope * y), ((a * curv[:, None]).T @ a).ravel()]
         return np.concatenate(out)
 
-    total = partition_sums(data, [*feats, "__y"], sums, n_steps + 1 + p + p * p)
+    n_steps = len(steps) if direction is not None else 0
+    width = 1 + p + p * p
+    total = partition_sums(data, [*feats, "__y"], sums, n_steps + k * width)
     losses = list(total[:n_steps]) if direction is not None else None
-    rest = total[n_steps:]
-    return losses, float(rest[0]), rest[1:1 + p], rest[1 + p:].reshape(p, p)
+    derivs = []
+    for i in range(k):
+        block = total[n_steps + i * width: n_steps + (i + 1) * width]
+        derivs.append((float(block[0]), block[1:1 + p], block[1 + p:].reshape(p, p)))
+    return losses, derivs
 
 
 def svm_fit_newton(data: DataFrame, features: Sequence[str], n: int, lam: float = 0.01,
@@ -182,8 +196,9 @@ def svm_fit_newton(data: DataFrame, features: Sequence[str], n: int, lam: float
     width, so the exact objective at the result is within ``smoothing[-1]/2``
     of the minimum (plus the solver's tolerance).  Each Newton step is one
     aggregate over ``data`` (columns ``features`` and ``__y`` in ±1) that
-    scores all trial step lengths and the derivatives at the full step
-    together; a shorter accepted step costs one more pass.  Narrowing
+    scores all trial step lengths, and the derivatives at the longest few,
+    together.  A stage ends when the Newton decrement or the achieved
+    decrease becomes negligible.  Narrowing
     the smoothing stage by stage keeps every stage close to its optimum.
     Each pass reads ``data`` once; only per-partition sums reach the driver.
     """
@@ -191,29 +206,35 @@ def svm_fit_newton(data: DataFrame, features: Sequence[str], n: int, lam: float
     reg = np.r_[np.full(p - 1, lam), 0.0]
     theta = np.zeros(p)
     for delta in smoothing:
-        _, loss, g_sum, h_sum = _newton_pass(data, features, theta, delta)
+        _, [(loss, g_sum, h_sum)] = _newton_pass(data, features, theta, delta)
         for _ in range(max_steps):
             f = float(reg @ (theta * theta) + loss / n)
             g = 2.0 * reg * theta + g_sum / n
             h = 2.0 * np.diag(reg) + h_sum / n
-            step = solve_scaled(h, g, floor=1e-6)
+            if h[-1, -1] <= 0:
+                # no row is curved: give the unpenalised offset the weights' curvature
+                h[-1, -1] = 2.0 * lam
+            step = solve_scaled(h, g)
             decrease = float(g @ step)
             if decrease <= 0 or decrease / 2.0 <= tol * max(f, 1e-12):
                 break
-            losses, loss_full, g_full, h_full = _newton_pass(data, features, theta, delta, step)
-            chosen = None
-            for t, lt in zip(STEPS, losses):
+            losses, derivs = _newton_pass(data, features, theta, delta, step)
+            chosen, f_new = None, f
+            for i, (t, lt) in enumerate(zip(STEPS, losses)):
                 cand = theta - t * step
-                if float(reg @ (cand * cand) + lt / n) <= f - 1e-4 * t * decrease:
-                    chosen = t
+                f_new = float(reg @ (cand * cand) + lt / n)
+                if f_new <= f - 1e-4 * t * decrease:
+                    chosen = i
                     break
             if chosen is None:
                 break
-            theta = theta - chosen * step
-            if chosen == 1.0:
-                loss, g_sum, h_sum = loss_full, g_full, h_full
+            theta = theta - STEPS[chosen] * step
+            if chosen < len(derivs):
+                loss, g_sum, h_sum = derivs[chosen]
             else:
-                _, loss, g_sum, h_sum = _newton_pass(data, features, theta, delta)
+                _, [(loss, g_sum, h_sum)] = _newton_pass(data, features, theta, delta)
+            if f - f_new <= 1e-13 * max(f, 1e-12):
+                break
     return SvmModel(tuple(float(v) for v in theta[:-1]), float(theta[-1]))
 
 

@@ -121,6 +121,20 @@ def banknote_svm_miss_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return miss_report(scored, "sign_class", "pm_label")
 
 
+def banknote_svm_margin_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where clean notes fall against the fixed SVM's margin, per true ±1 label.
+
+    ``outside``: ``y·score ≥ 1`` (no hinge loss); ``inside``: ``0 < y·score < 1``
+    (right side, inside the margin); ``wrong``: ``y·score ≤ 0``.  The rows
+    with loss are the ones that shape a fitted SVM.
+    """
+    scored = _svm_scored(spark, data_dir)
+    m = F.col("pm_label") * F.col("score")
+    zone = F.when(m >= 1, F.lit("outside")).when(m > 0, F.lit("inside")).otherwise(F.lit("wrong"))
+    return (scored.groupBy(F.col("pm_label").alias("label"), zone.alias("zone"))
+            .agg(F.count(F.lit(1)).alias("n"), F.avg(F.greatest(F.lit(0.0), F.lit(1.0) - m)).alias("mean_hinge")))
+
+
 def banknote_svm_fit(spark: SparkSession, data_dir: str, lam: float = 0.01) -> DataFrame:
     """Fit a soft-margin SVM on all clean notes; weights, offset and objective."""
     notes = materialize(clean_notes(spark, data_dir).withColumn("pm_label", pm_one_label(LABEL)))

@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statspark.functions.scalar import parse_timestamp, time_parts
+from statspark.functions.scalar import parse_timestamp, round_half_even, time_parts
 from statspark.models.probit import probit_fit
 from statspark.models.svm import svm_fit_subgradient, svm_objective
 from statspark.models.tree import tree_fit, tree_predict
@@ -74,6 +74,21 @@ def occupancy_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return class_balance(clean_readings(spark, data_dir), LABEL, classes=(0, 1))
 
 
+def occupancy_room_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per room: clean readings, occupied readings and the occupied share (3 digits, ties to even).
+
+    Rooms differ widely in reading counts and occupancy; a model trained on
+    all rooms is dominated by the busiest, so this is the first check before
+    a split.  One grouped aggregate with a map-side partial step, so a room
+    holding most readings costs no more than any other.
+    """
+    clean = clean_readings(spark, data_dir)
+    per_room = clean.groupBy("room_id").agg(F.count(F.lit(1)).alias("n"),
+                                            F.count_if(F.col(LABEL) == 1).alias("n_occupied"))
+    return per_room.select("room_id", "n", "n_occupied",
+                           round_half_even(F.col("n_occupied") / F.col("n"), 3).alias("share"))
+
+
 def occupied_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean readings taken while the room was occupied."""
     clean = clean_readings(spark, data_dir)

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from statspark.functions.scalar import abs_deviation, epsilon_grid_value, hoeffding_bound
@@ -92,6 +92,26 @@ def _with_mu(df: DataFrame, spark: SparkSession, data_dir: str) -> DataFrame:
     return df.join(broadcast_if_small(run_rates(spark, data_dir)), "run_id")
 
 
+def trial_delivery_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distribution of delivery delay: trials per whole hour between recording and delivery.
+
+    Counts each trial once (repeated deliveries dropped; null outcomes kept,
+    since lateness is about delivery).  ``late_hours`` is the delay rounded
+    down to whole hours (negative when a clock runs ahead), with the share of
+    all trials and the running share; the streaming jobs allow 72 hours, and
+    the running share at 72 tells how much of the input that covers.
+    """
+    t = dedupe(_trials(spark, data_dir).select("trial_id", "recorded_at", "received_at"), "trial_id")
+    # both times are wall-clock times without a zone; the difference is taken
+    # on the wall clock, independent of the session time zone
+    delay = F.expr("timestampdiff(MICROSECOND, recorded_at, received_at)") / F.lit(3_600_000_000.0)
+    hours = t.groupBy(F.floor(delay).cast("long").alias("late_hours")).agg(F.count(F.lit(1)).alias("n"))
+    total = F.sum("n").over(Window.partitionBy())
+    running = F.sum("n").over(Window.orderBy("late_hours").rowsBetween(Window.unboundedPreceding, 0))
+    # one row per distinct hour: a bounded table, so the unpartitioned windows are safe
+    return hours.select("late_hours", "n", (F.col("n") / total).alias("share"), (running / total).alias("cumulative"))
+
+
 def trial_unit_exceedance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of all units whose rate strays from their run's ``mu`` by more than ε."""
     u = _with_mu(units(spark, data_dir), spark, data_dir)
