@@ -5,6 +5,7 @@ from statspark.functions.scalar import (
     binarize,
     column_major_from_row_major,
     epsilon_grid_value,
+    flatten_image,
     hoeffding_bound,
     linear_score,
     normal_cdf,
@@ -17,6 +18,6 @@ from statspark.functions.scalar import (
 
 __all__ = [
     "abs_deviation", "binarize", "column_major_from_row_major", "epsilon_grid_value",
-    "hoeffding_bound", "linear_score", "normal_cdf", "parse_timestamp", "rescale_pixels",
+    "flatten_image", "hoeffding_bound", "linear_score", "normal_cdf", "parse_timestamp", "rescale_pixels",
     "round_half_even", "sign_class", "time_parts",
 ]

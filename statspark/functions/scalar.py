@@ -156,6 +156,11 @@ def column_major_from_row_major(col: ColumnOrName, height: ColumnOrName, width:
     return F.transform(F.array_sort(tagged), lambda t: t["value"])
 
 
+def flatten_image(col: ColumnOrName, height: ColumnOrName, width: ColumnOrName) -> Column:
+    """Column-major pixel vector of an image stored row by row (``column_major_from_row_major``)."""
+    return column_major_from_row_major(col, height, width)
+
+
 def rescale_pixels(col: ColumnOrName, scale: float = 255.0, cap: float | None = 255.0) -> Column:
     """Scale grey levels in [0, 1] to whole numbers, ties to even, capped above."""
     v = _col(col)

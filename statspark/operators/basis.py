@@ -37,6 +37,10 @@ from statspark.session import materialize, ship_package
 
 RCOND = 1e-9
 MERGE_FAN_IN = 16
+# Widest vectors for the exact basis: each task holds a width × width factor
+# (4096 doubles squared is 134 MB).  Wider data needs a rank k and takes the
+# randomised path, which holds width × (k + oversampling) numbers.
+MAX_EXACT_WIDTH = 4096
 
 
 @dataclass
@@ -59,9 +63,9 @@ class Basis:
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the basis and the mean as parquet tables under ``path``."""
-        self.to_frame(spark).write.mode("overwrite").parquet(f"{path}/components")
+        self.to_frame(spark).write.parquet(f"{path}/components")
         spark.createDataFrame([([float(v) for v in self.mean], self.n_samples)],
-                              "mean array<double>, n_samples long").write.mode("overwrite").parquet(f"{path}/mean")
+                              "mean array<double>, n_samples long").write.parquet(f"{path}/mean")
 
     @staticmethod
     def load(spark: SparkSession, path: str) -> "Basis":
@@ -157,17 +161,44 @@ def vector_width(df: DataFrame, col: str) -> int:
     return int(w["lo"])
 
 
+def _checked_mean(df: DataFrame, col: str) -> tuple[int, np.ndarray, int]:
+    """Vector width, mean and row count in one pass, rejecting nulls, NaN and ragged rows."""
+    v = F.col(col)
+    bad = v.isNull() | F.exists(v, lambda x: x.isNull() | F.isnan(x))
+    clean = F.when(~bad, array_to_vector(v))
+    try:
+        row = df.agg(F.count_if(bad).alias("bad"), F.min(F.size(v)).alias("lo"), F.max(F.size(v)).alias("hi"),
+                     Summarizer.metrics("mean", "count").summary(clean).alias("s")).first()
+    except Exception:
+        # nulls or vectors of different lengths make the mean fail; say so plainly
+        if df.where(bad).limit(1).count():
+            raise ValueError("basis input has null or NaN values") from None
+        vector_width(df, col)
+        raise
+    if row["bad"]:
+        raise ValueError("basis input has null or NaN values")
+    if row["lo"] is None or row["s"] is None or row["s"]["count"] == 0:
+        raise ValueError("basis of an empty set of vectors")
+    if row["lo"] != row["hi"]:
+        raise ValueError(f"vectors of different lengths ({row['lo']}..{row['hi']})")
+    return int(row["lo"]), np.asarray(row["s"]["mean"].toArray(), dtype=float), int(row["s"]["count"])
+
+
 def basis_fit(df: DataFrame, col: str, k: int | None = None, rcond: float = RCOND) -> Basis:
     """Exact SVD of the centred rows of ``col``.
 
     Components come in descending σ, σ below ``rcond·σ₁`` are dropped, each
     component's largest-magnitude entry is positive, and ``k`` keeps only the
     leading components.  Rows must be free of nulls and share one length.
+    Vectors wider than ``MAX_EXACT_WIDTH`` need ``k`` and use the randomised
+    subspace iteration of ``basis_fit_approx``.
     """
-    if df.where(F.col(col).isNull() | F.exists(F.col(col), lambda x: x.isNull() | F.isnan(x))).limit(1).count():
-        raise ValueError("basis input has null or NaN values")
-    d = vector_width(df, col)
-    mean, n = mean_vector(df, col)
+    d, mean, n = _checked_mean(df, col)
+    if d > MAX_EXACT_WIDTH:
+        if k is None:
+            raise ValueError(f"vectors of width {d} are too wide for the exact basis (a {d}×{d} factor per "
+                             f"task); pass k to compute the leading k components by randomised iteration")
+        return basis_fit_approx(df, col, k=k)
     r = tsqr_r(df, col, d, mean)
     _, s, vt = np.linalg.svd(r, full_matrices=False)
     keep = s >= rcond * s[0] if len(s) and s[0] > 0 else np.zeros(len(s), dtype=bool)
@@ -205,8 +236,7 @@ def basis_fit_approx(df: DataFrame, col: str, k: int = 20, oversample: int = 10,
     matrix) over the centred rows; the final Rayleigh-Ritz step uses the
     ``l × l`` Gram matrix ``(XV)ᵀ(XV)`` from the same pass.
     """
-    d = vector_width(df, col)
-    mean, n = mean_vector(df, col)
+    d, mean, n = _checked_mean(df, col)
     l = min(d, k + oversample)
     rng = np.random.default_rng(seed)
     v, _ = np.linalg.qr(rng.standard_normal((d, l)))

@@ -50,6 +50,10 @@ def any_null(cols: Sequence[str]) -> Column:
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as parquet at ``path`` (overwriting a rerun) and read it back."""
-    df.write.mode("overwrite").parquet(path)
+    """Write ``df`` as parquet at ``path`` and read it back.
+
+    An existing ``path`` is an error: tables are never overwritten, so a
+    rerun writes to a new folder (the jobs pick a fresh one by default).
+    """
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)

@@ -6,7 +6,8 @@
   best validation accuracy (ties to the alphabetically first name) is tested
   once on the held-back part.
 * ``svm_feature_ablation``: SVM test accuracy for two feature sets on one
-  shared split, and the gain of the larger set.
+  shared split, and the gain of the larger set; ``time_feature_ablation``
+  compares a feature set with and without the parts of a timestamp.
 
 Every split is written to checkpoint storage before the fits so that all
 models see identical rows, and a lost executor re-reads the split instead of
@@ -152,3 +153,16 @@ def svm_feature_ablation(data: DataFrame, key: str, variants: dict[str, Sequence
         T.StructField("gain", T.DoubleType()),
     ])
     return data.sparkSession.createDataFrame(rows, schema)
+
+
+def time_feature_ablation(df: DataFrame, key: str, ts: str, features: Sequence[str], label: str,
+                          train: float = 0.8, seed: int = 123, lam: float = 0.01) -> DataFrame:
+    """SVM test accuracy with and without the day, hour, minute and second of ``ts``.
+
+    Both variants use one shared split; see ``svm_feature_ablation`` for the output.
+    """
+    from statspark.functions.scalar import time_parts
+    parts = ("day", "hour", "minute", "second")
+    data = materialize(time_parts(df, ts).select(key, *features, *parts, label))
+    return svm_feature_ablation(data, key, {"base": list(features), "timed": [*features, *parts]},
+                                label, base="base", train=train, seed=seed, lam=lam)

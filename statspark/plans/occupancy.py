@@ -21,7 +21,7 @@ from statspark.operators.cleaning import any_null, dedupe, split_quarantine, wri
 from statspark.operators.metrics import class_balance
 from statspark.operators.prepare import drop_columns, pm_one_label
 from statspark.operators.split import split_train_test, split_train_val_test
-from statspark.plans.evaluation import holdout_evaluation, model_competition, svm_feature_ablation
+from statspark.plans.evaluation import holdout_evaluation, model_competition, time_feature_ablation
 from statspark.session import materialize, work_dir
 from statspark.sources.csv import scan_csv_header
 from statspark.sources.tables import read_table
@@ -164,10 +164,7 @@ def occupancy_model_competition(spark: SparkSession, data_dir: str) -> DataFrame
 
 def occupancy_time_feature_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     """SVM test accuracy with and without day, hour, minute and second on one split."""
-    clean = time_parts(clean_readings(spark, data_dir), "ts")
-    data = materialize(clean.select(KEY, *SENSORS, *TIME_FEATURES, LABEL))
-    return svm_feature_ablation(data, KEY, {"base": list(SENSORS), "timed": [*SENSORS, *TIME_FEATURES]},
-                                LABEL, base="base")
+    return time_feature_ablation(clean_readings(spark, data_dir), KEY, "ts", SENSORS, LABEL)
 
 
 def occupancy_csv_load(spark: SparkSession, path: str) -> DataFrame:

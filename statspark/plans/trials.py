@@ -153,6 +153,15 @@ def coin_concentration_audit(spark: SparkSession, data_dir: str, seed: int = RAN
     return audit_curve(units(spark, data_dir), run_rates(spark, data_dir), seed)
 
 
+def concentration_audit(trials: DataFrame, runs: DataFrame, seed: int = RANDOM_SEED) -> DataFrame:
+    """Exceedance curves of the first, random and minimum unit beside the bound, from clean trials.
+
+    ``trials`` has ``run_id``, ``unit_id`` and a 0/1 ``outcome`` (nulls are
+    skipped); ``runs`` has ``run_id`` and the true rate ``mu``.
+    """
+    return audit_curve(unit_rates(trials), runs, seed)
+
+
 def audit_curve(unit_table: DataFrame, runs: DataFrame, seed: int = RANDOM_SEED) -> DataFrame:
     """The first/random/minimum exceedance curves and the bound from a per-unit table."""
     long = _long_deviations(picks_with_mu(unit_table, runs, seed))

@@ -17,7 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
                   app_name: str = "statspark", extra: dict | None = None) -> SparkSession:
-    """A session configured the way the jobs expect (AQE on, UI off, UTC)."""
+    """A session configured the way the jobs expect.
+
+    Adaptive execution (with skew-join splitting) is on, the UI is off,
+    times are read in UTC and streaming state lives in RocksDB.
+    """
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
@@ -28,6 +32,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
         .config("spark.driver.memory", "8g")
     )
     for k, v in (extra or {}).items():

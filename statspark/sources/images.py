@@ -54,18 +54,32 @@ def decoded_to_gray(images: DataFrame) -> DataFrame:
     return images.mapInPandas(_decode_batches, schema=_DECODED_SCHEMA)
 
 
-def scan_gray_images(spark: SparkSession, path: str) -> DataFrame:
-    """Read a folder of images as ``(path, height, width, pixels)`` rows.
+def scan_images(spark: SparkSession, path: str) -> DataFrame:
+    """Decode a folder of images as ``(path, height, width, n_channels, data)`` rows.
 
-    Files Spark cannot decode are dropped.  ``pixels`` holds grey levels 0-255
-    as doubles in column-major order.
+    ``data`` holds the row-major pixel bytes in BGR(A) order, as Spark's
+    image source decodes them on the executors.  Files Spark cannot decode
+    are dropped.
     """
     raw = spark.read.format("image").option("dropInvalid", True).load(path)
-    decoded = raw.select(
+    return raw.select(
         F.col("image.origin").alias("path"),
         F.col("image.height").alias("height"),
         F.col("image.width").alias("width"),
         F.col("image.nChannels").alias("n_channels"),
         F.col("image.data").alias("data"),
     ).where(F.col("height") > 0)
-    return decoded_to_gray(decoded)
+
+
+def to_grayscale(images: DataFrame) -> DataFrame:
+    """Grey, column-major pixel vectors (0-255) from decoded image rows; see ``decoded_to_gray``."""
+    return decoded_to_gray(images)
+
+
+def scan_gray_images(spark: SparkSession, path: str) -> DataFrame:
+    """Read a folder of images as ``(path, height, width, pixels)`` rows.
+
+    Files Spark cannot decode are dropped.  ``pixels`` holds grey levels 0-255
+    as doubles in column-major order.
+    """
+    return to_grayscale(scan_images(spark, path))

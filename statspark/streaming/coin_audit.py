@@ -2,7 +2,7 @@
 
 The per-unit totals come from the trial-rate stream.  After each batch the
 audit curve is recomputed from the current per-unit table and written as a
-new version named by the batch id; readers take the newest complete version.
+new version named by the batch id; readers take the newest finished version.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statspark.plans.trials import RANDOM_SEED, audit_curve
-from statspark.streaming.common import run_until_drained
+from statspark.streaming.common import read_version, run_until_drained, write_version
 from statspark.streaming.trial_rates import LATENESS, read_unit_rates, start_unit_rates
 
 
@@ -22,15 +22,16 @@ def start_audit(spark: SparkSession, source: str, runs: DataFrame, out_dir: str,
     """Start (or resume) the audit query; it stops when the input is drained."""
     def rewrite_curve(session: SparkSession, batch_id: int) -> None:
         curve = audit_curve(read_unit_rates(session, out_dir), runs, seed)
-        curve.write.mode("overwrite").parquet(os.path.join(out_dir, "curve", f"version={batch_id}"))
+        write_version(curve, os.path.join(out_dir, "curve"), batch_id)
     return start_unit_rates(spark, source, out_dir, max_files_per_trigger, lateness, after_batch=rewrite_curve)
 
 
 def read_curve(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The newest complete version of the audit curve."""
-    versions = spark.read.parquet(os.path.join(out_dir, "curve"))
-    newest = versions.agg(F.max("version")).collect()[0][0]
-    return versions.where(F.col("version") == newest).drop("version")
+    """The newest finished version of the audit curve."""
+    curve = read_version(spark, os.path.join(out_dir, "curve"))
+    if curve is None:
+        raise ValueError(f"no audit curve under {out_dir!r} yet")
+    return curve
 
 
 def run_audit(spark: SparkSession, source: str, runs: DataFrame, out_dir: str,

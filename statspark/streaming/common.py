@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,3 +42,32 @@ def latest_per_key(updates: DataFrame, keys: list[str], order: str = "batch_id")
     value_cols = [c for c in updates.columns if c not in keys and c != order]
     latest = updates.groupBy(*keys).agg(F.max_by(F.struct(*value_cols), F.col(order)).alias("v"))
     return latest.select(*keys, "v.*")
+
+
+def write_version(df: DataFrame, root: str, version: int) -> None:
+    """Write ``df`` as a new attempt of ``version`` under ``root``, then mark it finished.
+
+    Each attempt gets its own folder and nothing is overwritten or deleted: a
+    replayed batch writes a second, identical attempt.  The marker row is
+    written only after the data, so readers never see a half-written attempt.
+    """
+    attempt = uuid.uuid4().hex
+    df.write.parquet(os.path.join(root, "data", f"version={version}", f"attempt={attempt}"))
+    marker = df.sparkSession.createDataFrame([(int(version), attempt)], "version long, attempt string")
+    marker.write.parquet(os.path.join(root, "finished", f"{version}-{attempt}"))
+
+
+def read_version(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
+    """The newest finished version under ``root`` (below ``before`` when given), or None."""
+    try:
+        marks = spark.read.option("recursiveFileLookup", "true").parquet(os.path.join(root, "finished"))
+    except AnalysisException:
+        return None
+    if before is not None:
+        marks = marks.where(F.col("version") < before)
+    # one marker row per finished attempt: a small table, read on the driver
+    best = marks.orderBy(F.col("version").desc(), F.col("attempt")).limit(1).collect()
+    if not best:
+        return None
+    v, a = best[0]["version"], best[0]["attempt"]
+    return spark.read.parquet(os.path.join(root, "data", f"version={v}", f"attempt={a}"))

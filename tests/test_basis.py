@@ -125,3 +125,17 @@ def test_basis_rejects_ragged_or_null_rows(spark):
     df = spark.createDataFrame([(1, [1.0, None]), (2, [1.0, 2.0])], "id long, v array<double>")
     with pytest.raises(ValueError):
         basis_fit(df, "v")
+
+
+def test_wide_vectors_need_a_rank(spark):
+    rng = np.random.default_rng(8)
+    d = 4200
+    base = rng.normal(size=(40, 3)) * [50.0, 20.0, 5.0] @ rng.normal(size=(3, d)) / math.sqrt(d)
+    mat = base + rng.normal(scale=0.01, size=(40, d))
+    df = _frame(spark, mat, parts=3)
+    with pytest.raises(ValueError, match="too wide"):
+        basis_fit(df, "v")
+    b = basis_fit(df, "v", k=3)
+    _, s, vt = np.linalg.svd(mat - mat.mean(axis=0), full_matrices=False)
+    assert b.sigma == pytest.approx(s[:3], rel=1e-6)
+    assert np.allclose(np.abs(np.sum(b.components * vt[:3], axis=1)), 1.0, atol=1e-6)
