@@ -64,6 +64,21 @@ def solve_scaled(h: np.ndarray, g: np.ndarray, ridge: float = 1e-12, floor: floa
         return np.linalg.lstsq(hs, g / d, rcond=None)[0] / d
 
 
+# Rows per task below which an iterative fit merges partitions: each pass is
+# one job, so on small inputs task start-up, not arithmetic, sets its time.
+ROWS_PER_TASK = 500_000
+
+
+def sized_for_passes(df: DataFrame, n_rows: int, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """``df`` merged (without a shuffle) into at most ``ceil(n_rows / rows_per_task)`` partitions.
+
+    Large inputs keep their partitioning; only inputs with fewer rows than
+    tasks can use are narrowed.
+    """
+    target = max(1, -(-n_rows // rows_per_task))
+    return df.coalesce(target) if df.rdd.getNumPartitions() > target else df
+
+
 class Persisted:
     """Keep a DataFrame in memory (spilling to disk) for the duration of a fit."""
 

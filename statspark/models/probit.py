@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statspark.functions.scalar import binarize, linear_score, normal_cdf
-from statspark.models.moments import Persisted
+from statspark.models.moments import Persisted, sized_for_passes
 
 
 @dataclass(frozen=True)
@@ -61,16 +61,17 @@ def probit_fit(df: DataFrame, features: Sequence[str], label: str, max_iter: int
     cond = F.lit(False)
     for c in [*features, label]:
         cond = cond | F.col(c).isNull()
-    stats = df.agg(F.count_if(cond).alias("bad"), F.count_if(~F.col(label).isin(0, 1)).alias("other"),
+    stats = df.agg(F.count(F.lit(1)).alias("n"), F.count_if(cond).alias("bad"),
+                   F.count_if(~F.col(label).isin(0, 1)).alias("other"),
                    *[F.max(F.abs(F.col(c).cast("double"))).alias(f"s{i}") for i, c in enumerate(features)]).first()
     if stats["bad"]:
         raise ValueError("probit fit input has null values")
     if stats["other"]:
         raise ValueError(f"probit labels in {label!r} must be 0 or 1")
     scale = [float(stats[f"s{i}"]) if stats[f"s{i}"] else 1.0 for i in range(len(features))]
-    data = df.select(array_to_vector(F.array(*[F.col(c).cast("double") / F.lit(s)
-                                               for c, s in zip(features, scale)])).alias("__x"),
-                     F.col(label).cast("double").alias("__y"))
+    data = sized_for_passes(df.select(array_to_vector(F.array(*[F.col(c).cast("double") / F.lit(s)
+                                                                for c, s in zip(features, scale)])).alias("__x"),
+                                      F.col(label).cast("double").alias("__y")), int(stats["n"]))
     glm = GeneralizedLinearRegression(family="binomial", link="probit", featuresCol="__x", labelCol="__y",
                                       fitIntercept=True, regParam=0.0, maxIter=max_iter, tol=tol,
                                       predictionCol="__p")

@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statspark.functions.scalar import linear_score
-from statspark.models.moments import Persisted, partition_sums, solve_scaled
+from statspark.models.moments import Persisted, partition_sums, sized_for_passes, solve_scaled
 
 
 @dataclass(frozen=True)
@@ -247,8 +247,8 @@ def svm_fit(df: DataFrame, features: Sequence[str], label: str, lam: float = 0.0
     MLlib's ``LinearSVC``.  ``subgradient``: full-batch subgradient steps.
     """
     n = _check_input(df, features, label)
-    data = df.select(*[F.col(c).cast("double").alias(c) for c in features],
-                     F.col(label).cast("double").alias("__y"))
+    data = sized_for_passes(df.select(*[F.col(c).cast("double").alias(c) for c in features],
+                                      F.col(label).cast("double").alias("__y")), n)
     with Persisted(data) as cached:
         if solver == "newton":
             return svm_fit_newton(cached, features, n, lam, **kw)
