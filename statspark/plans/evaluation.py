@@ -12,11 +12,20 @@
 Every split is written to checkpoint storage before the fits so that all
 models see identical rows, and a lost executor re-reads the split instead of
 re-deriving it.
+
+The models of one job are fitted concurrently from separate driver threads,
+as MLlib's ``CrossValidator`` does with ``parallelism``.  Each fit is a chain
+of small jobs (one aggregate per iteration or tree level) whose tasks leave
+most executor slots idle between passes; running the chains side by side
+fills those slots.  Each fit still reads the same persisted split, so the
+results do not depend on the order in which the jobs run.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,10 +35,22 @@ from statspark.models.probit import probit_fit, probit_predict
 from statspark.models.svm import svm_fit, svm_predict
 from statspark.models.tree import tree_fit, tree_predict
 from statspark.operators.split import keyed_split
-from statspark.session import materialize
+from statspark.session import materialize, ship_package
 
 MODELS = ("probit", "svm", "tree")
 
+_T = TypeVar("_T")
+_R = TypeVar("_R")
+
+
+def run_concurrently(fn: Callable[[_T], _R], items: Iterable[_T]) -> list[_R]:
+    """``[fn(x) for x in items]`` with one driver thread per item, results in input order."""
+    todo = list(items)
+    if len(todo) <= 1:
+        return [fn(x) for x in todo]
+    with ThreadPoolExecutor(max_workers=len(todo)) as pool:
+        return list(pool.map(fn, todo))
+
 # A scorer adds "__class" (the ±1 class, 0 when an SVM score is exactly zero)
 Scorer = Callable[[DataFrame], DataFrame]
 
@@ -83,11 +104,14 @@ def holdout_evaluation(clean: DataFrame, key: str, features: Sequence[str], labe
     tr = split.where(F.col("split") == "train")
     te = split.where(F.col("split") == "test")
     n_train = tr.count()
-    rows = []
-    for name in sorted(models):
+    ship_package(clean.sparkSession)
+
+    def evaluate(name: str) -> tuple:
         scorer = fit_model(name, tr, features, label, lam)
         r = score_report(scorer(te), label).collect()[0]
-        rows.append((name, n_train, r["n"], r["miss_neg"], r["miss_pos"], r["accuracy"]))
+        return (name, n_train, r["n"], r["miss_neg"], r["miss_pos"], r["accuracy"])
+
+    rows = run_concurrently(evaluate, sorted(models))
     schema = T.StructType([
         T.StructField("model", T.StringType()), T.StructField("n_train", T.LongType()),
         T.StructField("n_test", T.LongType()), T.StructField("miss_neg", T.DoubleType()),
@@ -110,10 +134,15 @@ def model_competition(clean: DataFrame, key: str, features: Sequence[str], label
     tr = split.where(F.col("split") == "train")
     va = split.where(F.col("split") == "val")
     te = split.where(F.col("split") == "test")
-    scorers, val_acc = {}, {}
-    for name in sorted(models):
-        scorers[name] = fit_model(name, tr, features, label, lam)
-        val_acc[name] = score_report(scorers[name](va), label).collect()[0]["accuracy"]
+    ship_package(clean.sparkSession)
+
+    def validate(name: str) -> tuple[Scorer, float | None]:
+        scorer = fit_model(name, tr, features, label, lam)
+        return scorer, score_report(scorer(va), label).collect()[0]["accuracy"]
+
+    fitted = dict(zip(sorted(models), run_concurrently(validate, sorted(models))))
+    scorers = {m: f[0] for m, f in fitted.items()}
+    val_acc = {m: f[1] for m, f in fitted.items()}
     best = sorted(val_acc, key=lambda m: (-(val_acc[m] if val_acc[m] is not None else -1.0), m))[0]
     test_acc = score_report(scorers[best](te), label).collect()[0]["accuracy"]
     rows = [(m, counts.get("train", 0), counts.get("val", 0), counts.get("test", 0), val_acc[m],
@@ -139,11 +168,15 @@ def svm_feature_ablation(data: DataFrame, key: str, variants: dict[str, Sequence
                                     ("train", "test"), seed=seed))
     tr = split.where(F.col("split") == "train")
     te = split.where(F.col("split") == "test")
-    acc, n_test = {}, {}
-    for name, fs in variants.items():
-        scorer = fit_model("svm", tr, fs, label, lam)
-        r = score_report(scorer(te), label).collect()[0]
-        acc[name], n_test[name] = r["accuracy"], r["n"]
+    ship_package(data.sparkSession)
+
+    def evaluate(name: str):
+        scorer = fit_model("svm", tr, variants[name], label, lam)
+        return score_report(scorer(te), label).collect()[0]
+
+    reports = dict(zip(variants, run_concurrently(evaluate, list(variants))))
+    acc = {name: r["accuracy"] for name, r in reports.items()}
+    n_test = {name: r["n"] for name, r in reports.items()}
     others = [v for v in variants if v != base]
     gain = acc[others[0]] - acc[base] if others else 0.0
     rows = [(name, len(fs), n_test[name], acc[name], gain) for name, fs in variants.items()]

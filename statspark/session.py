@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -85,6 +86,7 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 _SHIPPED: set[str] = set()
+_SHIP_LOCK = threading.Lock()
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -96,11 +98,12 @@ def ship_package(spark: SparkSession) -> None:
     """
     import shutil
     sc = spark.sparkContext
-    if sc.applicationId in _SHIPPED:
-        return
-    pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    staging = tempfile.mkdtemp(prefix="statspark-pyfiles-")
-    archive = shutil.make_archive(os.path.join(staging, "statspark"), "zip",
-                                  root_dir=os.path.dirname(pkg_dir), base_dir="statspark")
-    sc.addPyFile(archive)
-    _SHIPPED.add(sc.applicationId)
+    with _SHIP_LOCK:
+        if sc.applicationId in _SHIPPED:
+            return
+        pkg_dir = os.path.dirname(os.path.abspath(__file__))
+        staging = tempfile.mkdtemp(prefix="statspark-pyfiles-")
+        archive = shutil.make_archive(os.path.join(staging, "statspark"), "zip",
+                                      root_dir=os.path.dirname(pkg_dir), base_dir="statspark")
+        sc.addPyFile(archive)
+        _SHIPPED.add(sc.applicationId)
