@@ -33,12 +33,12 @@ from statspark.operators.basis import (
     pixel_grid,
     rank_error_curve,
     rank_for,
-    reconstruction_error,
     top_components,
 )
 from statspark.operators.cleaning import dedupe, split_quarantine, write_table
 from statspark.operators.joins import assign_groups, lookup_components
 from statspark.operators.split import split_by_group
+from statspark.plans.reconstruction import first_per_group, holdout_reconstruction
 from statspark.session import materialize, work_dir
 from statspark.sources.images import decoded_to_gray, scan_gray_images
 from statspark.sources.tables import read_table
@@ -182,9 +182,7 @@ def face_top_components(spark: SparkSession, data_dir: str, threshold: float = R
 
 def probes(holdout: DataFrame) -> DataFrame:
     """Each held-out subject's first image: lowest shot_no, ties to the lowest image_id."""
-    first = holdout.groupBy("subject_id").agg(F.min(F.struct("shot_no", KEY)).alias("p"))
-    ids = first.select(F.col(f"p.{KEY}").alias(KEY))
-    return holdout.join(ids, KEY, "left_semi")
+    return first_per_group(holdout, KEY, "subject_id", "shot_no")
 
 
 def face_component_lookup(spark: SparkSession, data_dir: str, threshold: float = RANK_THRESHOLD,
@@ -203,10 +201,10 @@ def face_holdout_reconstruction(spark: SparkSession, data_dir: str, threshold: f
     The training mean and basis are written out and read back before use, so
     later jobs can reuse them without refitting.
     """
-    m = face_model(spark, data_dir, persist_to=out_dir or work_dir(spark, "face_basis"))
-    r = rank_for(m.basis, threshold, 1)
-    err = reconstruction_error(probes(m.holdout), m.basis, r, "pixels", [KEY, "subject_id"])
-    return err.select(KEY, "subject_id", F.lit(r).alias("rank"), "rel_error")
+    result = holdout_reconstruction(valid_images(spark, data_dir), KEY, "subject_id", "pixels",
+                                    holdout_last=HOLDOUT_SUBJECTS, order="shot_no", threshold=threshold,
+                                    persist_to=out_dir or work_dir(spark, "face_basis"))
+    return result.errors.select(KEY, "subject_id", F.col("rank").cast("int"), "rel_error")
 
 
 def face_rank_error_curve(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -139,3 +139,38 @@ def test_wide_vectors_need_a_rank(spark):
     _, s, vt = np.linalg.svd(mat - mat.mean(axis=0), full_matrices=False)
     assert b.sigma == pytest.approx(s[:3], rel=1e-6)
     assert np.allclose(np.abs(np.sum(b.components * vt[:3], axis=1)), 1.0, atol=1e-6)
+
+
+def test_holdout_reconstruction_matches_numpy(spark):
+    from statspark.plans.reconstruction import holdout_reconstruction
+    rng = np.random.default_rng(7)
+    rows, k = [], 0
+    # five groups of uneven size; the probe of a held-out group is its lowest
+    # shot, and group 5 has two rows sharing that shot (ties go to the lower id)
+    for g, size in [(1, 6), (2, 9), (3, 4), (4, 5), (5, 3)]:
+        for s in range(size):
+            shot = 0 if (g == 5 and s < 2) else s + 1
+            rows.append((k, g, shot, [float(v) for v in rng.normal(size=6) * (1 + np.arange(6))]))
+            k += 1
+    df = spark.createDataFrame(rows, "id long, grp int, shot int, v array<double>").repartition(3)
+    res = holdout_reconstruction(df, "id", "grp", "v", holdout_last=2, order="shot", threshold=0.9)
+
+    train = np.array([r[3] for r in rows if r[1] <= 3])
+    mean = train.mean(axis=0)
+    _, s, vt = np.linalg.svd(train - mean, full_matrices=False)
+    r = int(np.nonzero(np.cumsum(s) / s.sum() >= 0.9)[0][0] + 1)
+    assert res.rank == r
+    probes = {4: min((x for x in rows if x[1] == 4), key=lambda x: (x[2], x[0])),
+              5: min((x for x in rows if x[1] == 5), key=lambda x: (x[2], x[0]))}
+    got = {row["grp"]: row for row in res.errors.collect()}
+    assert sorted(got) == [4, 5]
+    for g, p in probes.items():
+        x = np.array(p[3]) - mean
+        w = vt[:r] @ x
+        want = np.linalg.norm(x - vt[:r].T @ w) / np.linalg.norm(x)
+        assert got[g]["id"] == p[0] and got[g]["rank"] == r
+        assert got[g]["rel_error"] == pytest.approx(want, abs=1e-9)
+    top = res.top.where("grp = 4").orderBy("rank").collect()
+    assert len(top) == min(10, r)
+    weights = [t["weight"] for t in top]
+    assert weights == sorted(weights, reverse=True)
