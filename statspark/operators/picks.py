@@ -53,13 +53,16 @@ def pick_random(df: DataFrame, group: str, key: str, cols: Sequence[str], seed:
 
 
 def pick_all(units: DataFrame, group: str = "run_id", key: str = "unit_id", value: str = "rate",
-             cols: Sequence[str] = ("unit_id", "n_trials", "rate"), seed: int = 1234) -> DataFrame:
+             cols: Sequence[str] = ("unit_id", "n_trials", "rate"), seed: int = 1234,
+             extra: Sequence[Column] = ()) -> DataFrame:
     """First, random and minimum pick per group in one aggregate.
 
-    Output columns: ``group`` then ``first``, ``random`` and ``min`` structs of ``cols``.
+    Output columns: ``group`` then ``first``, ``random`` and ``min`` structs of
+    ``cols``, then any ``extra`` aggregates computed in the same pass.
     """
     return units.groupBy(group).agg(
         _picked(cols, F.col(key)).alias("first"),
         _picked(cols, F.struct(random_order(seed, group, key), F.col(key))).alias("random"),
         _picked(cols, F.struct(F.col(value), F.col(key))).alias("min"),
+        *extra,
     )

@@ -171,6 +171,34 @@ def audit_curve(unit_table: DataFrame, runs: DataFrame, seed: int = RANDOM_SEED)
                         hoeffding_bound("eps", int(n_min) if n_min is not None else 0).alias("bound"))
 
 
+def run_audit_summary(unit_table: DataFrame, runs: DataFrame, seed: int = RANDOM_SEED) -> DataFrame:
+    """Per run: unit and trial counts and each pick's unit, trial count and deviation from ``mu``.
+
+    The counts ride in the same per-run aggregate as the three picks, so the
+    unit table is shuffled once, after each task has reduced its units to one
+    candidate row per run.
+    """
+    picks = pick_all(unit_table, "run_id", "unit_id", "rate", PICK_COLUMNS, seed,
+                     extra=(F.count(F.lit(1)).alias("n_units"), F.sum("n_trials").alias("n_trials")))
+    with_mu = picks.join(broadcast_if_small(runs), "run_id")
+    cols = []
+    for s in STRATEGIES:
+        cols += [F.col(f"{s}.unit_id").alias(f"{s}_unit"), F.col(f"{s}.n_trials").alias(f"{s}_trials"),
+                 abs_deviation(F.col(f"{s}.rate"), F.col("mu")).alias(f"{s}_dev")]
+    return with_mu.select("run_id", "mu", "n_units", F.col("n_trials").cast("long"), *cols)
+
+
+def trial_run_audit_summary(spark: SparkSession, data_dir: str, seed: int = RANDOM_SEED) -> DataFrame:
+    """The table behind the audit curves: one row per run with its three picks' deviations.
+
+    Columns: ``run_id, mu, n_units, n_trials`` (clean trials of the run),
+    then for ``first``, ``random`` and ``min``: the picked unit, its trial
+    count and ``|rate − mu|``.  Reading it beside the curves shows which runs
+    push the minimum pick past Hoeffding's bound.
+    """
+    return run_audit_summary(units(spark, data_dir), run_rates(spark, data_dir), seed)
+
+
 def trial_audit_by_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit per true-rate group: first and minimum exceedance beside the bound."""
     long = _long_deviations(run_picks(spark, data_dir), ("first", "min"))

@@ -121,6 +121,34 @@ def test_audit_random_curve_matches_brute_force(spark, sf001):
             assert b[c] <= a[c]
 
 
+@pytest.mark.parametrize("scale", ["sf001", "odd"])
+def test_run_audit_summary_matches_brute_force(spark, request, scale):
+    import pandas as pd
+    data_dir = request.getfixturevalue(scale)
+    raw = pd.read_parquet(f"{data_dir}/coin_trials.parquet").drop_duplicates("trial_id")
+    raw = raw[raw["outcome"].notna()]
+    u = raw.groupby(["run_id", "unit_id"])["outcome"].agg(["count", "sum"]).reset_index()
+    u["rate"] = u["sum"] / u["count"]
+    mu = pd.read_parquet(f"{data_dir}/trial_runs.parquet").set_index("run_id")["mu"].to_dict()
+    random = {r["run_id"]: r["unit_id"] for r in trials.trial_random_unit(spark, data_dir).collect()}
+    got = {r["run_id"]: r for r in trials.trial_run_audit_summary(spark, data_dir).collect()}
+    want_runs = {int(r) for r in u["run_id"].unique() if r in mu}
+    assert set(got) == want_runs
+    for run, g in u.groupby("run_id"):
+        if run not in mu:
+            continue
+        row = got[int(run)]
+        first = g.sort_values("unit_id").iloc[0]
+        low = g.sort_values(["rate", "unit_id"]).iloc[0]
+        rnd = g[g["unit_id"] == random[run]].iloc[0]
+        assert row["n_units"] == len(g) and row["n_trials"] == int(g["count"].sum())
+        assert row["mu"] == mu[run]
+        for name, pick in (("first", first), ("min", low), ("random", rnd)):
+            assert row[f"{name}_unit"] == pick["unit_id"] and row[f"{name}_trials"] == pick["count"]
+            assert row[f"{name}_dev"] == pytest.approx(abs(pick["rate"] - mu[run]), abs=1e-15)
+        assert row["min_dev"] >= 0
+
+
 @pytest.fixture(scope="module")
 def face_truth(spark, sf001):
     imgs = faces.with_sides(faces.valid_images(spark, sf001)).orderBy("image_id").collect()
