@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 BROADCAST_ROWS = 1_000_000
@@ -44,23 +44,32 @@ def lookup_components(top: DataFrame, basis: DataFrame, component: str = "compon
     return joined.withColumn(weight, round_half_even(weight, digits))
 
 
-def global_row_number(df: DataFrame, order: Sequence[str], out: str = "position") -> DataFrame:
-    """Add 1-based positions in the total order ``order`` (which must be unique).
+def running_sum(df: DataFrame, order: Sequence[str], value: Column | str, out: str) -> DataFrame:
+    """Add ``out``: the sum of ``value`` over all rows up to and including this one in ``order``.
 
-    Sorting range-partitions the rows; a grouped count per partition gives
-    offsets, which a tiny join adds to the row number within each partition.
+    ``order`` must be unique.  Rows are range-partitioned by ``order``; each
+    partition's total is one row, the offsets before each partition come
+    from a window over those few rows, and a tiny broadcast join adds them
+    to the running sum inside the partition.  No step gathers the rows into
+    one task.
     """
-    sorted_df = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    sorted_df = df.withColumn("__v", F.col(value) if isinstance(value, str) else value).repartitionByRange(
+        *order).sortWithinPartitions(*order)
     pid = "__pid"
     tagged = sorted_df.withColumn(pid, F.spark_partition_id())
-    counts = tagged.groupBy(pid).agg(F.count(F.lit(1)).alias("__cnt"))
-    offsets = counts.select(
-        pid, (F.sum("__cnt").over(Window.orderBy(pid).rowsBetween(Window.unboundedPreceding, -1))).alias("__off"))
-    local = Window.partitionBy(pid).orderBy(*order)
+    totals = tagged.groupBy(pid).agg(F.sum("__v").alias("__tot"))
+    offsets = totals.select(
+        pid, (F.sum("__tot").over(Window.orderBy(pid).rowsBetween(Window.unboundedPreceding, -1))).alias("__off"))
+    local = Window.partitionBy(pid).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     # one row per partition: a bounded side
     return (tagged.join(F.broadcast(offsets), pid)
-            .withColumn(out, (F.coalesce(F.col("__off"), F.lit(0)) + F.row_number().over(local)).cast("long"))
-            .drop(pid, "__off"))
+            .withColumn(out, F.coalesce(F.col("__off"), F.lit(0)) + F.sum("__v").over(local))
+            .drop(pid, "__off", "__v"))
+
+
+def global_row_number(df: DataFrame, order: Sequence[str], out: str = "position") -> DataFrame:
+    """Add 1-based positions in the total order ``order`` (which must be unique)."""
+    return running_sum(df, order, F.lit(1).cast("long"), out).withColumn(out, F.col(out).cast("long"))
 
 
 def assign_groups(df: DataFrame, position: str, sizes: DataFrame, group: str = "group_no",
@@ -73,9 +82,7 @@ def assign_groups(df: DataFrame, position: str, sizes: DataFrame, group: str = "
     span is exploded into the buckets it touches and positions are matched
     within their bucket, so no pair of rows is compared blindly.
     """
-    w = Window.orderBy(group).rowsBetween(Window.unboundedPreceding, 0)
-    spans = (sizes.where(F.col(size) > 0)
-             .withColumn("__end", F.sum(size).over(w))
+    spans = (running_sum(sizes.where(F.col(size) > 0), [group], F.col(size).cast("long"), "__end")
              .withColumn("__start", F.col("__end") - F.col(size) + 1))
     b = F.lit(bucket_rows)
     spans = spans.withColumn("__bucket", F.explode(F.sequence(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from statspark.operators.cleaning import dedupe, split_quarantine, any_null
 from statspark.operators.curves import exceedance_curve, histogram
-from statspark.operators.joins import assign_groups, global_row_number, lookup_components
+from statspark.operators.joins import assign_groups, global_row_number, lookup_components, running_sum
 from statspark.operators.metrics import accuracy, class_balance, feature_extent, miss_report
 from statspark.operators.picks import pick_all, pick_first, pick_min, pick_random, unit_rates
 from statspark.operators.prepare import (
@@ -209,3 +209,18 @@ def test_pick_random_is_repeatable_uniform_and_valid(spark):
     assert a == b and len(a) == 2000
     counts = [sum(1 for v in a.values() if v == u) for u in range(1, 5)]
     assert all(400 < c < 600 for c in counts), counts
+
+
+def test_running_sum_matches_cumsum_across_partitions(spark):
+    rng = random.Random(5)
+    vals = [(g, rng.choice([0, 1, 2, 7, 1000])) for g in rng.sample(range(10_000), 300)]
+    df = spark.createDataFrame(vals, "g int, v long").repartition(7)
+    want, total = {}, 0
+    for g, v in sorted(vals):
+        total += v
+        want[g] = total
+    for parts in ("2", "13"):
+        spark.conf.set("spark.sql.shuffle.partitions", parts)
+        got = {r["g"]: r["s"] for r in running_sum(df, ["g"], "v", "s").collect()}
+        assert got == want
+    spark.conf.set("spark.sql.shuffle.partitions", "4")
