@@ -13,6 +13,13 @@ object while anything of size ``n`` stays distributed.
   singular vectors of the centred data.  Unlike the Gram matrix, ``R`` keeps
   the full precision of small singular values, so numerically zero
   components are recognised and dropped.
+* Wide vectors with few samples (``d`` above the width bound, ``n`` within
+  it) take the exact path on the transposed data: each row is cut into
+  blocks of pixels, one shuffle gathers every sample's slice of a block, and
+  each block (``B × n``) is reduced to an ``n × n`` factor ``R`` that merges
+  by the same TSQR tree.  The SVD of that ``R`` gives σ and the per-sample
+  factors; the components come from one more product per block.  Nothing
+  larger than ``n × n`` or the basis itself reaches the driver.
 * The approximate SVD is a randomised subspace iteration: each pass is one
   distributed product ``Xᵀ(X V)`` summed over tasks.
 * Projection and reconstruction are matrix products per Arrow batch with the
@@ -38,9 +45,13 @@ from statspark.session import materialize, ship_package
 RCOND = 1e-9
 MERGE_FAN_IN = 16
 # Widest vectors for the exact basis: each task holds a width × width factor
-# (4096 doubles squared is 134 MB).  Wider data needs a rank k and takes the
-# randomised path, which holds width × (k + oversampling) numbers.
+# (4096 doubles squared is 134 MB).  Wider vectors take the transposed path
+# when there are at most this many samples (its factor is samples × samples);
+# with both sides larger, the basis needs a rank k and takes the randomised
+# path, which holds width × (k + oversampling) numbers.
 MAX_EXACT_WIDTH = 4096
+# Pixels per block on the transposed path: a block holds block × samples numbers.
+WIDE_BLOCK = 512
 
 
 @dataclass
@@ -184,28 +195,107 @@ def _checked_mean(df: DataFrame, col: str) -> tuple[int, np.ndarray, int]:
     return int(row["lo"]), np.asarray(row["s"]["mean"].toArray(), dtype=float), int(row["s"]["count"])
 
 
-def basis_fit(df: DataFrame, col: str, k: int | None = None, rcond: float = RCOND) -> Basis:
+def basis_fit(df: DataFrame, col: str, k: int | None = None, rcond: float = RCOND,
+              max_width: int = MAX_EXACT_WIDTH, block: int = WIDE_BLOCK) -> Basis:
     """Exact SVD of the centred rows of ``col``.
 
     Components come in descending σ, σ below ``rcond·σ₁`` are dropped, each
     component's largest-magnitude entry is positive, and ``k`` keeps only the
     leading components.  Rows must be free of nulls and share one length.
-    Vectors wider than ``MAX_EXACT_WIDTH`` need ``k`` and use the randomised
-    subspace iteration of ``basis_fit_approx``.
+    Vectors wider than ``max_width`` take the exact transposed path when
+    there are at most ``max_width`` rows; with more rows they need ``k`` and
+    use the randomised subspace iteration of ``basis_fit_approx``.
     """
     d, mean, n = _checked_mean(df, col)
-    if d > MAX_EXACT_WIDTH:
+    if d > max_width:
+        if n <= max_width:
+            return _basis_fit_wide(df, col, d, mean, n, k, rcond, block)
         if k is None:
-            raise ValueError(f"vectors of width {d} are too wide for the exact basis (a {d}×{d} factor per "
-                             f"task); pass k to compute the leading k components by randomised iteration")
+            raise ValueError(f"{n} vectors of width {d}: both exceed {max_width}, so the exact basis needs a "
+                             f"factor too large for one task; pass k to compute the leading k components by "
+                             f"randomised iteration")
         return basis_fit_approx(df, col, k=k)
     r = tsqr_r(df, col, d, mean)
     _, s, vt = np.linalg.svd(r, full_matrices=False)
+    s, vt = _kept(s, vt, k, rcond)
+    return Basis(mean, s, orient(vt), n)
+
+
+def _kept(s: np.ndarray, rows: np.ndarray, k: int | None, rcond: float) -> tuple[np.ndarray, np.ndarray]:
+    """Singular values at or above ``rcond·σ₁`` (then the first ``k``) and their rows."""
     keep = s >= rcond * s[0] if len(s) and s[0] > 0 else np.zeros(len(s), dtype=bool)
-    s, vt = s[keep], vt[keep]
+    s, rows = s[keep], rows[keep]
     if k is not None:
-        s, vt = s[:k], vt[:k]
-    return Basis(mean, s, orient(vt), n)
+        s, rows = s[:k], rows[:k]
+    return s, rows
+
+
+_BLOCK_SCHEMA = "block int, i long, part array<double>"
+
+
+def _block_matrix(pdf: pd.DataFrame, n: int, mean_slice: np.ndarray) -> np.ndarray:
+    """The centred ``B × n`` slice of a pixel block: column ``i`` is sample ``i``'s slice."""
+    m = np.zeros((len(mean_slice), n))
+    for i, part in zip(pdf["i"], pdf["part"]):
+        m[:, int(i)] = np.asarray(part, dtype=float) - mean_slice
+    return m
+
+
+def _block_r(n: int, bc, width: int):
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        b = int(pdf["block"].iloc[0])
+        mean = bc.value
+        r = np.linalg.qr(_block_matrix(pdf, n, mean[b * width:(b + 1) * width]), mode="r")
+        return _r_rows(r, b)
+    return run
+
+
+def _block_components(n: int, bc, width: int):
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        b = int(pdf["block"].iloc[0])
+        mean, w_scaled = bc.value
+        piece = _block_matrix(pdf, n, mean[b * width:(b + 1) * width]) @ w_scaled   # B × r
+        return pd.DataFrame({"block": [b], "vals": [piece.ravel()], "rows": [piece.shape[0]]})
+    return run
+
+
+def _basis_fit_wide(df: DataFrame, col: str, d: int, mean: np.ndarray, n: int, k: int | None,
+                    rcond: float, block: int) -> Basis:
+    """Exact SVD of ``n`` centred rows of width ``d > n`` through the transposed data.
+
+    With ``Xcᵀ = Q R`` (``R`` is ``n × n``) and ``R = U Σ Wᵀ``, the centred
+    rows are ``Xc = W Σ (Q U)ᵀ``: σ comes from ``R``, and the components
+    ``(Q U)ᵀ = Σ⁻¹ Wᵀ Xc`` are one product per pixel block.
+    """
+    from statspark.operators.joins import storage_index
+    spark = df.sparkSession
+    ship_package(spark)
+    indexed = storage_index(df.select(col), "i")
+    n_blocks = -(-d // block)
+    cut = F.transform(F.sequence(F.lit(0), F.lit(n_blocks - 1)),
+                      lambda b: F.struct(b.cast("int").alias("block"),
+                                         F.slice(F.col(col), b * block + 1, block).alias("part")))
+    blocks = materialize(indexed.select("i", F.inline(cut)).select("block", "i", "part"))
+    mean_bc = spark.sparkContext.broadcast(mean)
+    level = materialize(blocks.groupBy("block").applyInPandas(_block_r(n, mean_bc, block), _R_SCHEMA)
+                        .withColumnRenamed("block", "grp"))
+    while level.select("grp").distinct().count() > 1:
+        level = materialize(level.withColumn("grp", F.floor(F.col("grp") / MERGE_FAN_IN).cast("long"))
+                            .groupBy("grp").applyInPandas(_merge_r(n), _R_SCHEMA))
+    r = np.vstack([np.asarray(row["vals"], dtype=float) for row in level.orderBy("row").collect()])
+    _, s, wt = np.linalg.svd(r, full_matrices=False)
+    s, wt = _kept(s, wt, k, rcond)
+    if not len(s):
+        return Basis(mean, s, np.zeros((0, d)), n)
+    both_bc = spark.sparkContext.broadcast((mean, wt.T / s))
+    pieces = blocks.groupBy("block").applyInPandas(_block_components(n, both_bc, block),
+                                                   "block int, vals array<double>, rows int")
+    comps = np.zeros((len(s), d))
+    for row in pieces.collect():
+        b, rows = int(row["block"]), int(row["rows"])
+        comps[:, b * block: b * block + rows] = np.asarray(row["vals"], dtype=float).reshape(rows, len(s)).T
+    comps /= np.linalg.norm(comps, axis=1, keepdims=True)
+    return Basis(mean, s, orient(comps), n)
 
 
 def _power_pass(col: str, d: int, mean: np.ndarray, v: np.ndarray):

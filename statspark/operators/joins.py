@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from statspark.session import materialize
+
 BROADCAST_ROWS = 1_000_000
 
 
@@ -47,16 +49,18 @@ def lookup_components(top: DataFrame, basis: DataFrame, component: str = "compon
 def running_sum(df: DataFrame, order: Sequence[str], value: Column | str, out: str) -> DataFrame:
     """Add ``out``: the sum of ``value`` over all rows up to and including this one in ``order``.
 
-    ``order`` must be unique.  Rows are range-partitioned by ``order``; each
-    partition's total is one row, the offsets before each partition come
-    from a window over those few rows, and a tiny broadcast join adds them
-    to the running sum inside the partition.  No step gathers the rows into
-    one task.
+    ``order`` must be unique.  Rows are range-partitioned by ``order`` and
+    tagged with their partition, and that tagged frame is written once, so
+    the per-partition totals and the rows they are added back to see the
+    same partition numbers (two reads of one shuffle may be split
+    differently at run time).  Each partition's total is one row; the
+    offsets before each partition come from a window over those few rows,
+    and a tiny broadcast join adds them to the running sum inside the
+    partition.  No step gathers the rows into one task.
     """
-    sorted_df = df.withColumn("__v", F.col(value) if isinstance(value, str) else value).repartitionByRange(
-        *order).sortWithinPartitions(*order)
     pid = "__pid"
-    tagged = sorted_df.withColumn(pid, F.spark_partition_id())
+    tagged = materialize(df.withColumn("__v", F.col(value) if isinstance(value, str) else value)
+                         .repartitionByRange(*order).withColumn(pid, F.spark_partition_id()))
     totals = tagged.groupBy(pid).agg(F.sum("__v").alias("__tot"))
     offsets = totals.select(
         pid, (F.sum("__tot").over(Window.orderBy(pid).rowsBetween(Window.unboundedPreceding, -1))).alias("__off"))
@@ -67,6 +71,26 @@ def running_sum(df: DataFrame, order: Sequence[str], value: Column | str, out: s
             .drop(pid, "__off", "__v"))
 
 
+def storage_index(df: DataFrame, out: str = "i") -> DataFrame:
+    """Add contiguous 0-based row numbers in storage order, without sorting.
+
+    The frame is written once with ``monotonically_increasing_id`` (partition
+    number in the high bits, position in the partition below), so the ids are
+    fixed; per-partition counts, one row per partition, give each
+    partition's offset.
+    """
+    mid = "__mid"
+    tagged = materialize(df.withColumn(mid, F.monotonically_increasing_id()))
+    part = F.shiftright(F.col(mid), 33)
+    counts = tagged.groupBy(part.alias("__part")).agg(F.count(F.lit(1)).alias("__n"))
+    offsets = counts.select("__part", F.coalesce(F.sum("__n").over(
+        Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("__off"))
+    # one row per partition: a bounded side
+    return (tagged.join(F.broadcast(offsets), part == F.col("__part"))
+            .withColumn(out, F.col("__off") + F.col(mid) - F.shiftleft(F.col("__part"), 33))
+            .drop(mid, "__part", "__off"))
+
+
 def global_row_number(df: DataFrame, order: Sequence[str], out: str = "position") -> DataFrame:
     """Add 1-based positions in the total order ``order`` (which must be unique)."""
     return running_sum(df, order, F.lit(1).cast("long"), out).withColumn(out, F.col(out).cast("long"))

@@ -127,15 +127,42 @@ def test_basis_rejects_ragged_or_null_rows(spark):
         basis_fit(df, "v")
 
 
-def test_wide_vectors_need_a_rank(spark):
+def test_wide_vectors_with_few_samples_are_exact(spark):
     rng = np.random.default_rng(8)
     d = 4200
     base = rng.normal(size=(40, 3)) * [50.0, 20.0, 5.0] @ rng.normal(size=(3, d)) / math.sqrt(d)
     mat = base + rng.normal(scale=0.01, size=(40, d))
     df = _frame(spark, mat, parts=3)
-    with pytest.raises(ValueError, match="too wide"):
-        basis_fit(df, "v")
-    b = basis_fit(df, "v", k=3)
+    b = basis_fit(df, "v")
+    _, s, vt = np.linalg.svd(mat - mat.mean(axis=0), full_matrices=False)
+    keep = s >= 1e-9 * s[0]
+    assert b.rank == int(keep.sum())
+    assert b.sigma == pytest.approx(s[keep], rel=1e-9)
+    assert np.allclose(np.abs(b.components @ vt[keep].T), np.eye(b.rank), atol=1e-6)
+    assert rank_for(b, 0.95, 1) == int(np.nonzero(np.cumsum(s[keep]) / s[keep].sum() >= 0.95)[0][0] + 1)
+
+
+def test_wide_path_blocks_and_orientation(spark):
+    # small widths forced onto the transposed path; the last pixel block is partial
+    rng = np.random.default_rng(11)
+    mat = rng.normal(size=(9, 23)) * np.linspace(5, 1, 23)
+    df = _frame(spark, mat, parts=4)
+    wide = basis_fit(df, "v", max_width=10, block=5)
+    narrow = basis_fit(df, "v")
+    assert wide.sigma == pytest.approx(narrow.sigma, rel=1e-9)
+    assert np.allclose(wide.components, narrow.components, atol=1e-9)
+    assert np.allclose(wide.mean, narrow.mean)
+
+
+def test_wide_vectors_with_many_samples_need_a_rank(spark):
+    rng = np.random.default_rng(8)
+    d = 60
+    base = rng.normal(size=(40, 3)) * [50.0, 20.0, 5.0] @ rng.normal(size=(3, d)) / math.sqrt(d)
+    mat = base + rng.normal(scale=0.01, size=(40, d))
+    df = _frame(spark, mat, parts=3)
+    with pytest.raises(ValueError, match="pass k"):
+        basis_fit(df, "v", max_width=30)
+    b = basis_fit(df, "v", k=3, max_width=30)
     _, s, vt = np.linalg.svd(mat - mat.mean(axis=0), full_matrices=False)
     assert b.sigma == pytest.approx(s[:3], rel=1e-6)
     assert np.allclose(np.abs(np.sum(b.components * vt[:3], axis=1)), 1.0, atol=1e-6)

@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 
 from statspark.operators.cleaning import dedupe, split_quarantine, any_null
 from statspark.operators.curves import exceedance_curve, histogram
-from statspark.operators.joins import assign_groups, global_row_number, lookup_components, running_sum
+from statspark.operators.joins import (
+    assign_groups,
+    global_row_number,
+    lookup_components,
+    running_sum,
+    storage_index,
+)
 from statspark.operators.metrics import accuracy, class_balance, feature_extent, miss_report
 from statspark.operators.picks import pick_all, pick_first, pick_min, pick_random, unit_rates
 from statspark.operators.prepare import (
@@ -224,3 +230,25 @@ def test_running_sum_matches_cumsum_across_partitions(spark):
         got = {r["g"]: r["s"] for r in running_sum(df, ["g"], "v", "s").collect()}
         assert got == want
     spark.conf.set("spark.sql.shuffle.partitions", "4")
+
+
+def test_positions_keep_every_wide_row_when_written(spark):
+    # wide, incompressible rows: at run time a shuffle read of the whole rows
+    # is split into more partitions than one of the keys alone, and no row
+    # may be lost or repeated
+    import numpy as np
+    from statspark.session import materialize
+    rng = np.random.default_rng(3)
+    rows = [(i, rng.normal(size=1500).tolist()) for i in range(200)]
+    df = spark.createDataFrame(rows, "id long, v array<double>").repartition(8)
+    spark.conf.set("spark.sql.shuffle.partitions", "16")
+    try:
+        numbered = materialize(global_row_number(df, ["id"], "pos"))
+        got = sorted((r["id"], r["pos"]) for r in numbered.select("id", "pos").collect())
+        assert got == [(i, i + 1) for i in range(200)]
+        indexed = materialize(storage_index(df, "i"))
+        got_i = sorted(r["i"] for r in indexed.select("i").collect())
+        assert got_i == list(range(200))
+        assert indexed.select("id").distinct().count() == 200
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "4")
