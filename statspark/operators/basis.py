@@ -370,9 +370,11 @@ def _project_batches(col: str, key_cols: list[str], bc, r: int, mode: str):
     return run
 
 
-def _broadcast_basis(df: DataFrame, basis: Basis):
+def _broadcast_basis(df: DataFrame, basis: Basis, r: int | None = None):
+    """Ship the mean and the first ``r`` components (all when ``r`` is None) once per executor."""
     ship_package(df.sparkSession)
-    return df.sparkSession.sparkContext.broadcast((basis.mean, basis.components))
+    comps = basis.components if r is None else basis.components[:r]
+    return df.sparkSession.sparkContext.broadcast((basis.mean, comps))
 
 
 def _key_schema(df: DataFrame, key_cols: list[str]) -> list[T.StructField]:
@@ -384,7 +386,7 @@ def basis_project(df: DataFrame, basis: Basis, r: int, col: str, key_cols: list[
     r = min(r, basis.rank)
     schema = T.StructType(_key_schema(df, key_cols) + [T.StructField("weights", T.ArrayType(T.DoubleType()))])
     return df.select(*key_cols, col).mapInPandas(
-        _project_batches(col, key_cols, _broadcast_basis(df, basis), r, "weights"), schema)
+        _project_batches(col, key_cols, _broadcast_basis(df, basis, r), r, "weights"), schema)
 
 
 def basis_reconstruct(df: DataFrame, basis: Basis, r: int, col: str, key_cols: list[str],
@@ -395,7 +397,7 @@ def basis_reconstruct(df: DataFrame, basis: Basis, r: int, col: str, key_cols: l
     schema = T.StructType(_key_schema(df, key_cols) + [T.StructField("original", arr),
                                                        T.StructField("reconstruction", arr)])
     out = df.select(*key_cols, col).mapInPandas(
-        _project_batches(col, key_cols, _broadcast_basis(df, basis), r, "reconstruct"), schema)
+        _project_batches(col, key_cols, _broadcast_basis(df, basis, r), r, "reconstruct"), schema)
     if add_mean:
         out = center_vectors(out, "reconstruction", -basis.mean)
     return out
@@ -406,7 +408,7 @@ def reconstruction_error(df: DataFrame, basis: Basis, r: int, col: str, key_cols
     r = min(r, basis.rank)
     schema = T.StructType(_key_schema(df, key_cols) + [T.StructField("rel_error", T.DoubleType())])
     return df.select(*key_cols, col).mapInPandas(
-        _project_batches(col, key_cols, _broadcast_basis(df, basis), r, "error"), schema)
+        _project_batches(col, key_cols, _broadcast_basis(df, basis, r), r, "error"), schema)
 
 
 def _error_curve_batches(col: str, bc):

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from statspark.session import materialize
 
 BROADCAST_ROWS = 1_000_000
+# Largest side broadcast when its rows carry vectors.
+BROADCAST_BYTES = 256 * 1024 * 1024
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
@@ -38,14 +40,24 @@ def lookup_components(top: DataFrame, basis: DataFrame, component: str = "compon
                       weight: str = "weight", digits: int = 1) -> DataFrame:
     """Each ranked component's vector beside it, with the weight rounded (ties to even).
 
-    ``basis`` has one row per component, so it is bounded by the vector width
-    and is broadcast behind a size check.
+    Only the components some row refers to are kept; they are broadcast when
+    their vectors fit in ``BROADCAST_BYTES`` and shuffled otherwise.
     """
     from statspark.functions.scalar import round_half_even
-    joined = top.join(broadcast_if_small(basis), component)
+    used = basis.join(top.select(component).distinct(), component, "left_semi")
+    joined = top.join(broadcast_if_small(used, _rows_within(used, BROADCAST_BYTES)), component)
     return joined.withColumn(weight, round_half_even(weight, digits))
 
 
+def _rows_within(df: DataFrame, max_bytes: int) -> int:
+    """How many rows of ``df`` fit in ``max_bytes``, from its widest array (8 bytes per element)."""
+    arrays = [f.name for f in df.schema.fields if f.dataType.simpleString().startswith("array")]
+    if not arrays:
+        return BROADCAST_ROWS
+    widest = df.agg(F.greatest(*[F.max(F.size(c)) for c in arrays], F.lit(1)).alias("w")).first()["w"] or 1
+    return max(1, min(BROADCAST_ROWS, max_bytes // (8 * (int(widest) + len(df.columns)))))
+
+
 def running_sum(df: DataFrame, order: Sequence[str], value: Column | str, out: str) -> DataFrame:
     """Add ``out``: the sum of ``value`` over all rows up to and including this one in ``order``.
 

@@ -150,6 +150,17 @@ def test_lookup_components_rounds_weights(spark):
     assert got == {2: (0.2, [0.0, 1.0]), 1: (-0.4, [1.0, 0.0])}
 
 
+def test_lookup_components_without_broadcast(spark, monkeypatch):
+    from statspark.operators import joins
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 1)
+    top = spark.createDataFrame([(1, 1, 2, 0.25), (2, 1, 2, 1.25)], "image_id int, rank int, component int, weight double")
+    basis = spark.createDataFrame([(1, [1.0, 0.0]), (2, [0.0, 1.0]), (3, [0.5, 0.5])],
+                                  "component int, vector array<double>")
+    got = sorted((r["image_id"], r["component"], r["weight"], r["vector"])
+                 for r in lookup_components(top, basis).collect())
+    assert got == [(1, 2, 0.2, [0.0, 1.0]), (2, 2, 1.2, [0.0, 1.0])]
+
+
 def _trial_rows():
     # two runs of three units with four trials each; successes 2,1,1 and 3,2,0
     rows = []
