@@ -21,6 +21,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -97,20 +98,28 @@ def keyed_split(df: DataFrame, key: str, fractions: Sequence[float] = (0.8, 0.2)
     ``key`` must be unique and integral.  With ``shuffle`` rows are ranked by
     the seeded hash, otherwise by the key (earliest keys in the first part).
     Part sizes are exact and the membership is the same under any
-    partitioning.  Materialise ``df`` first when it is expensive to compute:
-    the cut search reads it a few times.
+    partitioning.  The input's plan runs once for the cut search (only the
+    ordering value and key are kept, in memory or on local disk, while it
+    runs) and once more when the result is used.
     """
     if len(fractions) != len(names):
         raise ValueError("one name per fraction")
     order = "__split_order"
     keyed = df.withColumn(order, split_hash(key, seed) if shuffle else F.col(key).cast("long"))
-    n = keyed.count()
-    sizes = part_sizes(n, fractions)
-    ranks, acc = [], 0
-    for s in sizes[:-1]:
-        acc += s
-        ranks.append(acc)
-    cuts = cut_points(keyed.select(order, key), order, key, ranks) if n else [Cut(None, None)] * len(ranks)
+    # the count and the cut search read only (order, key): that narrow
+    # projection is computed once and kept while they run, instead of
+    # re-running the input's plan for every pass
+    narrow = keyed.select(order, F.col(key).cast("long").alias(key)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        n = narrow.count()
+        sizes = part_sizes(n, fractions)
+        ranks, acc = [], 0
+        for s in sizes[:-1]:
+            acc += s
+            ranks.append(acc)
+        cuts = cut_points(narrow, order, key, ranks) if n else [Cut(None, None)] * len(ranks)
+    finally:
+        narrow.unpersist()
     o, k = F.col(order), F.col(key).cast("long")
     expr = None
     for cut, name in zip(cuts, names[:-1]):
