@@ -23,7 +23,7 @@ from statspark.operators.cleaning import dedupe, split_quarantine, write_table
 from statspark.operators.curves import EPS_HI, EPS_POINTS, exceedance_curve, histogram
 from statspark.operators.joins import broadcast_if_small
 from statspark.operators.picks import pick_all, pick_first, pick_min, pick_random, unit_rates
-from statspark.session import work_dir
+from statspark.session import materialize, work_dir
 from statspark.sources.tables import read_table
 
 TRIAL_COLUMNS = ("trial_id", "run_id", "unit_id", "flip_no", "outcome", "recorded_at")
@@ -163,8 +163,12 @@ def concentration_audit(trials: DataFrame, runs: DataFrame, seed: int = RANDOM_S
 
 
 def audit_curve(unit_table: DataFrame, runs: DataFrame, seed: int = RANDOM_SEED) -> DataFrame:
-    """The first/random/minimum exceedance curves and the bound from a per-unit table."""
-    long = _long_deviations(picks_with_mu(unit_table, runs, seed))
+    """The first/random/minimum exceedance curves and the bound from a per-unit table.
+
+    The picks (one row per run) are written once: the bound's trial count
+    and the curves both read them, so the per-unit table is computed once.
+    """
+    long = _long_deviations(materialize(picks_with_mu(unit_table, runs, seed)))
     n_min = long.where(F.col("strategy") != "random").agg(F.min("n_trials")).collect()[0][0]
     curve = _wide_curve(exceedance_curve(long, "dev", by=["strategy"]), [])
     return curve.select("eps", "first_exceedance", "random_exceedance", "min_exceedance",
