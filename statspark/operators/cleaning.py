@@ -9,8 +9,10 @@ failing reason; every key lands on exactly one side.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -57,3 +59,20 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     """
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def write_clean_and_quarantine(df: DataFrame, checks: Sequence[tuple[str, Column]], out: str,
+                               clean_cols: Sequence[str]) -> DataFrame:
+    """Write failing rows (with ``reason``) to ``out/quarantine`` and the rest to ``out/clean``.
+
+    Returns the clean table read back.  The tagged rows are kept (in memory,
+    spilling to local disk) across the two writes, so the input's plan,
+    typically a scan and a dedup shuffle, runs once; blocks lost with an
+    executor are recomputed from that plan.
+    """
+    tagged = df.withColumn("reason", reason_column(checks)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_table(tagged.where(F.col("reason").isNotNull()), os.path.join(out, "quarantine"))
+        return write_table(tagged.where(F.col("reason").isNull()).select(*clean_cols), os.path.join(out, "clean"))
+    finally:
+        tagged.unpersist()

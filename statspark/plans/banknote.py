@@ -7,7 +7,6 @@ The features, in order, are variance, skewness, kurtosis and entropy.
 
 from __future__ import annotations
 
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +14,7 @@ from pyspark.sql import functions as F
 from statspark.models.probit import ProbitModel, probit_fit, probit_predict
 from statspark.models.svm import SvmModel, svm_boundary_2d, svm_boundary_3d, svm_fit, svm_objective, svm_predict
 from statspark.models.tree import tree_fit, tree_predict
-from statspark.operators.cleaning import any_null, dedupe, split_quarantine, write_table
+from statspark.operators.cleaning import any_null, dedupe, split_quarantine, write_clean_and_quarantine
 from statspark.operators.metrics import accuracy, class_balance, feature_extent, miss_report
 from statspark.operators.prepare import formula_features, pm_one_label, stack_rows
 from statspark.operators.split import split_train_test, split_train_val_test
@@ -45,9 +44,14 @@ def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "banknote_measures").select(*COLUMNS)
 
 
+def checked_rows(raw: DataFrame) -> tuple[DataFrame, list]:
+    """One row per note, and the checks that send a row to quarantine."""
+    return dedupe(raw, KEY), [("missing value", any_null([*FEATURES, LABEL]))]
+
+
 def clean_and_quarantine(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """One row per note; rows with a missing value go to quarantine with a reason."""
-    return split_quarantine(dedupe(raw, KEY), [("missing value", any_null([*FEATURES, LABEL]))])
+    return split_quarantine(*checked_rows(raw))
 
 
 def clean_notes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,9 +66,8 @@ def banknote_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = No
     Rerunning on the same input writes the same rows.
     """
     out = out_dir or work_dir(spark, "banknote_ingest")
-    clean, quarantine = clean_and_quarantine(_raw(spark, data_dir))
-    write_table(quarantine, os.path.join(out, "quarantine"))
-    return write_table(clean.select(*COLUMNS), os.path.join(out, "clean"))
+    rows, checks = checked_rows(_raw(spark, data_dir))
+    return write_clean_and_quarantine(rows, checks, out, COLUMNS)
 
 
 def banknote_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,6 @@ component's largest-magnitude entry made positive.
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,7 +34,7 @@ from statspark.operators.basis import (
     rank_for,
     top_components,
 )
-from statspark.operators.cleaning import dedupe, split_quarantine, write_table
+from statspark.operators.cleaning import dedupe, split_quarantine, write_clean_and_quarantine
 from statspark.operators.joins import assign_groups, lookup_components
 from statspark.operators.split import split_by_group
 from statspark.plans.reconstruction import first_per_group, holdout_reconstruction
@@ -60,10 +59,14 @@ def _length_ok() -> F.Column:
     return F.size("pixels") == F.col("height") * F.col("width")
 
 
+def checked_rows(raw: DataFrame) -> tuple[DataFrame, list]:
+    """One row per image, and the checks that send an image to quarantine."""
+    return dedupe(raw, KEY), [("null pixels", F.col("pixels").isNull()), ("wrong length", ~_length_ok())]
+
+
 def clean_and_quarantine(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """One row per image; null or wrong-length pixel lists go to quarantine with a reason."""
-    return split_quarantine(dedupe(raw, KEY), [("null pixels", F.col("pixels").isNull()),
-                                              ("wrong length", ~_length_ok())])
+    return split_quarantine(*checked_rows(raw))
 
 
 def valid_images(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,9 +78,8 @@ def valid_images(spark: SparkSession, data_dir: str) -> DataFrame:
 def face_image_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the clean image table and its quarantine; return the clean table."""
     out = out_dir or work_dir(spark, "face_image_ingest")
-    clean, quarantine = clean_and_quarantine(_raw(spark, data_dir))
-    write_table(quarantine, os.path.join(out, "quarantine"))
-    return write_table(clean.select(*COLUMNS), os.path.join(out, "clean"))
+    rows, checks = checked_rows(_raw(spark, data_dir))
+    return write_clean_and_quarantine(rows, checks, out, COLUMNS)
 
 
 def with_sides(images: DataFrame) -> DataFrame:

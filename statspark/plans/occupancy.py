@@ -8,7 +8,6 @@ five sensors and occupancy are all present.
 
 from __future__ import annotations
 
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +16,7 @@ from statspark.functions.scalar import parse_timestamp, round_half_even, time_pa
 from statspark.models.probit import probit_fit
 from statspark.models.svm import svm_fit_subgradient, svm_objective
 from statspark.models.tree import tree_fit, tree_predict
-from statspark.operators.cleaning import any_null, dedupe, split_quarantine, write_table
+from statspark.operators.cleaning import any_null, dedupe, split_quarantine, write_clean_and_quarantine
 from statspark.operators.metrics import class_balance
 from statspark.operators.prepare import drop_columns, pm_one_label
 from statspark.operators.split import split_train_test, split_train_val_test
@@ -43,11 +42,15 @@ def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "occupancy_readings").select(*RAW_COLUMNS)
 
 
+def checked_rows(raw: DataFrame) -> tuple[DataFrame, list]:
+    """One row per reading with the parsed time, and the checks that send a row to quarantine."""
+    parsed = dedupe(raw, KEY).withColumn("ts", parse_timestamp("date"))
+    return parsed, [("bad date", F.col("ts").isNull()), ("missing value", any_null([*SENSORS, LABEL]))]
+
+
 def clean_and_quarantine(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """One row per reading; bad times and missing values go to quarantine with a reason."""
-    parsed = dedupe(raw, KEY).withColumn("ts", parse_timestamp("date"))
-    return split_quarantine(parsed, [("bad date", F.col("ts").isNull()),
-                                     ("missing value", any_null([*SENSORS, LABEL]))])
+    return split_quarantine(*checked_rows(raw))
 
 
 def clean_readings(spark: SparkSession, data_dir: str, keep_date: bool = False) -> DataFrame:
@@ -64,9 +67,8 @@ def clean_readings(spark: SparkSession, data_dir: str, keep_date: bool = False)
 def occupancy_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the clean readings table and the quarantine; return the clean table."""
     out = out_dir or work_dir(spark, "occupancy_ingest")
-    clean, quarantine = clean_and_quarantine(_raw(spark, data_dir))
-    write_table(quarantine, os.path.join(out, "quarantine"))
-    return write_table(clean.select(*CLEAN_COLUMNS), os.path.join(out, "clean"))
+    rows, checks = checked_rows(_raw(spark, data_dir))
+    return write_clean_and_quarantine(rows, checks, out, CLEAN_COLUMNS)
 
 
 def occupancy_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,13 +13,12 @@ pick's deviation ``|rate − mu|`` exceeds ε with Hoeffding's bound
 
 from __future__ import annotations
 
-import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from statspark.functions.scalar import abs_deviation, epsilon_grid_value, hoeffding_bound
-from statspark.operators.cleaning import dedupe, split_quarantine, write_table
+from statspark.operators.cleaning import dedupe, write_clean_and_quarantine
 from statspark.operators.curves import EPS_HI, EPS_POINTS, exceedance_curve, histogram
 from statspark.operators.joins import broadcast_if_small
 from statspark.operators.picks import pick_all, pick_first, pick_min, pick_random, unit_rates
@@ -57,10 +56,8 @@ def trial_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     raw = dedupe(_trials(spark, data_dir).select(*TRIAL_COLUMNS, "received_at"), "trial_id")
     runs = broadcast_if_small(run_rates(spark, data_dir))
     joined = raw.join(runs, "run_id", "left")
-    clean, quarantine = split_quarantine(joined, [("missing outcome", F.col("outcome").isNull()),
-                                                  ("unknown run", F.col("mu").isNull())])
-    write_table(quarantine, os.path.join(out, "quarantine"))
-    return write_table(clean.select(*TRIAL_COLUMNS, "mu"), os.path.join(out, "clean"))
+    checks = [("missing outcome", F.col("outcome").isNull()), ("unknown run", F.col("mu").isNull())]
+    return write_clean_and_quarantine(joined, checks, out, [*TRIAL_COLUMNS, "mu"])
 
 
 def units(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from statspark.operators.cleaning import dedupe, split_quarantine, any_null
+from statspark.operators.cleaning import any_null, dedupe, split_quarantine, write_clean_and_quarantine
 from statspark.operators.curves import exceedance_curve, histogram
 from statspark.operators.joins import (
     assign_groups,
@@ -263,3 +263,15 @@ def test_positions_keep_every_wide_row_when_written(spark):
         assert indexed.select("id").distinct().count() == 200
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "4")
+
+
+def test_write_clean_and_quarantine_puts_each_key_on_one_side(spark, tmp_path):
+    rows = [(1, 2.0, "a"), (1, 2.0, "a"), (2, None, "b"), (3, 5.0, None), (4, None, None)]
+    df = dedupe(spark.createDataFrame(rows, "k int, v double, t string"), "k")
+    checks = [("missing value", any_null(["v"])), ("missing text", any_null(["t"]))]
+    clean = write_clean_and_quarantine(df, checks, str(tmp_path / "out"), ["k", "v"])
+    assert clean.columns == ["k", "v"]
+    assert sorted(map(tuple, clean.collect())) == [(1, 2.0)]
+    bad = spark.read.parquet(str(tmp_path / "out" / "quarantine"))
+    assert sorted((r["k"], r["reason"]) for r in bad.collect()) == [
+        (2, "missing value"), (3, "missing text"), (4, "missing value")]
