@@ -67,10 +67,15 @@ class Basis:
         return int(len(self.sigma))
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
-        """``(component, sigma, vector)``, components numbered from 1."""
-        rows = [(i + 1, float(s), [float(v) for v in vec])
-                for i, (s, vec) in enumerate(zip(self.sigma, self.components))]
-        return spark.createDataFrame(rows, "component int, sigma double, vector array<double>")
+        """``(component, sigma, vector)``, components numbered from 1.
+
+        Built from NumPy rows so the transfer goes through Arrow batches, not
+        one Python float at a time (a wide basis holds millions of numbers).
+        """
+        pdf = pd.DataFrame({"component": np.arange(1, self.rank + 1, dtype=np.int32),
+                            "sigma": np.asarray(self.sigma, dtype=float),
+                            "vector": [np.asarray(v, dtype=float) for v in self.components]})
+        return spark.createDataFrame(pdf, "component int, sigma double, vector array<double>")
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the basis and the mean as parquet tables under ``path``."""
