@@ -85,13 +85,14 @@ class Basis:
 
     @staticmethod
     def load(spark: SparkSession, path: str) -> "Basis":
-        comps = spark.read.parquet(f"{path}/components").orderBy("component").collect()
+        # a basis is bounded by the vector width; it comes back through Arrow
+        comps = spark.read.parquet(f"{path}/components").orderBy("component").toPandas()
         mean_row = spark.read.parquet(f"{path}/mean").collect()[0]
         d = len(mean_row["mean"])
-        return Basis(np.array(mean_row["mean"], dtype=float),
-                     np.array([r["sigma"] for r in comps], dtype=float),
-                     np.array([r["vector"] for r in comps], dtype=float).reshape(len(comps), d),
-                     int(mean_row["n_samples"]))
+        vectors = (np.vstack([np.asarray(v, dtype=float) for v in comps["vector"]]) if len(comps)
+                   else np.zeros((0, d)))
+        return Basis(np.array(mean_row["mean"], dtype=float), comps["sigma"].to_numpy(dtype=float),
+                     vectors, int(mean_row["n_samples"]))
 
 
 def mean_vector(df: DataFrame, col: str) -> tuple[np.ndarray, int]:

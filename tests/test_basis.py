@@ -201,3 +201,16 @@ def test_holdout_reconstruction_matches_numpy(spark):
     assert len(top) == min(10, r)
     weights = [t["weight"] for t in top]
     assert weights == sorted(weights, reverse=True)
+
+
+def test_basis_save_and_load_round_trip(spark, tmp_path):
+    from statspark.operators.basis import Basis
+    rng = np.random.default_rng(0)
+    b = Basis(rng.normal(size=50), np.linspace(10, 1, 7), rng.normal(size=(7, 50)), 12)
+    b.save(spark, str(tmp_path / "b"))
+    got = Basis.load(spark, str(tmp_path / "b"))
+    assert np.array_equal(got.mean, b.mean) and np.array_equal(got.sigma, b.sigma)
+    assert np.array_equal(got.components, b.components) and got.n_samples == 12
+    empty = Basis(np.zeros(3), np.zeros(0), np.zeros((0, 3)), 0)
+    empty.save(spark, str(tmp_path / "e"))
+    assert Basis.load(spark, str(tmp_path / "e")).components.shape == (0, 3)
