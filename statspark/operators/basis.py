@@ -33,6 +33,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
@@ -69,13 +70,14 @@ class Basis:
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """``(component, sigma, vector)``, components numbered from 1.
 
-        Built from NumPy rows so the transfer goes through Arrow batches, not
-        one Python float at a time (a wide basis holds millions of numbers).
+        Built as an Arrow table, so the numbers move in batches whatever the
+        session's Arrow settings are (a wide basis holds millions of numbers).
         """
-        pdf = pd.DataFrame({"component": np.arange(1, self.rank + 1, dtype=np.int32),
-                            "sigma": np.asarray(self.sigma, dtype=float),
-                            "vector": [np.asarray(v, dtype=float) for v in self.components]})
-        return spark.createDataFrame(pdf, "component int, sigma double, vector array<double>")
+        table = pa.table({"component": pa.array(range(1, self.rank + 1), pa.int32()),
+                          "sigma": pa.array(np.asarray(self.sigma, dtype=float)),
+                          "vector": pa.array([np.asarray(v, dtype=float) for v in self.components],
+                                             pa.list_(pa.float64()))})
+        return spark.createDataFrame(table)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the basis and the mean as parquet tables under ``path``."""
