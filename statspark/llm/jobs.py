@@ -8,10 +8,10 @@ docstring says otherwise.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statspark.llm import decontaminate, lm_score, packing, quality, sharding
+from statspark.llm import decontaminate, licences, lm_score, near_dedup, packing, patterns, pii, quality, sharding
 from statspark.llm.common import text_bytes, text_key, write_table
 from statspark.operators.joins import broadcast_if_small
 from statspark.sources.tables import read_table
@@ -71,3 +71,34 @@ def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text").join(
         broadcast_if_small(good), "doc_id", "left")
     return lm_score.score(docs, F.col("good")).select("doc_id", "lm.*")
+
+
+def licence_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's licence sentences, in order, and the licences that they make up."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return licences.recognise(docs).select("doc_id", "licence.*")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in each document: counts of the pattern matches, their digest, and all spans."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    found = pii.find_personal_data(docs).drop("text")
+
+    def joined(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("personal.base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    counts = [count(kind) for kind in patterns.KINDS]
+    return found.select("doc_id", *counts, F.sha2(joined("personal.base").cast("binary"), 256).alias("base_sha256"),
+                        joined("personal.spans").alias("spans"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of copies and near copies that each document belongs to, named by the doc_id of its first row."""
+    docs = near_dedup.classify(read_table(spark, data_dir, "documents").select("doc_id", "text")).drop("text")
+    names = docs.where(near_dedup.first_of_class()).select(F.col("copies.class").alias("class"),
+                                                           F.col("doc_id").alias("class_id"))
+    return (docs.select("doc_id", "copies.class").join(names, "class")
+            .select("doc_id", "class_id", "class"))

@@ -21,12 +21,11 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from statspark.llm.common import tokenize
 from statspark.session import ship_package
 
 WORD_BITS = 18
@@ -36,22 +35,6 @@ PRIOR = 50.0
 FOLDS = 2
 
 
-def tokenize(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashed words of all texts, one after the other, and the number of words of each.
-
-    Words are lower-cased and separated by white space; a null has none.
-    """
-    lists = pc.utf8_split_whitespace(pc.utf8_lower(pc.fill_null(texts, "")))
-    words = pc.dictionary_encode(lists.flatten())
-    filled = words.dictionary
-    hashes = pd.util.hash_array(np.asarray(filled.to_pylist(), object)) if len(filled) else np.zeros(0, np.uint64)
-    ids = np.asarray(words.indices)
-    # white space at either end leaves an empty word
-    real = np.asarray(pc.not_equal(filled, ""))[ids] if len(filled) else np.zeros(0, bool)
-    owner = np.repeat(np.arange(len(lists)), np.asarray(pc.list_value_length(lists)))
-    return hashes[ids[real]], np.bincount(owner[real], minlength=len(lists))
-
-
 def cells(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """For every word: its table cell, that of the word before it, that of the pair; and words per text.
 
