@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statspark.llm import decontaminate, licences, lm_score, near_dedup, packing, patterns, pii, quality, sharding
+from statspark.llm import decontaminate, licences, lm_score, near_dedup, packing, patterns, pii, quality, repeats, sharding
 from statspark.llm.common import text_bytes, text_key, write_table
 from statspark.operators.joins import broadcast_if_small
 from statspark.sources.tables import read_table
@@ -102,3 +102,10 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
                                                            F.col("doc_id").alias("class_id"))
     return (docs.select("doc_id", "copies.class").join(names, "class")
             .select("doc_id", "class_id", "class"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in strings of 200 bytes that occur more than once, and a digest of the rest."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return repeats.remove_repeats(docs).select(
+        "doc_id", "unique.n_bytes", "unique.n_removed", "unique.n_spans", F.sha2("unique.kept", 256).alias("kept_sha256"))
