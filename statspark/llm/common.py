@@ -8,19 +8,24 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statspark.session import checkpoint_root
 
 
+def new_path(spark: SparkSession, name: str) -> str:
+    """The path of a new table in the shared folder."""
+    return f"{checkpoint_root(spark).rstrip('/')}/statspark/{name}-{uuid.uuid4().hex[:12]}"
+
+
 def write_table(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new table in the shared folder and return a reader of it.
 
     Cuts the lineage like a checkpoint, but columnar, so later steps read only
     the columns they need.  The table stays until the folder is cleaned up.
     """
-    path = f"{checkpoint_root(df.sparkSession).rstrip('/')}/statspark/{name}-{uuid.uuid4().hex[:12]}"
+    path = new_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

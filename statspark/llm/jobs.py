@@ -8,11 +8,14 @@ docstring says otherwise.
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statspark.llm import decontaminate, licences, lm_score, near_dedup, packing, patterns, pii, quality, repeats, sharding
-from statspark.llm.common import text_bytes, text_key, write_table
+from statspark.llm import decontaminate, licences, lm_score, near_dedup, packing, patterns, pii, quality, repeats, sharding, token_files
+from statspark.llm.common import new_path, text_bytes, text_key, write_table
 from statspark.operators.joins import broadcast_if_small
 from statspark.sources.tables import read_table
 
@@ -109,3 +112,15 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return repeats.remove_repeats(docs).select(
         "doc_id", "unique.n_bytes", "unique.n_removed", "unique.n_spans", F.sha2("unique.kept", 256).alias("kept_sha256"))
+
+
+def token_archive(spark: SparkSession, data_dir: str, tokenizer: str | None = None, end_id: int = 2) -> DataFrame:
+    """Write the corpus as files of token ids and report, from these files, each document's place, length and checksum.
+
+    ``tokenizer`` is a tokenizer's JSON file, by default ``byte_bpe_50k.json``
+    in the folder that ``TOKENIZER_DIR`` names.
+    """
+    definition = Path(tokenizer or Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")).read_text("utf-8")
+    path = new_path(spark, "tokens")
+    token_files.write(read_table(spark, data_dir, "documents").select("doc_id", "text"), path, definition, end_id)
+    return token_files.read_checksums(spark, path).withColumnRenamed("key", "doc_id")
