@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from statspark.llm.common import tokenize, write_table
 from statspark.llm.components import connected
+from statspark.operators.joins import broadcast_if_small
 from statspark.session import ship_package
 
 SHINGLE = 5
@@ -192,7 +193,7 @@ def classify(docs: DataFrame, text: str = "text", out: str = "copies", min_simil
     sizes = shared.groupBy("row").agg(F.sum("n").alias("size"))
     buckets = write_table(shared.select("bucket", "row").join(sizes, "row").withColumn("class", F.col("row")), name)
     texts = write_table(kept.select(F.col("__row").alias("row"), F.col(text).alias("text"))
-                        .join(buckets.select("row").distinct(), "row", "left_semi"), name)
+                        .join(broadcast_if_small(buckets.select("row").distinct()), "row", "left_semi"), name)
     classes = exact.withColumnRenamed("__first", "__class")
     for merged in _merge_classes(texts, buckets, min_similarity, name):
         classes = classes.join(merged.toDF("__class", "__near"), "__class", "left").select(
