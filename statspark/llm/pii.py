@@ -18,7 +18,7 @@ from __future__ import annotations
 import re
 import zlib
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -90,7 +90,9 @@ def nodes_of(text: str, spans: Iterable[tuple[str, int, int]]) -> list[Node]:
             features = tuple(code(f) % FEATURES for f in (f"shape {shape} {sound}", f"context {context}", f"first {token[0]}"))
             nodes.append(Node(start, end, place, features, code(core), code(shape), label))
         before = token
-    return nodes
+    # for training, a value has its label wherever it is repeated
+    labels = {n.core: n.label for n in nodes if n.label}
+    return [replace(n, label=labels.get(n.core, 0)) for n in nodes]
 
 
 def links_of(nodes: list[Node]) -> list[tuple[int, int, int]]:
@@ -247,7 +249,7 @@ def find_personal_data(docs: DataFrame, text: str = "text", out: str = "personal
 
 def mask(docs: DataFrame, text: str = "text", personal: str = "personal") -> DataFrame:
     """``docs`` with every span of ``personal`` in the text replaced by its kind in angle brackets."""
-    def replace(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    def masked(texts: pa.Array, spans: pa.Array) -> pa.Array:
         result = []
         for value, own in zip(texts.to_pylist(), spans.to_pylist()):
             parts, at = [], 0
@@ -259,4 +261,4 @@ def mask(docs: DataFrame, text: str = "text", personal: str = "personal") -> Dat
         return pa.array(result, pa.string())
 
     ship_package(docs.sparkSession)
-    return docs.withColumn(text, F.arrow_udf(replace, "string")(F.col(text), F.col(f"{personal}.spans")))
+    return docs.withColumn(text, F.arrow_udf(masked, "string")(F.col(text), F.col(f"{personal}.spans")))
