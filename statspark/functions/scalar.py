@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 ColumnOrName = Column | str
 
 # Reading times look like "2026-2-4 7:5:0": year-month-day hour:minute:second,
-# zero padding optional.
-TIMESTAMP_PATTERN = r"^(\d{4})-(\d{1,2})-(\d{1,2}) (\d{1,2}):(\d{1,2}):(\d{1,2})$"
+# zero padding optional.  Second 60 would roll over into the next minute, so it is no match.
+TIMESTAMP_PATTERN = r"^(\d{4})-(\d{1,2})-(\d{1,2}) (\d{1,2}):(\d{1,2}):([0-5]?\d)\z"
 
 
 def _col(c: ColumnOrName) -> Column:

@@ -95,3 +95,9 @@ def test_functions_stay_in_the_jvm(spark):
     df = spark.range(3).select(F.col("id").cast("double").alias("x"))
     plan = df.select(normal_cdf("x"), round_half_even("x", 2), binarize("x"))._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_parse_timestamp_rejects_second_60_and_trailing_newlines(spark):
+    rows = [("2026-2-4 7:5:60",), ("2026-2-4 7:5:59\n",), ("2026-2-4 7:5:59",)]
+    found = spark.createDataFrame(rows, "date string").select(parse_timestamp("date").isNotNull().alias("ok")).collect()
+    assert [r["ok"] for r in found] == [False, False, True]
