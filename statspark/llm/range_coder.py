@@ -38,9 +38,9 @@ class Model:
     def __init__(self, lanes: int):
         self.seen = np.ones(SYMBOLS, np.int64)
         self.pending: list[np.ndarray] = []
-        self.last = np.zeros((2, lanes), np.int64)
-        self.guess = [np.zeros(SYMBOLS, np.int64), np.zeros(CONTEXTS, np.int64)]
-        self.trust = [np.zeros(SYMBOLS, np.int64), np.zeros(CONTEXTS, np.int64)]
+        self.last = np.zeros(lanes, np.int64), np.zeros(lanes, np.int64)
+        # by context: the id that followed last, times four, plus how often it did in a row (three at most)
+        self.followed = np.zeros(SYMBOLS, np.int64), np.zeros(CONTEXTS, np.int64)
         # by state: how often neither, order 1 and order 2 were right
         self.right = np.tile(np.array([8, 1, 1], np.int64), (32, 1))
         self.steps = 0
@@ -52,42 +52,54 @@ class Model:
         self.pending = []
         total = np.concatenate(([0], np.cumsum(self.seen)))
         self.below = (total * ((1 << 20) - SYMBOLS) // total[-1] + np.arange(SYMBOLS + 1)).astype(U)
+        self.owner: np.ndarray | None = None
 
     def predict(self) -> None:
         """Guesses of both orders and the shares of the range for the next id of every lane."""
         one, two = self.last
         self.at = one, (one * 0x9E3B + two * 0x85EB1) & CONTEXTS - 1
-        self.first, self.second = (g[a] for g, a in zip(self.guess, self.at))
-        agree = self.first == self.second
-        self.state = self.trust[1][self.at[1]] * 8 + self.trust[0][self.at[0]] * 2 + agree
+        self.held = self.followed[0][self.at[0]], self.followed[1][self.at[1]]
+        self.first, self.second = self.held[0] >> 2, self.held[1] >> 2
+        self.state = (self.held[1] & 3) * 8 + (self.held[0] & 3) * 2 + (self.first == self.second)
         shares = self.right * (TOTAL - RESERVE) // self.right.sum(axis=1, keepdims=True)
-        self.share2 = shares[self.state, 2].astype(U)
-        self.share1 = np.where(agree, 0, shares[self.state, 1]).astype(U)
-        self.rest = U(TOTAL) - self.share1 - self.share2
+        shares[1::2, 1] = 0  # both orders guess the same id
+        shares = shares.astype(U)
+        self.share2 = shares[:, 2][self.state]
+        self.share1 = shares[:, 1][self.state]
+        self.base = self.share1 + self.share2
+        self.rest = U(TOTAL) - self.base
 
     def interval(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Start and size of each id's interval below ``TOTAL``."""
-        low = self.below[ids] * self.rest >> UNITS
-        high = self.below[ids + 1] * self.rest >> UNITS
-        is1, is2 = ids == self.first, ids == self.second
-        start = np.where(is2, U(0), np.where(is1, self.share2, low + self.share1 + self.share2))
-        return start, np.where(is2, self.share2, np.where(is1, self.share1, high - low))
+        start = self.below[ids] * self.rest >> UNITS
+        size = (self.below[ids + 1] * self.rest >> UNITS) - start
+        start += self.base
+        self.is1, self.is2 = ids == self.first, ids == self.second
+        for own, at, share in ((self.is1, self.share2, self.share1), (self.is2, U(0), self.share2)):
+            np.copyto(start, at, where=own)
+            np.copyto(size, share, where=own)
+        return start, size
 
     def find(self, values: np.ndarray) -> np.ndarray:
         """The id whose interval holds each value."""
-        base = self.share1 + self.share2
-        inside = np.maximum(values, base) - base
-        rank = ((inside + U(1) << UNITS) - U(1)) // self.rest
-        ids = np.searchsorted(self.below, rank, side="right") - 1
-        return np.where(values < self.share2, self.second, np.where(values < base, self.first, ids))
+        if self.owner is None:
+            self.owner = np.repeat(np.arange(SYMBOLS), np.diff(self.below.astype(np.int64)))
+        inside = np.maximum(values, self.base) - self.base
+        # exact in floating point: the quotient has 20 bits and the divisor 28
+        rank = ((inside + U(1) << UNITS) - U(1)) / self.rest
+        ids = self.owner[rank.astype(np.int64)]
+        np.copyto(ids, self.first, where=values < self.base)
+        np.copyto(ids, self.second, where=values < self.share2)
+        return ids
 
     def learn(self, ids: np.ndarray) -> None:
-        was = np.maximum((ids == self.second) * 2, ids == self.first)
+        """Take in the ids that ``interval`` was last asked for."""
+        was = np.maximum(self.is2 * 2, self.is1)
         self.right += np.bincount(self.state * 3 + was, minlength=96).reshape(32, 3)
-        for guess, trust, at in zip(self.guess, self.trust, self.at):
-            trust[at] = np.where(guess[at] == ids, np.minimum(trust[at] + 1, 3), 0)
-            guess[at] = ids
-        self.last = np.stack((ids, self.last[0]))
+        fresh = ids << 2
+        for followed, at, held, same in zip(self.followed, self.at, self.held, (self.is1, self.is2)):
+            followed[at] = np.where(same, np.minimum(held + 1, fresh + 3), fresh)
+        self.last = ids, self.last[0]
         self.pending.append(ids)
         self.steps += 1
         if self.steps % REFRESH == 0 or self.steps & (self.steps - 1) == 0 and self.steps < REFRESH:

@@ -9,12 +9,15 @@ decoded alone.
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -24,38 +27,78 @@ from statspark.session import ship_package
 
 BLOCK_IDS = 2_000_000
 BLOCKS = "part int, block int, n_ids long, sizes array<int>, ids binary"
-# White space that any tokenizer breaks at, and other white space that makes it look further.
-CHUNK = re.compile(r"[ \t\n\r\v\f]*[^ \t\n\r\v\f]+|[ \t\n\r\v\f]+")
-OTHER_SPACE = re.compile(r"[^\S \t\n\r\v\f]")
-
-
-@lru_cache(maxsize=2)
-def tokenizer(definition: str) -> Tokenizer:
-    return Tokenizer.from_str(definition)
-
-
-def token_ids(texts: list[str], definition: str) -> tuple[np.ndarray, np.ndarray]:
+# Everything that some tokenizer may take for white space.
+BLANK = r"[\t-\r\x1c- \x{85}\p{Z}]"
+# A space inside a run of white space, and a word that white space ends.
+RUN = rf"{BLANK} ({BLANK}|\z)"
+LOOSE = rf"(^|{BLANK})\z"
+APART = re.compile(r"(?<=\S) (?=\S)")
+WORDS_A_CALL = 200
+KNOWN_BYTES = 64 << 20
+
+
+class Words:
+    """Tokenizes words that follow a space and keeps their ids, up to ``KNOWN_BYTES`` of words."""
+
+    def __init__(self, definition: str):
+        # Spark already runs a task on every core
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self.model = Tokenizer.from_str(definition)
+        top = max(self.model.get_vocab().values(), default=-1)
+        self.width = np.array([len(self.model.id_to_token(i) or "") for i in range(top + 1)], np.int64)
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known = pa.array([], pa.large_string())
+        self.ids = pa.array([], pa.large_list(pa.int32()))
+
+    def encode(self, calls: list[str], n_bytes: np.ndarray) -> pa.LargeListArray:
+        """Ids of the words in ``calls``; the bytes that the ids stand for tell where each word ends."""
+        coded = self.model.encode_batch_fast(calls, add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(e.ids for e in coded), np.int32)
+        ends = np.searchsorted(np.cumsum(self.width[ids]), np.cumsum(n_bytes), side="right")
+        return pa.LargeListArray.from_arrays(pa.array(np.append(0, ends), pa.int64()), pa.array(ids))
+
+    def learn(self, words: pa.LargeStringArray) -> None:
+        new = words.filter(pc.invert(pc.is_in(words, value_set=self.known)))
+        if self.known.nbytes + new.nbytes > KNOWN_BYTES:
+            self._forget()
+            new = words
+        # white space at the end of a word would run into the next word's space
+        loose = pc.match_substring_regex(new, LOOSE)
+        joined, alone = new.filter(pc.invert(loose)), new.filter(loose)
+        names = joined.to_pylist()
+        calls = [" " + " ".join(names[at:at + WORDS_A_CALL]) for at in range(0, len(names), WORDS_A_CALL)]
+        new = pa.concat_arrays([joined, alone])
+        ids = self.encode(calls + [" " + w for w in alone.to_pylist()], np.asarray(pc.binary_length(new)) + 1)
+        self.known, self.ids = pa.concat_arrays([self.known, new]), pa.concat_arrays([self.ids, ids])
+
+
+words_of = lru_cache(maxsize=2)(Words)
+
+
+def token_ids(texts: pa.Array, definition: str) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all texts, one after the other, and their number for each text.
 
-    A byte-level tokenizer never joins a word with the white space after it,
-    so texts are cut there and every distinct piece is tokenized once.
+    A byte-level tokenizer joins a space with nothing but the word after it,
+    so texts are cut before spaces and every distinct word is tokenized once.
+    Null texts are empty.
     """
-    pieces, counts = [], []
-    for text in texts:
-        own = [text] if OTHER_SPACE.search(text) else CHUNK.findall(text)
-        pieces += own
-        counts.append(len(own))
-    coded = pa.array(pieces, pa.string()).dictionary_encode()
-    known = [e.ids for e in tokenizer(definition).encode_batch_fast(coded.dictionary.to_pylist(), add_special_tokens=False)]
-    lengths = np.array([len(k) for k in known], np.int64)
-    flat = np.fromiter((i for k in known for i in k), np.int64, lengths.sum())
-    which = np.asarray(coded.indices)
-    sizes = lengths[which]
-    ends = np.cumsum(sizes)
-    total = ends[-1] if len(ends) else 0
-    at = np.repeat((np.cumsum(lengths) - lengths)[which] - (ends - sizes), sizes) + np.arange(total)
-    owner = np.repeat(np.arange(len(texts)), counts)
-    return flat[at], np.bincount(owner, sizes, len(texts)).astype(np.int64)
+    texts = texts.cast(pa.large_string()).fill_null("")
+    if pc.any(pc.match_substring_regex(texts, RUN)).as_py():
+        pieces = pa.array([APART.split(t) for t in texts.to_pylist()], pa.list_(pa.large_string()))
+    else:
+        pieces = pc.split_pattern(texts, " ")
+    bounds = np.asarray(pieces.offsets)
+    words, coded = words_of(definition), pieces.values.dictionary_encode()
+    words.learn(coded.dictionary)
+    which = np.asarray(pc.index_in(coded.dictionary, value_set=words.known)).astype(np.int64)[np.asarray(coded.indices)]
+    # no space comes before the first word of a text
+    first = pieces.values.take(pa.array(bounds[:-1]))
+    which[bounds[:-1]] = len(words.known) + np.arange(len(first))
+    ids = pa.concat_arrays([words.ids, words.encode(first.to_pylist(), np.asarray(pc.binary_length(first)))])
+    found = ids.take(pa.array(which))
+    return np.asarray(found.flatten()), np.diff(np.asarray(found.offsets)[bounds])
 
 
 def write(docs: DataFrame, path: str, definition: str, end_id: int, key: str = "doc_id", text: str = "text",
@@ -84,7 +127,7 @@ def write(docs: DataFrame, path: str, definition: str, end_id: int, key: str = "
             key_type = batch.schema.field("key").type
             if batch.num_rows:
                 part = batch["part"][0].as_py()
-            found, lengths = token_ids([t or "" for t in batch["text"].to_pylist()], definition_of.value)
+            found, lengths = token_ids(batch["text"], definition_of.value)
             for own, name in zip(np.split(found, np.cumsum(lengths)[:-1]), batch["key"].to_pylist()):
                 ids += [own, [end_id]]
                 sizes.append(len(own) + 1)

@@ -115,6 +115,23 @@ def test_damaged_block_is_refused():
         range_coder.decode(bytes(block))
 
 
+def test_words_tokenized_apart_give_the_ids_of_the_whole_text(monkeypatch):
+    import pyarrow as pa
+    from tokenizers import Tokenizer
+    definition = open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8").read()
+    own = Tokenizer.from_str(definition)
+    r = random.Random(5)
+    parts = ["a", "b", " ", " ", "  ", "\n", "\t", "\v", "\x1c", "\x85", "\xa0", "é", "!", "1", "<|endoftext|>", "'s", "中", "\0"]
+    odd = ["".join(r.choices(parts, k=r.randint(0, 30))) for _ in range(3000)]
+    plain = [words(seed, 50) for seed in range(50)]
+    monkeypatch.setattr(token_files, "KNOWN_BYTES", 20_000)  # known words are forgotten on the way
+    for texts in (odd, plain, plain[:20], plain[10:] + [None, ""], []):
+        ids, lengths = token_files.token_ids(pa.array(texts, pa.string()), definition)
+        expected = [own.encode(t or "", add_special_tokens=False).ids for t in texts]
+        assert lengths.tolist() == [len(e) for e in expected]
+        assert ids.tolist() == [i for e in expected for i in e]
+
+
 def test_token_files_round_trip(spark, odd_docs, tmp_path):
     from tokenizers import Tokenizer
     definition = open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8").read()
