@@ -47,9 +47,7 @@ RCOND = 1e-9
 MERGE_FAN_IN = 16
 # Widest vectors for the exact basis: each task holds a width × width factor
 # (4096 doubles squared is 134 MB).  Wider vectors take the transposed path
-# when there are at most this many samples (its factor is samples × samples);
-# with both sides larger, the basis needs a rank k and takes the randomised
-# path, which holds width × (k + oversampling) numbers.
+# when there are at most this many samples (its factor is samples × samples).
 MAX_EXACT_WIDTH = 4096
 # Pixels per block on the transposed path: a block holds block × samples numbers.
 WIDE_BLOCK = 512
@@ -211,18 +209,15 @@ def basis_fit(df: DataFrame, col: str, k: int | None = None, rcond: float = RCON
     component's largest-magnitude entry is positive, and ``k`` keeps only the
     leading components.  Rows must be free of nulls and share one length.
     Vectors wider than ``max_width`` take the exact transposed path when
-    there are at most ``max_width`` rows; with more rows they need ``k`` and
-    use the randomised subspace iteration of ``basis_fit_approx``.
+    there are at most ``max_width`` rows.  With more rows they are refused:
+    ``basis_fit_approx`` gives their leading components, approximately.
     """
     d, mean, n = _checked_mean(df, col)
     if d > max_width:
         if n <= max_width:
             return _basis_fit_wide(df, col, d, mean, n, k, rcond, block)
-        if k is None:
-            raise ValueError(f"{n} vectors of width {d}: both exceed {max_width}, so the exact basis needs a "
-                             f"factor too large for one task; pass k to compute the leading k components by "
-                             f"randomised iteration")
-        return basis_fit_approx(df, col, k=k)
+        raise ValueError(f"{n} vectors of width {d}: both exceed {max_width}, so the exact basis needs a factor "
+                         f"too large for one task; basis_fit_approx finds the leading components approximately")
     r = tsqr_r(df, col, d, mean)
     _, s, vt = np.linalg.svd(r, full_matrices=False)
     s, vt = _kept(s, vt, k, rcond)

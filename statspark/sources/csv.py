@@ -35,38 +35,29 @@ def scan_csv_named(spark: SparkSession, path: str, names: Sequence[str],
     return df.toDF(*names)
 
 
-def _header_names(spark: SparkSession, path: str) -> list[str]:
-    raw = spark.read.option("header", "true").option("inferSchema", "false").csv(path)
-    return raw.columns
-
-
 def scan_csv_header(spark: SparkSession, path: str,
                     schema: T.StructType | str | None = None) -> DataFrame:
     """Read CSV files that start with a header line.
 
-    A blank first header field becomes ``Column1``.  Data lines whose field
-    count differs from the header make the read fail (FAILFAST), so a header
-    that is one field short can never shift the columns.  With ``schema`` the
-    columns are cast to it by position, otherwise types are inferred.
+    A blank first header field becomes ``Column1``.  Every file must have the
+    same header, and as many fields in each line as in the header: a file with
+    a short or reordered header makes the read fail, whichever columns are
+    selected, so columns never shift.  With ``schema`` the columns are cast to
+    it by position, otherwise types are inferred.
     """
-    names = _header_names(spark, path)
-    fixed = ["Column1" if (i == 0 and (n == "_c0" or not n.strip())) else n for i, n in enumerate(names)]
-    reader = (spark.read.option("header", "true").option("mode", "FAILFAST")
-              .option("enforceSchema", "true"))
-    strings = T.StructType([T.StructField(n, T.StringType(), True) for n in fixed])
-    df = reader.schema(strings).csv(path)
+    inferred = (spark.read.option("header", "true").option("inferSchema", str(schema is None).lower())
+                .option("mode", "FAILFAST").option("columnPruning", "false").csv(path)).schema.fields
+    blank = bool(inferred) and (inferred[0].name == "_c0" or not inferred[0].name.strip())
+    names = ["Column1" if i == 0 and blank else f.name for i, f in enumerate(inferred)]
+    # Spark compares these names with the header of each file
+    header = T.StructType([T.StructField("" if i == 0 and blank else f.name, T.StringType())
+                           for i, f in enumerate(inferred)])
+    df = (spark.read.option("header", "true").option("mode", "FAILFAST").option("enforceSchema", "false")
+          .option("columnPruning", "false").schema(header).csv(path)).toDF(*names)
     if schema is None:
-        inferred = (spark.read.option("header", "true").option("inferSchema", "true")
-                    .option("mode", "FAILFAST").csv(path))
-        target = T.StructType([T.StructField(n, f.dataType, True) for n, f in zip(fixed, inferred.schema.fields)])
+        target = T.StructType([T.StructField(n, f.dataType) for n, f in zip(names, inferred)])
     else:
         target = T._parse_datatype_string(schema) if isinstance(schema, str) else schema
-        if len(target.fields) != len(fixed):
-            raise ValueError(f"schema has {len(target.fields)} fields, the header has {len(fixed)}")
-    cols = []
-    for src, field in zip(fixed, target.fields):
-        c = F.col(f"`{src}`")
-        if not isinstance(field.dataType, T.StringType):
-            c = c.cast(field.dataType)
-        cols.append(c.alias(field.name))
-    return df.select(*cols)
+        if len(target.fields) != len(names):
+            raise ValueError(f"schema has {len(target.fields)} fields, the header has {len(names)}")
+    return df.select(*[F.col(f"`{n}`").cast(f.dataType).alias(f.name) for n, f in zip(names, target.fields)])

@@ -154,15 +154,16 @@ def test_wide_path_blocks_and_orientation(spark):
     assert np.allclose(wide.mean, narrow.mean)
 
 
-def test_wide_vectors_with_many_samples_need_a_rank(spark):
+def test_many_wide_vectors_are_never_silently_approximated(spark):
     rng = np.random.default_rng(8)
     d = 60
     base = rng.normal(size=(40, 3)) * [50.0, 20.0, 5.0] @ rng.normal(size=(3, d)) / math.sqrt(d)
     mat = base + rng.normal(scale=0.01, size=(40, d))
     df = _frame(spark, mat, parts=3)
-    with pytest.raises(ValueError, match="pass k"):
-        basis_fit(df, "v", max_width=30)
-    b = basis_fit(df, "v", k=3, max_width=30)
+    for k in (None, 3):
+        with pytest.raises(ValueError, match="basis_fit_approx"):
+            basis_fit(df, "v", k=k, max_width=30)
+    b = basis_fit_approx(df, "v", k=3)
     _, s, vt = np.linalg.svd(mat - mat.mean(axis=0), full_matrices=False)
     assert b.sigma == pytest.approx(s[:3], rel=1e-6)
     assert np.allclose(np.abs(np.sum(b.components * vt[:3], axis=1)), 1.0, atol=1e-6)
