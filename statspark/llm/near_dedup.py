@@ -19,10 +19,11 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from statspark.llm.common import tokenize, write_table
+from statspark.llm.common import parts_of, tokenize, write_table
 from statspark.llm.components import connected
 from statspark.operators.joins import broadcast_if_small
 from statspark.session import ship_package
@@ -33,6 +34,8 @@ BANDS, ROWS = 20, 5
 # Documents of a bucket that meet all others, round by round.  A text that
 # resembles none of these in any of its buckets, only a later one, stays apart.
 HEADS = (1, 8)
+# Bytes of text that a task cuts into shingles at a time.
+TEXT_BYTES = 8 << 20
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -86,8 +89,16 @@ def signatures(shingles: np.ndarray, weights: np.ndarray, owner: np.ndarray, tex
     return winner.reshape(texts, registers)
 
 
+def _n_bytes(texts: pa.Array) -> np.ndarray:
+    return np.asarray(pc.binary_length(texts).fill_null(0)).astype(np.int64)
+
+
 def bands_of(texts: pa.Array) -> pa.Array:
     """Band hashes of every text; texts without words have none."""
+    return pa.concat_arrays([_bands_of(texts[a:b]) for a, b in parts_of(_n_bytes(texts), TEXT_BYTES)])
+
+
+def _bands_of(texts: pa.Array) -> pa.Array:
     words, sizes = tokenize(texts)
     found = signatures(*shingle_bags(words, sizes), len(sizes)).reshape(len(sizes), BANDS, ROWS)
     hashes = np.arange(1, BANDS + 1, dtype=np.uint64) * GOLDEN
@@ -124,7 +135,13 @@ def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray
 
 
 def similarities(first: pa.Array, second: pa.Array) -> pa.Array:
-    """The similarity of each pair of texts; every distinct text is cut into shingles once."""
+    """The similarity of each pair of texts."""
+    parts = parts_of(_n_bytes(first) + _n_bytes(second), 2 * TEXT_BYTES)
+    return pa.concat_arrays([_similarities(first[a:b], second[a:b]) for a, b in parts])
+
+
+def _similarities(first: pa.Array, second: pa.Array) -> pa.Array:
+    """Every distinct text is cut into shingles once."""
     texts = pa.chunked_array([first, second]).combine_chunks().dictionary_encode()
     shingles, weights, owner = shingle_bags(*tokenize(texts.dictionary))
     ends = np.searchsorted(owner, np.arange(1, len(texts.dictionary)))

@@ -183,6 +183,16 @@ def test_signatures_estimate_the_exact_similarity():
     assert (one == two).mean() == pytest.approx(direct, abs=0.04)
 
 
+def test_texts_taken_in_parts_give_the_same_bands_and_similarities(monkeypatch):
+    import pyarrow as pa
+    texts = pa.array([words(i % 7, 30 + i % 2) for i in range(40)] + [None, "", words(9, 3000)])
+    bands, alike = near_dedup.bands_of(texts), near_dedup.similarities(texts[:40], texts[1:41].fill_null("x"))
+    monkeypatch.setattr(near_dedup, "TEXT_BYTES", 500)
+    assert near_dedup.bands_of(texts) == bands
+    assert near_dedup.similarities(texts[:40], texts[1:41].fill_null("x")) == alike
+    assert len(near_dedup.bands_of(texts[:0])) == 0
+
+
 def test_near_duplicates_share_a_class(spark):
     base = words(1, 300).split()
     edited = [" ".join(base[:i] + ["changed"] + base[i + 1:]) for i in (5, 100, 250)]
