@@ -13,10 +13,16 @@ Equal texts are merged first.  In each bucket all documents are compared with
 the first one, exactly and from their texts, and linked documents form classes.
 Only where a bucket still spans several classes do further documents meet the
 rest, so work follows the documents, not their pairs.
+
+Texts of one template fill buckets with many classes that never merge.  They are
+filed anew under their rarest shingles, where any two similar texts must meet,
+and compared until nothing is left to compare.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -31,8 +37,7 @@ from statspark.session import ship_package
 SHINGLE = 5
 MIN_SIMILARITY = 0.8
 BANDS, ROWS = 20, 5
-# Documents of a bucket that meet all others, round by round.  A text that
-# resembles none of these in any of its buckets, only a later one, stays apart.
+# Documents of a bucket that meet all others, round by round, before the rest is filed under rare shingles.
 HEADS = (1, 8)
 # Bytes of text that a task cuts into shingles at a time.
 TEXT_BYTES = 8 << 20
@@ -150,38 +155,95 @@ def _similarities(first: pa.Array, second: pa.Array) -> pa.Array:
     return pa.array([similarity(bags[a], bags[b]) for a, b in pairs], pa.float64())
 
 
+def _shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``(row, bucket, share)``: each distinct shingle of a text as a bucket, with its share of the text's weight."""
+    for batch in batches:
+        for a, b in parts_of(_n_bytes(batch["text"]), TEXT_BYTES):
+            shingles, weights, owner = shingle_bags(*tokenize(batch["text"][a:b]))
+            rows = np.asarray(batch["row"][a:b])[owner]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(rows), pa.array(shingles.astype(np.int64)), pa.array(weights / np.bincount(owner, weights)[owner])],
+                ["row", "bucket", "share"])
+
+
+def _rare_shingles(texts: DataFrame, rows: DataFrame, min_similarity: float) -> DataFrame:
+    """Buckets of ``rows`` (``row``, ``size``, ``class``) in which every pair of similar texts meets.
+
+    Let p and q be the shares of two texts' weights that lie in common
+    shingles.  By Jensen's inequality a similarity of t needs
+    1/p + 1/q <= 1 + 1/t, so one share is at least 2t/(1+t) and the other at
+    least t.  Sorted from rare to frequent, the first common shingle thus
+    begins within the first (1-t)/(1+t) of one text (``early``) and within
+    the first 1-t of the other.
+    """
+    t, slack = min_similarity, 1e-9
+    shares = texts.join(rows.select("row"), "row").select("row", "text").mapInArrow(
+        _shares, "row long, bucket long, share double")
+    counted = shares.withColumn("n", F.count("row").over(Window.partitionBy("bucket")))
+    rarest_first = Window.partitionBy("row").orderBy("n", "bucket").rowsBetween(Window.unboundedPreceding, 0)
+    return (counted.withColumn("before", F.sum("share").over(rarest_first) - F.col("share"))
+            .where((F.col("before") <= 1 - t + slack) & (F.col("n") > 1))
+            .select("bucket", "row", (F.col("before") <= (1 - t) / (1 + t) + slack).alias("early"))
+            .join(rows, "row"))
+
+
+def _still_open(buckets: DataFrame, name: str) -> DataFrame:
+    """The buckets in which texts of different classes have yet to meet."""
+    several = (buckets.groupBy("bucket").agg(F.min("class").alias("x"), F.max("class").alias("y"), F.max("early").alias("early"))
+               .where("x <> y and early"))
+    return write_table(buckets.join(several.select("bucket"), "bucket", "left_semi"), name)
+
+
+def _meet_heads(texts: DataFrame, buckets: DataFrame, chosen: int, min_similarity: float,
+                name: str) -> tuple[DataFrame, DataFrame]:
+    """Compare the first ``chosen`` rows of every bucket with all later ones of other classes.
+
+    Returns the merged classes as ``(node, component)`` and the buckets still
+    open.  The first rows have then met everything and leave.
+    """
+    ranked = buckets.withColumn("n", F.row_number().over(
+        Window.partitionBy("bucket").orderBy(F.desc("size"), "row")))
+    heads = write_table(ranked.where(F.col("n") <= chosen).select(
+        "bucket", F.col("row").alias("a"), F.col("size").alias("size_a"), F.col("class").alias("class_a"),
+        F.col("early").alias("early_a")), name)
+    met = (buckets.select("bucket", F.col("row").alias("b"), "size", F.col("class").alias("class_b"), "early")
+           .join(heads, "bucket")
+           .where("class_a <> class_b and (early or early_a) and (size < size_a or size = size_a and a < b)")
+           .select("a", "b", "class_a", "class_b").distinct())
+    pairs = met.join(texts.toDF("b", "text_b"), "b").join(texts.toDF("a", "text_a"), "a")
+    alike = F.arrow_udf(similarities, "double")("text_a", "text_b") >= min_similarity
+    merged = connected(pairs.withColumn("alike", alike).where("alike").select(
+        F.col("class_a").alias("a"), F.col("class_b").alias("b")), name)
+    rest = (buckets.join(heads.select("bucket", F.col("a").alias("row")), ["bucket", "row"], "left_anti")
+            .join(merged.withColumnRenamed("node", "class"), "class", "left")
+            .select("bucket", "row", "size", "early", F.coalesce("component", "class").alias("class")))
+    return merged, _still_open(rest, name)
+
+
 def _merge_classes(texts: DataFrame, buckets: DataFrame, min_similarity: float, name: str) -> list[DataFrame]:
     """Tables ``(node, component)`` that, applied one after the other, lead from a row to its class.
 
     ``buckets`` has ``(bucket, row, size, class)``, where ``size`` adds up the
     sizes of all buckets of a row: the text that others were copied from
     agrees with more of them than they do with each other.  Rows are ranked
-    by it, and the first ones of every bucket meet all later ones of other
-    classes.  They have then met everything and leave; so do buckets with a
-    single class left.
+    by it, and the first ones of every bucket meet the later ones.  What is
+    then open is filed under rare shingles, and ever more rows meet the rest
+    until no bucket is open.
     """
     merges = []
+    buckets = buckets.withColumn("early", F.lit(True))
     for chosen in HEADS:
         if buckets.isEmpty():
-            break
-        ranked = buckets.withColumn("n", F.row_number().over(
-            Window.partitionBy("bucket").orderBy(F.desc("size"), "row")))
-        heads = write_table(ranked.where(F.col("n") <= chosen).select(
-            "bucket", F.col("row").alias("a"), F.col("size").alias("size_a"), F.col("class").alias("class_a")), name)
-        met = (buckets.select("bucket", F.col("row").alias("b"), "size", F.col("class").alias("class_b"))
-               .join(heads, "bucket")
-               .where("class_a <> class_b and (size < size_a or size = size_a and a < b)")
-               .select("a", "b", "class_a", "class_b").distinct())
-        pairs = met.join(texts.toDF("b", "text_b"), "b").join(texts.toDF("a", "text_a"), "a")
-        alike = F.arrow_udf(similarities, "double")("text_a", "text_b") >= min_similarity
-        merged = connected(pairs.withColumn("alike", alike).where("alike").select(
-            F.col("class_a").alias("a"), F.col("class_b").alias("b")), name)
+            return merges
+        merged, buckets = _meet_heads(texts, buckets, chosen, min_similarity, name)
+        merges.append(merged)
+    if not buckets.isEmpty():
+        rows = write_table(buckets.select("row", "size", "class").distinct(), name)
+        buckets = _still_open(write_table(_rare_shingles(texts, rows, min_similarity), name), name)
+    while not buckets.isEmpty():
+        merged, buckets = _meet_heads(texts, buckets, chosen, min_similarity, name)
         merges.append(merged)
-        rest = (buckets.join(heads.select("bucket", F.col("a").alias("row")), ["bucket", "row"], "left_anti")
-                .join(merged.withColumnRenamed("node", "class"), "class", "left")
-                .select("bucket", "row", "size", F.coalesce("component", "class").alias("class")))
-        open_buckets = rest.groupBy("bucket").agg(F.min("class").alias("x"), F.max("class").alias("y")).where("x <> y")
-        buckets = write_table(rest.join(open_buckets.select("bucket"), "bucket", "left_semi"), name)
+        chosen *= 64
     return merges
 
 

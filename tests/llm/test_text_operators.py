@@ -203,6 +203,39 @@ def test_near_duplicates_share_a_class(spark):
     assert len({classes[i] for i in (0, 5, 6, 7)}) == 4
 
 
+def test_near_copies_ranked_last_among_unlike_texts_share_a_class(spark):
+    shared = words(1, 200)
+    texts = [f"{shared} {words(i, 100)}" for i in range(2, 32)]
+    texts.append(texts[-1] + " tail")
+    rows = spark.createDataFrame(list(enumerate(texts)), "row long, text string")
+    buckets = rows.selectExpr("7L as bucket", "row", "100L - row as size", "row as class")
+    merged = [r for m in near_dedup._merge_classes(rows, buckets, 0.8, "test") for r in m.collect()]
+    assert {r["node"] for r in merged} == {29, 30}
+    assert len({r["component"] for r in merged}) == 1
+
+
+def test_similar_texts_meet_under_a_rare_shingle(spark):
+    r = random.Random(3)
+    pool = [words(i, 12) for i in range(40)]
+    texts = [" ".join(r.choices(pool, k=r.randint(3, 25))) for _ in range(60)]
+    for t in texts[:60]:
+        w = t.split()
+        for cut in (0.05, 0.1, 0.18):
+            texts += [" ".join(w[int(cut * len(w)):]), t + " " + " ".join(w[:int(cut * len(w))])]
+    rows = spark.createDataFrame(list(enumerate(texts)), "row long, text string")
+    found = near_dedup._rare_shingles(rows, rows.selectExpr("row", "1L as size", "row as class"), 0.8).collect()
+    met, buckets = set(), {}
+    for row in found:
+        buckets.setdefault(row["bucket"], []).append((row["row"], row["early"]))
+    for members in buckets.values():
+        met |= {(a, b) for a, x in members for b, y in members if a < b and (x or y)}
+    import pyarrow as pa
+    pairs = [(a, b) for a in range(len(texts)) for b in range(a + 1, len(texts))]
+    alike = near_dedup.similarities(*(pa.array([texts[p[k]] for p in pairs]) for k in (0, 1))).to_pylist()
+    similar = {p for p, s in zip(pairs, alike) if s >= 0.8}
+    assert len(similar) > 300 and similar <= met
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(200).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b")).where("a <> 99")
     found = components.connected(links).groupBy("component").count().collect()
