@@ -1,14 +1,15 @@
 """Quality rules whose cutoffs are certified on labelled documents.
 
-A rule rejects a document when one of its measures exceeds a cutoff.  Each
-cutoff comes from labelled documents: walking from the most lenient cutoff of
-a fixed grid to stricter ones, a cutoff is certified while the exact binomial
-test rejects "more than ``max_false_rejection`` of the good documents are
-lost".  The walk stops at the first cutoff that fails, so the cutoffs of one
-rule need no further correction; the error level is divided by the number of
-rules and strata (Bonferroni).  With probability ``1 - error`` all certified
-cutoffs keep their promise at once, and any of them may be used: the one that
-gains most on the labelled documents is.  A stratum with too few labels
+A rule rejects a document when one of its measures exceeds a cutoff.  The
+cutoffs come from labelled documents: all rules walk together from the most
+lenient cutoffs of their fixed grids to stricter ones, and a step is certified
+while the exact binomial test rejects "more than ``max_false_rejection`` of
+the good documents are lost to any rule".  The walk stops at the first step
+that fails, so its steps need no further correction; the error level is
+divided by the number of strata (Bonferroni).  With probability ``1 - error``
+all certified steps keep their promise at once.  Rules with more lenient
+cutoffs, or none, lose no more, so each rule may use any certified step: the
+one that gains most on the labelled documents.  A stratum with too few labels
 certifies nothing and keeps its documents.
 """
 
@@ -42,6 +43,9 @@ RULES = {
     "shout_share": (0.9, 0.7, 0.5, 0.3, 0.2, 0.1, 0.05),
 }
 
+# Stands for all rules together where documents are counted by rule.
+ANY_RULE = ""
+
 
 def repeated_words(words: list[bytes]) -> int:
     """Words inside a 3-word window that occurs at least twice, first occurrence included."""
@@ -114,19 +118,21 @@ def binomial_tail(k: int, n: int, p: float) -> float:
 
 
 def choose_cutoff(grid: tuple[float, ...], good: list[int], bad: list[int], max_loss: float,
-                  error: float, good_weight: int = 5) -> tuple[float, int, int] | None:
+                  error: float, good_weight: int = 5, joint: list[int] | None = None) -> tuple[float, int, int] | None:
     """The most useful certified cutoff as (cutoff, good rejected, bad rejected), or none.
 
     ``good[i]`` and ``bad[i]`` count the labelled documents above ``i`` cutoffs
-    of the grid.  Among certified cutoffs the one with the largest gain wins (bad
+    of the grid.  ``joint`` counts the good ones by the rule that goes furthest, if
+    several rules are certified together.  Among certified cutoffs the one with the largest gain wins (bad
     documents rejected less ``good_weight`` times the good ones), the more lenient
     one on a tie; without a gain the rule stays unused.
     """
-    n, best, most = sum(good), None, 0
+    tested = good if joint is None else joint
+    n, best, most = sum(tested), None, 0
     for i, cutoff in enumerate(grid):
         # a document above the i-th lenient cutoff counted from the top is rejected
         lost, caught = sum(good[len(grid) - i:]), sum(bad[len(grid) - i:])
-        if n == 0 or binomial_tail(lost, n, max_loss) > error:
+        if n == 0 or binomial_tail(sum(tested[len(grid) - i:]), n, max_loss) > error:
             break
         if caught - good_weight * lost > most:
             best, most = (cutoff, lost, caught), caught - good_weight * lost
@@ -150,10 +156,12 @@ def calibrate(measured: DataFrame, labels: DataFrame, key: str = "doc_id", strat
     clean = (labels.groupBy(F.col(key).alias("__key"))
              .agg(F.min(label).alias("__low"), F.max(label).alias("__high"))
              .where("__key is not null and __low = __high"))
-    steps = F.array(*[
-        F.struct(F.lit(name).alias("rule"),
-                 sum(((F.col(f"{quality}.{name}") > c).cast("int") for c in grid), F.lit(0)).alias("above"))
-        for name, grid in rules.items()])
+    # a shorter grid stays at its strictest cutoff
+    longest = max(map(len, rules.values()), default=0)
+    rules = {name: (*grid, *grid[-1:] * (longest - len(grid))) for name, grid in rules.items()}
+    above = {name: sum(((F.col(f"{quality}.{name}") > c).cast("int") for c in grid), F.lit(0)) for name, grid in rules.items()}
+    above[ANY_RULE] = F.array_max(F.array(F.lit(0), *above.values()))
+    steps = F.array(*[F.struct(F.lit(name).alias("rule"), n.alias("above")) for name, n in above.items()])
     sample = (measured.where(~_failed_base(quality))
               .select(F.col(key).alias("__key"), F.coalesce(F.col(stratum), F.lit("")).alias("stratum"),
                       steps.alias("steps"))
@@ -162,12 +170,14 @@ def calibrate(measured: DataFrame, labels: DataFrame, key: str = "doc_id", strat
               .groupBy("stratum", "s.rule", "s.above", "__low").count().collect())
     table: dict[tuple[str, str], tuple[list[int], list[int]]] = {}
     for row in counts:
-        size = len(rules[row["rule"]]) + 1
-        good, bad = table.setdefault((row["stratum"], row["rule"]), ([0] * size, [0] * size))
+        good, bad = table.setdefault((row["stratum"], row["rule"]), ([0] * (longest + 1), [0] * (longest + 1)))
         (good if row["__low"] else bad)[row["above"]] += row["count"]
+    joint = {name: good for (name, rule), (good, _) in table.items() if rule == ANY_RULE}
     found = []
     for (name, rule), (good, bad) in sorted(table.items()):
-        best = choose_cutoff(rules[rule], good, bad, max_false_rejection / len(rules), error / len(table))
+        if rule == ANY_RULE:
+            continue
+        best = choose_cutoff(rules[rule], good, bad, max_false_rejection, error / len(joint), joint=joint[name])
         if best:
             found.append(Cutoff(name, rule, best[0], sum(good), best[1], best[2]))
     return found

@@ -60,6 +60,16 @@ def test_binomial_bound_and_cutoffs():
     assert quality.choose_cutoff((3.0, 2.0), [50, 0, 0], [0, 0, 9], 0.01, 0.01) is None
 
 
+def test_a_hundred_good_labels_certify_cutoffs_in_each_of_four_languages(spark):
+    noisy = words(3, 60).replace(" ", " # ")
+    rows = [(i, noisy if i % 5 == 0 else words(i, 60), "abcd"[i // 125], int(i % 5 > 0)) for i in range(500)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, good int")
+    measured = quality.measure(docs)
+    cutoffs = quality.calibrate(measured, docs.select("doc_id", F.col("good").alias("quality")))
+    assert {(c.stratum, c.rule) for c in cutoffs} == {(lang, "symbol_share") for lang in "abcd"}
+    assert quality.decide(measured, cutoffs).where("kept <> (good = 1)").count() == 0
+
+
 def test_quality_measures():
     found = quality.measure_text("a b c a b c\nx #\nx #\n")
     assert found[:5] == (10, 10, 2, 1, 6 + 4 - 4)
