@@ -14,7 +14,8 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statspark.llm import decontaminate, licences, lm_score, near_dedup, packing, patterns, pii, quality, repeats, sharding, token_files
+from statspark.llm import (byte_pairs, decontaminate, lexical_search, licences, lm_score, near_dedup, packing, patterns, pii,
+                           quality, repeats, sharding, token_files, vector_codes)
 from statspark.llm.common import new_path, text_bytes, text_key, write_table
 from statspark.operators.joins import broadcast_if_small
 from statspark.sources.tables import read_table
@@ -124,3 +125,34 @@ def token_archive(spark: SparkSession, data_dir: str, tokenizer: str | None = No
     path = new_path(spark, "tokens")
     token_files.write(read_table(spark, data_dir, "documents").select("doc_id", "text"), path, definition, end_id)
     return token_files.read_checksums(spark, path).withColumnRenamed("key", "doc_id")
+
+
+def byte_pair_round_trip(spark: SparkSession, data_dir: str, ranks: str | None = None) -> DataFrame:
+    """Each document's number of tokens and the digests of its token ids and of the text decoded from them.
+
+    ``ranks`` is a rank file, by default ``byte_bpe_50k.tiktoken`` in the
+    folder that ``TOKENIZER_DIR`` names.
+    """
+    vocabulary = Path(ranks or Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")).read_bytes()
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    found = byte_pairs.decode(byte_pairs.encode(docs, vocabulary), vocabulary)
+    return found.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def vector_code_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The code of each usable vector, its error, the error of all vectors with its label, and a digest of the codebooks."""
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding", "label")
+    books = vector_codes.fit(vectors)
+    coded = write_table(vector_codes.encode(vectors, books).select("vec_id", "label", "code.*"), "vector-codes")
+    labels = coded.groupBy("label").agg(F.sum("error").alias("label_error"))
+    digits = F.array_join(F.transform("entries", lambda e: F.lower(F.lpad(F.hex(e), 2, "0"))), "")
+    return (coded.alias("c").join(labels.alias("l"), F.col("c.label").eqNullSafe(F.col("l.label")))
+            .select("vec_id", digits.alias("code"), "error", "label_error",
+                    F.sha2(F.lit(",".join(map(str, books.ravel().tolist()))).cast("binary"), 256).alias("codebooks_sha256")))
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that score highest for each ``benchmark`` item."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return lexical_search.search(docs, read_table(spark, data_dir, "benchmark"))
