@@ -36,6 +36,8 @@ LETTER, NUMBER, SPACE, OTHER = range(4)
 # Endings that are cut off at an apostrophe, by length.
 ENDINGS = {1: ("s", "t", "m", "d"), 2: ("re", "ve", "ll")}
 CHUNK_BYTES = 16 << 20
+# Text that is cut at once; each byte takes some 20 bytes of memory meanwhile.
+CUT_BYTES = 2 << 20
 KNOWN_WORDS = 2_000_000
 CHANGED = "the documents changed between two reads; store them as a table first"
 
@@ -107,8 +109,8 @@ def cut_words(texts: pa.Array) -> tuple[pa.LargeStringArray, np.ndarray]:
         starts[cut + 1 + length] = True
     at = np.flatnonzero(starts[:len(points)])
     counts = np.diff(np.searchsorted(at, bounds))
-    widths = 1 + (points > 0x7F).astype(np.int64) + (points > 0x7FF) + (points > 0xFFFF)
-    offsets = np.append(np.append(0, np.cumsum(widths))[at], widths.sum())
+    widths = 1 + (points > 0x7F).astype(np.uint8) + (points > 0x7FF) + (points > 0xFFFF)
+    offsets = np.append(0, np.cumsum(np.add.reduceat(widths, at, dtype=np.int64)))
     return pa.LargeStringArray.from_buffers(len(at), pa.py_buffer(offsets), whole.buffers()[2]), counts
 
 
@@ -142,11 +144,14 @@ def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Array, n
     """
     for batch in batches:
         texts = batch["text"].cast(pa.large_string()).fill_null("")
-        for at, to in parts_of(np.asarray(pc.binary_length(texts)), CHUNK_BYTES):
+        sizes = np.asarray(pc.binary_length(texts))
+        for at, to in parts_of(sizes, CHUNK_BYTES):
             if to == at:
                 continue
-            words, lengths = cut_words(texts[at:to])
-            coded = words.dictionary_encode()
+            cut = [cut_words(texts[at + a:at + b]) for a, b in parts_of(sizes[at:to], CUT_BYTES)]
+            lengths = np.concatenate([c[1] for c in cut])
+            coded = pa.concat_arrays([c[0] for c in cut]).dictionary_encode()
+            del cut
             keys = batch["key"][at:to]
             name = hashlib.md5(pack(keys) + pack(coded.dictionary)).hexdigest()
             yield name, keys, lengths, np.asarray(coded.indices), coded.dictionary
