@@ -35,9 +35,9 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 LETTER, NUMBER, SPACE, OTHER = range(4)
 # Endings that are cut off at an apostrophe, by length.
 ENDINGS = {1: ("s", "t", "m", "d"), 2: ("re", "ve", "ll")}
-CHUNK_BYTES = 16 << 20
+CHUNK_BYTES = 8 << 20
 # Text that is cut at once; each byte takes some 20 bytes of memory meanwhile.
-CUT_BYTES = 2 << 20
+CUT_BYTES = 1 << 20
 KNOWN_WORDS = 2_000_000
 CHANGED = "the documents changed between two reads; store them as a table first"
 
@@ -225,8 +225,8 @@ def encode(docs: DataFrame, ranks: bytes, key: str = "doc_id", text: str = "text
                 raise RuntimeError(CHANGED)
             own = ids.take(pa.array(places[unpack_slots(row["slots"])]))
             ends = np.append(0, np.cumsum(unpack(row["lengths"])))
-            data = np.asarray(own.flatten()).astype("<u4")
-            offsets = (np.asarray(own.offsets)[ends] - own.offsets[0].as_py()) * 4
+            offsets, data = np.asarray(own.offsets)[ends] * 4, np.asarray(own.values).astype("<u4", copy=False)
+            del own
             values = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(ends) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
             found.append(pa.table({"key": unpack(row["keys"]), "ids": values.cast(pa.binary())}))
         return pa.concat_tables(found)
@@ -251,7 +251,7 @@ def decode(coded: DataFrame, ranks: bytes, ids: str = "ids", out: str = "decoded
     def text_of(values: pa.Array) -> pa.Array:
         table = token_table(ranks_of.value)
         found = []
-        for at, to in parts_of(np.asarray(pc.binary_length(values).fill_null(0)), CHUNK_BYTES):
+        for at, to in parts_of(np.asarray(pc.binary_length(values).fill_null(0)), CUT_BYTES):
             own = values[at:to].cast(pa.large_binary())
             sizes = np.asarray(pc.binary_length(own).fill_null(0)) // 4
             joined = b"".join(v for v in own.to_pylist() if v)
