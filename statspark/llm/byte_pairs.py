@@ -67,7 +67,7 @@ def token_table(ranks: bytes) -> pa.LargeBinaryArray:
 def character_kinds() -> np.ndarray:
     """The kind of every code point."""
     kinds = np.full(0x110000, OTHER, np.uint8)
-    every = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    every = np.delete(np.arange(0x110000, dtype="<u4"), slice(0xD800, 0xE000)).tobytes().decode("utf-32-le")
     for kind, pattern in ((LETTER, r"\p{L}+"), (NUMBER, r"\p{N}+"), (SPACE, r"\s+")):
         for run in regex.finditer(pattern, every):
             points = np.frombuffer(run.group().encode("utf-32-le"), np.uint32)
@@ -143,31 +143,52 @@ def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Array, n
     The name is a digest of the chunk's keys and words, so a chunk read twice has one name.
     """
     for batch in batches:
-        texts = batch["text"].cast(pa.large_string()).fill_null("")
-        sizes = np.asarray(pc.binary_length(texts))
+        sizes = np.asarray(pc.binary_length(batch["text"]).fill_null(0))
         for at, to in parts_of(sizes, CHUNK_BYTES):
             if to == at:
                 continue
-            cut = [cut_words(texts[at + a:at + b]) for a, b in parts_of(sizes[at:to], CUT_BYTES)]
+            texts = batch["text"][at:to].fill_null("")
+            cut = [cut_words(texts[a:b]) for a, b in parts_of(sizes[at:to], CUT_BYTES)]
             lengths = np.concatenate([c[1] for c in cut])
             coded = pa.concat_arrays([c[0] for c in cut]).dictionary_encode()
-            del cut
             keys = batch["key"][at:to]
             name = hashlib.md5(pack(keys) + pack(coded.dictionary)).hexdigest()
             yield name, keys, lengths, np.asarray(coded.indices), coded.dictionary
+            del cut, coded, texts
+            # idle workers keep what they hold, and later stages need the room
+            pa.default_memory_pool().release_unused()
 
 
 def parts_of_words(words: pa.Array, parts: int) -> np.ndarray:
     return (pd.util.hash_array(np.asarray(words.to_pylist(), object)) % parts).astype(np.int64)
 
 
-def encode(docs: DataFrame, ranks: bytes, key: str = "doc_id", text: str = "text") -> DataFrame:
+def texts_of(ids: pa.BinaryArray, ranks: bytes) -> pa.BinaryArray:
+    """The bytes that each value's token ids stand for, looked up in the table of token bytes."""
+    found, table = [], token_table(ranks)
+    for at, to in parts_of(np.asarray(pc.binary_length(ids).fill_null(0)), CUT_BYTES):
+        own = ids[at:to]
+        tokens = table.take(pa.array(np.frombuffer(b"".join(v for v in own.to_pylist() if v), "<u4")))
+        if tokens.null_count:
+            raise ValueError("an id has no token")
+        # the tokens lie one after the other, so a text is the bytes from its first token to its last
+        _, offsets, data = tokens.buffers()
+        ends = np.append(0, np.cumsum(np.asarray(pc.binary_length(own).fill_null(0)) // 4))
+        bounds = np.frombuffer(offsets, np.int64)[ends] if len(tokens) else np.zeros(len(ends), np.int64)
+        found.append(pa.LargeBinaryArray.from_buffers(
+            pa.large_binary(), len(own), [own.is_valid().buffers()[1], pa.py_buffer(bounds), data]).cast(pa.binary()))
+    return pa.concat_arrays([pa.array([], pa.binary()), *found])
+
+
+def encode(docs: DataFrame, ranks: bytes, key: str = "doc_id", text: str = "text",
+           decoded: str | None = None) -> DataFrame:
     """``(key, ids)`` for every row of ``docs``: the token ids of its whole text, as a tokenizer with ``ranks`` gives them.
 
     ``ranks`` is the content of a rank file.  A null or empty text has no ids;
     repeated rows and null keys keep a row each; other columns of ``docs`` are
     left out.  ``docs`` is read twice and must give the same rows in the same
-    order both times, as a stored table does.
+    order both times, as a stored table does.  ``decoded`` names a further
+    column for the bytes that ``decode`` would give, found in the same tasks.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -228,14 +249,16 @@ def encode(docs: DataFrame, ranks: bytes, key: str = "doc_id", text: str = "text
             offsets, data = np.asarray(own.offsets)[ends] * 4, np.asarray(own.values).astype("<u4", copy=False)
             del own
             values = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(ends) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
-            found.append(pa.table({"key": unpack(row["keys"]), "ids": values.cast(pa.binary())}))
+            table = {"key": unpack(row["keys"]), "ids": values.cast(pa.binary())}
+            found.append(pa.table(table | ({"decoded": texts_of(table["ids"], ranks_of.value)} if decoded else {})))
         return pa.concat_tables(found)
 
     coded = (rows.mapInArrow(distinct_words, "chunk string, part int, words binary").repartition(parts, "part")
              .mapInArrow(encode_words, "chunk string, part int, ids binary"))
     placed = rows.mapInArrow(positions, "chunk string, keys binary, lengths binary, slots binary, places binary")
-    return (placed.groupBy("chunk").cogroup(coded.groupBy("chunk"))
-            .applyInArrow(reassemble, f"key {kind}, ids binary").withColumnRenamed("key", key))
+    schema = f"key {kind}, ids binary" + (", decoded binary" if decoded else "")
+    names = {"key": key} | ({"decoded": decoded} if decoded else {})
+    return placed.groupBy("chunk").cogroup(coded.groupBy("chunk")).applyInArrow(reassemble, schema).withColumnsRenamed(names)
 
 
 def decode(coded: DataFrame, ranks: bytes, ids: str = "ids", out: str = "decoded") -> DataFrame:
@@ -249,20 +272,6 @@ def decode(coded: DataFrame, ranks: bytes, ids: str = "ids", out: str = "decoded
 
     @F.arrow_udf("binary")
     def text_of(values: pa.Array) -> pa.Array:
-        table = token_table(ranks_of.value)
-        found = []
-        for at, to in parts_of(np.asarray(pc.binary_length(values).fill_null(0)), CUT_BYTES):
-            own = values[at:to].cast(pa.large_binary())
-            sizes = np.asarray(pc.binary_length(own).fill_null(0)) // 4
-            joined = b"".join(v for v in own.to_pylist() if v)
-            tokens = table.take(pa.array(np.frombuffer(joined, "<u4")))
-            if tokens.null_count:
-                raise ValueError("an id has no token")
-            # the tokens lie one after the other, so a text is the bytes from its first token to its last
-            _, offsets, data = tokens.buffers()
-            bounds = np.frombuffer(offsets, np.int64)[np.append(0, np.cumsum(sizes))] if len(tokens) else np.zeros(to - at + 1, np.int64)
-            found.append(pa.LargeBinaryArray.from_buffers(
-                pa.large_binary(), to - at, [own.is_valid().buffers()[1], pa.py_buffer(bounds), data]).cast(pa.binary()))
-        return pa.concat_arrays([pa.array([], pa.binary()), *found])
+        return texts_of(values, ranks_of.value)
 
     return coded.withColumn(out, text_of(F.col(ids)))

@@ -135,7 +135,7 @@ def byte_pair_round_trip(spark: SparkSession, data_dir: str, ranks: str | None =
     """
     vocabulary = Path(ranks or Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")).read_bytes()
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    found = byte_pairs.decode(byte_pairs.encode(docs, vocabulary), vocabulary)
+    found = byte_pairs.encode(docs, vocabulary, decoded="decoded")
     return found.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
