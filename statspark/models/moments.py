@@ -3,9 +3,9 @@
 A Newton step needs, per iteration, a few scalar sums, a gradient of length
 ``p`` and a ``p × p`` curvature matrix over all rows.  Every task reduces
 its rows to those numbers with NumPy over Arrow batches and emits one small
-row; the driver adds one row per partition.  The data is read once per
-iteration, and only ``O(p²)`` numbers per partition leave the executors,
-whatever the number of rows: the same shape as MLlib's tree aggregation.
+row.  These rows are added up in a tree of grouped tasks until at most
+``FAN_IN`` are left for the driver, so neither a task nor the driver sees more
+of them when the data has more partitions.
 """
 
 from __future__ import annotations
@@ -14,8 +14,9 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel
+from pyspark import StorageLevel, TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from statspark.session import ship_package
 
@@ -24,6 +25,10 @@ from statspark.session import ship_package
 BatchSums = Callable[[dict[str, np.ndarray]], np.ndarray]
 
 
+# Partial sums that one task, or the driver, adds up.
+FAN_IN = 64
+
+
 def partition_sums(data: DataFrame, columns: Sequence[str], fn: BatchSums, size: int) -> np.ndarray:
     """``Σ fn(batch)`` over every Arrow batch of ``data`` (columns must be non-null doubles)."""
     cols = list(columns)
@@ -33,14 +38,23 @@ def partition_sums(data: DataFrame, columns: Sequence[str], fn: BatchSums, size:
         for b in batches:
             if b.num_rows:
                 acc += fn({c: b.column(c).to_numpy(zero_copy_only=False) for c in cols})
-        yield pa.RecordBatch.from_arrays([pa.array([acc.tolist()], type=pa.list_(pa.float64()))], names=["s"])
+        yield _one_row(TaskContext.get().partitionId(), acc)
+
+    def add(rows: pa.Table) -> pa.Table:
+        total = np.asarray(rows["s"].combine_chunks().flatten()).reshape(-1, size).sum(axis=0)
+        return pa.Table.from_batches([_one_row(rows["part"][0].as_py(), total)])
 
     ship_package(data.sparkSession)
-    rows = data.select(*cols).mapInArrow(run, "s array<double>").collect()
-    total = np.zeros(size)
-    for r in rows:
-        total += np.asarray(r["s"], dtype=float)
-    return total
+    schema = "part long, s array<double>"
+    sums, left = data.select(*cols).mapInArrow(run, schema), data.rdd.getNumPartitions()
+    while left > FAN_IN:
+        sums = sums.withColumn("part", F.floor(F.col("part") / FAN_IN)).groupBy("part").applyInArrow(add, schema)
+        left = -(-left // FAN_IN)
+    return np.sum([r["s"] for r in sums.collect()], axis=0)
+
+
+def _one_row(part: int, values: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch([pa.array([part], pa.int64()), pa.array([values], pa.list_(pa.float64()))], ["part", "s"])
 
 
 def solve_scaled(h: np.ndarray, g: np.ndarray, ridge: float = 1e-12, floor: float = 0.0) -> np.ndarray:
@@ -64,21 +78,6 @@ def solve_scaled(h: np.ndarray, g: np.ndarray, ridge: float = 1e-12, floor: floa
         return np.linalg.lstsq(hs, g / d, rcond=None)[0] / d
 
 
-# Rows per task below which an iterative fit merges partitions: each pass is
-# one job, so on small inputs task start-up, not arithmetic, sets its time.
-ROWS_PER_TASK = 500_000
-
-
-def sized_for_passes(df: DataFrame, n_rows: int, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
-    """``df`` merged (without a shuffle) into at most ``ceil(n_rows / rows_per_task)`` partitions.
-
-    Large inputs keep their partitioning; only inputs with fewer rows than
-    tasks can use are narrowed.
-    """
-    target = max(1, -(-n_rows // rows_per_task))
-    return df.coalesce(target) if df.rdd.getNumPartitions() > target else df
-
-
 class Persisted:
     """Keep a DataFrame in memory (spilling to disk) for the duration of a fit."""
 

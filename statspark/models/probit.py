@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statspark.functions.scalar import binarize, linear_score, normal_cdf
-from statspark.models.moments import Persisted, sized_for_passes
+from statspark.models.moments import Persisted
 
 
 @dataclass(frozen=True)
@@ -69,9 +69,8 @@ def probit_fit(df: DataFrame, features: Sequence[str], label: str, max_iter: int
     if stats["other"]:
         raise ValueError(f"probit labels in {label!r} must be 0 or 1")
     scale = [float(stats[f"s{i}"]) if stats[f"s{i}"] else 1.0 for i in range(len(features))]
-    data = sized_for_passes(df.select(array_to_vector(F.array(*[F.col(c).cast("double") / F.lit(s)
-                                                                for c, s in zip(features, scale)])).alias("__x"),
-                                      F.col(label).cast("double").alias("__y")), int(stats["n"]))
+    data = df.select(array_to_vector(F.array(*[F.col(c).cast("double") / F.lit(s) for c, s in zip(features, scale)])).alias("__x"),
+                     F.col(label).cast("double").alias("__y"))
     glm = GeneralizedLinearRegression(family="binomial", link="probit", featuresCol="__x", labelCol="__y",
                                       fitIntercept=True, regParam=0.0, maxIter=max_iter, tol=tol,
                                       predictionCol="__p")

@@ -9,8 +9,10 @@ Three solvers minimise the same objective:
 * ``"newton"`` (default): Newton steps on the hinge smoothed over a width
   that narrows stage by stage.  Each step is one pass in which every task
   sums a gradient and a ``(d+1) × (d+1)`` curvature matrix over its rows
-  with NumPy; the exact objective at the result is within half the final
-  width of the minimum.
+  with NumPy.  The fit has converged when the estimated distance of the exact
+  objective from its minimum is at most ``TOLERANCE`` of it; the model says
+  whether it has.  ``svm_fit_leaving_out`` fits one model per group in the
+  same passes.
 * ``"mllib"``: ``pyspark.ml.classification.LinearSVC`` with
   ``regParam = 2λ`` and no standardisation, whose loss is exactly this
   objective.  MLlib aggregates gradients over blocks of rows per task.
@@ -31,7 +33,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statspark.functions.scalar import linear_score
-from statspark.models.moments import Persisted, partition_sums, sized_for_passes, solve_scaled
+from statspark.models.moments import Persisted, partition_sums, solve_scaled
 
 
 @dataclass(frozen=True)
@@ -39,6 +41,7 @@ class SvmModel:
     """Weights ``w`` and offset ``b`` of ``score = w·x − b``."""
     w: tuple[float, ...]
     b: float
+    converged: bool | None = None
 
     def score(self, features: Sequence[str | Column]) -> Column:
         return linear_score(features, self.w, self.b)
@@ -125,133 +128,186 @@ def svm_fit_subgradient(df: DataFrame, features: Sequence[str], label: str, lam:
     return model
 
 
-# Smoothing widths of the hinge, from wide (every row curved at the start)
-# to narrow; the last bounds the gap to the exact objective by half its width.
-SMOOTHING = (2.0, 0.4, 0.08, 0.016, 0.0032, 6.4e-4, 1.28e-4)
+# Smoothing widths of the hinge, from wide (every row curved at the start) to narrow.
+SMOOTHING = tuple(4.0 ** -k for k in range(-1, 9))
+# Widths for a start close to the minimum.
+FINE = SMOOTHING[3:]
 # Step lengths tried at once in each line search: 1, 1/2, ..., 2^-20.
-STEPS = tuple(2.0 ** -k for k in range(21))
+STEPS = 2.0 ** -np.arange(21)
+# Step lengths at which one pass also returns the gradient and curvature.
+DERIVATIVE_STEPS = 4
+# Largest estimated distance from the minimum, as a share of the objective.
+TOLERANCE = 1e-3
+# Rows on which a fit finds its start.
+SAMPLE_ROWS = 20_000
 
 
 def _smoothed(z: np.ndarray, delta: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Loss, slope and curvature of the hinge smoothed over ``0 < z < delta``."""
-    inside = (z > 0) & (z < delta)
-    loss = np.where(z <= 0, 0.0, np.where(z < delta, z * z / (2.0 * delta), z - delta / 2.0))
-    slope = np.clip(z / delta, 0.0, 1.0)
+    """Loss, slope and curvature of the hinge smoothed over ``|z| < delta / 2``."""
+    inside = np.abs(z) < delta / 2.0
+    loss = np.where(inside, (z + delta / 2.0) ** 2 / (2.0 * delta), np.maximum(z, 0.0))
+    slope = np.clip(z / delta + 0.5, 0.0, 1.0)
     return loss, slope, inside / delta
 
 
-# Step lengths at which one pass also returns the gradient and curvature.
-DERIVATIVE_STEPS = 4
+@dataclass(frozen=True)
+class Question:
+    """What a Newton step needs to know: sums at ``theta``, or at ``theta − t·direction`` for every step length ``t``."""
+    theta: np.ndarray
+    delta: float
+    direction: np.ndarray | None = None
+
+    @property
+    def size(self) -> int:
+        p = len(self.theta)
+        return len(STEPS) + DERIVATIVE_STEPS * (2 + p + p * p)
+
+    def sums(self, a: np.ndarray, y: np.ndarray) -> np.ndarray:
+        """Over rows ``a = (x, −1)``: the smoothed loss at all steps; at the longest also hinge, gradient and curvature."""
+        direction = np.zeros_like(self.theta) if self.direction is None else self.direction
+        z = (1.0 - y * (a @ self.theta))[:, None] + (y * (a @ direction))[:, None] * STEPS
+        out = [_smoothed(z, self.delta)[0].sum(axis=0)]
+        for own in z.T[:DERIVATIVE_STEPS]:
+            loss, slope, curve = _smoothed(own, self.delta)
+            out += [[loss.sum(), np.maximum(own, 0.0).sum()], a.T @ (-slope * y), ((a * curve[:, None]).T @ a).ravel()]
+        return np.concatenate(out)
 
+    def answer(self, sums: np.ndarray) -> tuple[np.ndarray, list[tuple[float, float, np.ndarray, np.ndarray]]]:
+        p = len(self.theta)
+        blocks = sums[len(STEPS):].reshape(DERIVATIVE_STEPS, -1)
+        return sums[:len(STEPS)], [(b[0], b[1], b[2:2 + p], b[2 + p:].reshape(p, p)) for b in blocks]
 
-def _newton_pass(data: DataFrame, features: Sequence[str], theta: np.ndarray, delta: float,
-                 direction: np.ndarray | None = None):
-    """Sums at ``theta``, or at every ``theta − t·direction`` for the trial steps.
 
-    ``theta = (w, b)`` and each row contributes through ``a = (x, −1)`` so
-    that ``score = θ·a = w·x − b``.  Without a direction: [(loss sum,
-    gradient sum, curvature sum)] at ``theta``.  With one: the loss sum at
-    every trial step, and (loss, gradient, curvature) sums at the first
-    ``DERIVATIVE_STEPS`` steps, so that a shortened step rarely needs
-    another pass.
-    """
-    p = len(theta)
-    steps = np.array(STEPS)
-    feats = list(features)
-    k = DERIVATIVE_STEPS if direction is not None else 1
-
-    def sums(cols: dict[str, np.ndarray]) -> np.ndarray:
-        y = cols["__y"]
-        a = np.column_stack([cols[c] for c in feats] + [-np.ones(len(y))])
-        z0 = 1.0 - y * (a @ theta)
-        out = []
-        if direction is not None:
-            dz = y * (a @ direction)
-            out.append(_smoothed(z0[:, None] + dz[:, None] * steps[None, :], delta)[0].sum(axis=0))
-            points = [z0 + t * dz for t in steps[:k]]
-        else:
-            points = [z0]
-        for z in points:
-            loss, slope, curv = _smoothed(z, delta)
-            out += [[loss.sum()], a.T @ (-slope * y), ((a * curv[:, None]).T @ a).ravel()]
-        return np.concatenate(out)
+def _newton(n: int, reg: np.ndarray, theta: np.ndarray, smoothing: Sequence[float], max_steps: int = 30):
+    """Newton steps as a conversation: yields questions, is sent the sums over all ``n`` rows, and returns what it found.
+
+    The result is the point and whether it converged; ``reg`` weighs the
+    squares of its coordinates in the penalty.
 
-    n_steps = len(steps) if direction is not None else 0
-    width = 1 + p + p * p
-    total = partition_sums(data, [*feats, "__y"], sums, n_steps + k * width)
-    losses = list(total[:n_steps]) if direction is not None else None
-    derivs = []
-    for i in range(k):
-        block = total[n_steps + i * width: n_steps + (i + 1) * width]
-        derivs.append((float(block[0]), block[1:1 + p], block[1 + p:].reshape(p, p)))
-    return losses, derivs
-
-
-def svm_fit_newton(data: DataFrame, features: Sequence[str], n: int, lam: float = 0.01,
-                   smoothing: Sequence[float] = SMOOTHING, max_steps: int = 30,
-                   tol: float = 1e-10) -> SvmModel:
-    """Minimise the objective with the hinge smoothed, by Newton steps.
-
-    The smoothed loss differs from the hinge by at most half the smoothing
-    width, so the exact objective at the result is within ``smoothing[-1]/2``
-    of the minimum (plus the solver's tolerance).  Each Newton step is one
-    aggregate over ``data`` (columns ``features`` and ``__y`` in ±1) that
-    scores all trial step lengths, and the derivatives at the longest few,
-    together.  A stage ends when the Newton decrement or the achieved
-    decrease becomes negligible.  Narrowing
-    the smoothing stage by stage keeps every stage close to its optimum.
-    Each pass reads ``data`` once; only per-partition sums reach the driver.
+    Smoothing adds loss to the rows near the margin and to no others.  The exact
+    objective lies above its minimum by about as much as smoothing adds, plus
+    what the smoothed objective can still fall, which half the Newton decrement
+    estimates.  That sum is the test of convergence.  When the added loss is
+    most of it, the smoothing narrows.
     """
-    p = len(features) + 1
-    reg = np.r_[np.full(p - 1, lam), 0.0]
-    theta = np.zeros(p)
     for delta in smoothing:
-        _, [(loss, g_sum, h_sum)] = _newton_pass(data, features, theta, delta)
+        question = Question(theta, delta)
+        loss, hinge, g_sum, h_sum = question.answer((yield question))[1][0]
         for _ in range(max_steps):
-            f = float(reg @ (theta * theta) + loss / n)
+            penalty = float(reg @ (theta * theta))
+            f, exact = penalty + loss / n, penalty + hinge / n
             g = 2.0 * reg * theta + g_sum / n
             h = 2.0 * np.diag(reg) + h_sum / n
             if h[-1, -1] <= 0:
                 # no row is curved: give the unpenalised offset the weights' curvature
-                h[-1, -1] = 2.0 * lam
+                h[-1, -1] = 2.0 * reg.max()
             step = solve_scaled(h, g)
-            decrease = float(g @ step)
-            if decrease <= 0 or decrease / 2.0 <= tol * max(f, 1e-12):
+            decrease = max(float(g @ step), 0.0)
+            if f - exact + decrease / 2.0 <= TOLERANCE * exact:
+                return theta, True
+            if decrease / 2.0 <= 0.1 * (f - exact):
                 break
-            losses, derivs = _newton_pass(data, features, theta, delta, step)
-            chosen, f_new = None, f
-            for i, (t, lt) in enumerate(zip(STEPS, losses)):
-                cand = theta - t * step
-                f_new = float(reg @ (cand * cand) + lt / n)
-                if f_new <= f - 1e-4 * t * decrease:
-                    chosen = i
-                    break
-            if chosen is None:
+            question = Question(theta, delta, step)
+            losses, derivatives = question.answer((yield question))
+            points = theta - STEPS[:, None] * step
+            lower = np.flatnonzero((points * points) @ reg + losses / n <= f - 1e-4 * STEPS * decrease)
+            if not len(lower):
                 break
-            theta = theta - STEPS[chosen] * step
-            if chosen < len(derivs):
-                loss, g_sum, h_sum = derivs[chosen]
+            theta = points[lower[0]]
+            if lower[0] < DERIVATIVE_STEPS:
+                loss, hinge, g_sum, h_sum = derivatives[lower[0]]
             else:
-                _, [(loss, g_sum, h_sum)] = _newton_pass(data, features, theta, delta)
-            if f - f_new <= 1e-13 * max(f, 1e-12):
-                break
-    return SvmModel(tuple(float(v) for v in theta[:-1]), float(theta[-1]))
+                question = Question(theta, delta)
+                loss, hinge, g_sum, h_sum = question.answer((yield question))[1][0]
+    return theta, False
+
+
+def _converse(fits: dict, ask) -> dict[object, tuple[np.ndarray, bool]]:
+    """Run several fits side by side: ``ask`` answers the questions of all fits that still have one."""
+    found, questions = {}, {name: next(fit) for name, fit in fits.items()}
+    while questions:
+        sums = ask(questions)
+        for name in list(questions):
+            try:
+                questions[name] = fits[name].send(sums[name])
+            except StopIteration as end:
+                found[name] = end.value
+                del questions[name]
+    return found
+
+
+def svm_fit_newton(data: DataFrame, features: Sequence[str], counts: dict[float | None, int], lam: float = 0.01,
+                   sample_rows: int = SAMPLE_ROWS, seed: int = 7) -> dict[float | None, SvmModel]:
+    """Minimise the objective by Newton steps on the smoothed hinge, one model for each key of ``counts``.
+
+    ``data`` has the features and ``__y`` (±1) as doubles.  The key None stands
+    for a model of all rows, any other for a model of the rows whose
+    ``__group`` differs from it; the values are the models' row counts.  Every
+    pass over ``data`` answers the questions of all models.
+
+    A sample of about ``sample_rows`` rows gives the starting points.  The fit
+    itself, its test of convergence included, runs over all rows.  Steps are
+    taken in features shifted and scaled to the sample's means and deviations,
+    which changes neither the objective nor its minimum but keeps the equations
+    for a step well conditioned.
+    """
+    features, total = list(features), max(counts.values())
+    columns = [*features, "__y"] + (["__group"] if set(counts) != {None} else [])
+    start = np.zeros(len(features) + 1)
+    few = data.select(*columns).sample(min(1.0, sample_rows / total), seed).toArrow()
+    sample = {c: few[c].to_numpy() for c in columns}
+    x = np.column_stack([sample[c] for c in features])
+    shift = x.mean(axis=0) if len(x) else np.zeros(len(features))
+    scale = x.std(axis=0) if len(x) else np.ones(len(features))
+    scale[scale == 0] = 1.0
+    reg = np.r_[lam / scale ** 2, 0.0]
+
+    def rows(cols: dict[str, np.ndarray]) -> np.ndarray:
+        return np.column_stack([*[(cols[c] - m) / s for c, m, s in zip(features, shift, scale)], -np.ones(len(cols["__y"]))])
+
+    a = rows(sample)
+
+    def kept(cols: dict[str, np.ndarray], name: float | None) -> np.ndarray | slice:
+        return slice(None) if name is None else cols["__group"] != name
+
+    def ask_sample(questions: dict[object, Question]) -> dict[object, np.ndarray]:
+        return {name: q.sums(a[kept(sample, name)], sample["__y"][kept(sample, name)]) for name, q in questions.items()}
+
+    def ask_all(questions: dict[object, Question]) -> dict[object, np.ndarray]:
+        def sums(cols: dict[str, np.ndarray]) -> np.ndarray:
+            own = rows(cols)
+            return np.concatenate([q.sums(own[kept(cols, name)], cols["__y"][kept(cols, name)]) for name, q in questions.items()])
+
+        sizes = [q.size for q in questions.values()]
+        found = partition_sums(data, columns, sums, sum(sizes))
+        return dict(zip(questions, np.split(found, np.cumsum(sizes)[:-1])))
+
+    near = {name: n for name in counts if (n := len(sample["__y"][kept(sample, name)]))}
+    begin = _converse({name: _newton(n, reg, start, SMOOTHING) for name, n in near.items()}, ask_sample)
+    found = _converse({name: _newton(n, reg, begin[name][0], FINE) if name in begin else _newton(n, reg, start, SMOOTHING)
+                       for name, n in counts.items()}, ask_all)
+    # a start that led nowhere: take the whole way from the widest smoothing
+    found |= _converse({name: _newton(n, reg, start, SMOOTHING) for name, n in counts.items() if not found[name][1]}, ask_all)
+    models = {}
+    for name, (theta, converged) in found.items():
+        w = theta[:-1] / scale
+        models[name] = SvmModel(tuple(w.tolist()), float(theta[-1] + w @ shift), converged)
+    return models
 
 
 def svm_fit(df: DataFrame, features: Sequence[str], label: str, lam: float = 0.01,
             solver: str = "newton", **kw) -> SvmModel:
     """Fit a soft-margin linear SVM on ±1 labels with the chosen solver.
 
-    ``newton`` (default): smoothed-hinge Newton steps, a few dozen
-    passes over the rows held in memory for the fit.  ``mllib``:
-    MLlib's ``LinearSVC``.  ``subgradient``: full-batch subgradient steps.
+    ``newton`` (default): smoothed-hinge Newton steps, a few passes over the
+    rows held in memory for the fit.  ``mllib``: MLlib's ``LinearSVC``.
+    ``subgradient``: full-batch subgradient steps.
     """
     n = _check_input(df, features, label)
-    data = sized_for_passes(df.select(*[F.col(c).cast("double").alias(c) for c in features],
-                                      F.col(label).cast("double").alias("__y")), n)
+    data = df.select(*[F.col(c).cast("double").alias(c) for c in features], F.col(label).cast("double").alias("__y"))
     with Persisted(data) as cached:
         if solver == "newton":
-            return svm_fit_newton(cached, features, n, lam, **kw)
+            return svm_fit_newton(cached, features, {None: n}, lam, **kw)[None]
         if solver == "mllib":
             return svm_fit_mllib(cached, features, "__y", lam, **kw)
         if solver == "subgradient":
@@ -259,6 +315,23 @@ def svm_fit(df: DataFrame, features: Sequence[str], label: str, lam: float = 0.0
     raise ValueError(f"unknown SVM solver {solver!r}")
 
 
+def svm_fit_leaving_out(df: DataFrame, features: Sequence[str], label: str, group: str, lam: float = 0.01) -> dict[int, SvmModel]:
+    """For each value of ``group`` (whole numbers), the SVM of all rows outside it.
+
+    All models are fitted in the same passes over the rows.  A group that holds
+    every row leaves none to fit on and is an error.
+    """
+    n = _check_input(df, features, label)
+    sizes = {r[0]: r["count"] for r in df.groupBy(group).count().collect()}
+    if None in sizes or max(sizes.values()) == n:
+        raise ValueError(f"{group!r} must have no nulls and at least two values")
+    data = df.select(*[F.col(c).cast("double").alias(c) for c in features], F.col(label).cast("double").alias("__y"),
+                     F.col(group).cast("double").alias("__group"))
+    with Persisted(data) as cached:
+        models = svm_fit_newton(cached, features, {float(g): n - size for g, size in sizes.items()}, lam)
+    return {g: models[float(g)] for g in sizes}
+
+
 def _check_boundary(model: SvmModel, dim: int) -> None:
     if len(model.w) != dim:
         raise ValueError(f"boundary needs a {dim}-feature model, got {len(model.w)}")
