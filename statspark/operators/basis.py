@@ -84,9 +84,11 @@ class Basis:
                               "mean array<double>, n_samples long").write.parquet(f"{path}/mean")
 
     @staticmethod
-    def load(spark: SparkSession, path: str) -> "Basis":
+    def load(spark: SparkSession, path: str, k: int | None = None) -> "Basis":
+        """The saved basis, or its leading ``k`` components."""
         # a basis is bounded by the vector width; it comes back through Arrow
-        comps = spark.read.parquet(f"{path}/components").orderBy("component").toPandas()
+        table = spark.read.parquet(f"{path}/components")
+        comps = (table if k is None else table.where(F.col("component") <= k)).orderBy("component").toPandas()
         mean_row = spark.read.parquet(f"{path}/mean").collect()[0]
         d = len(mean_row["mean"])
         vectors = (np.vstack([np.asarray(v, dtype=float) for v in comps["vector"]]) if len(comps)
@@ -178,7 +180,7 @@ def vector_width(df: DataFrame, col: str) -> int:
     return int(w["lo"])
 
 
-def _checked_mean(df: DataFrame, col: str) -> tuple[int, np.ndarray, int]:
+def checked_mean(df: DataFrame, col: str) -> tuple[int, np.ndarray, int]:
     """Vector width, mean and row count in one pass, rejecting nulls, NaN and ragged rows."""
     v = F.col(col)
     bad = v.isNull() | F.exists(v, lambda x: x.isNull() | F.isnan(x))
@@ -209,15 +211,15 @@ def basis_fit(df: DataFrame, col: str, k: int | None = None, rcond: float = RCON
     component's largest-magnitude entry is positive, and ``k`` keeps only the
     leading components.  Rows must be free of nulls and share one length.
     Vectors wider than ``max_width`` take the exact transposed path when
-    there are at most ``max_width`` rows.  With more rows they are refused:
-    ``basis_fit_approx`` gives their leading components, approximately.
+    there are at most ``max_width`` rows, and blocks of rows when there are
+    more (``wide_basis``, which can also leave the components in a table).
     """
-    d, mean, n = _checked_mean(df, col)
+    d, mean, n = checked_mean(df, col)
     if d > max_width:
         if n <= max_width:
             return _basis_fit_wide(df, col, d, mean, n, k, rcond, block)
-        raise ValueError(f"{n} vectors of width {d}: both exceed {max_width}, so the exact basis needs a factor "
-                         f"too large for one task; basis_fit_approx finds the leading components approximately")
+        from statspark.operators.wide_basis import basis_fit_blocks
+        return basis_fit_blocks(df, col, k, rcond)
     r = tsqr_r(df, col, d, mean)
     _, s, vt = np.linalg.svd(r, full_matrices=False)
     s, vt = _kept(s, vt, k, rcond)
@@ -329,7 +331,7 @@ def basis_fit_approx(df: DataFrame, col: str, k: int = 20, oversample: int = 10,
     matrix) over the centred rows; the final Rayleigh-Ritz step uses the
     ``l × l`` Gram matrix ``(XV)ᵀ(XV)`` from the same pass.
     """
-    d, mean, n = _checked_mean(df, col)
+    d, mean, n = checked_mean(df, col)
     l = min(d, k + oversample)
     rng = np.random.default_rng(seed)
     v, _ = np.linalg.qr(rng.standard_normal((d, l)))
