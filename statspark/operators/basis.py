@@ -366,6 +366,11 @@ def _project_batches(col: str, key_cols: list[str], bc, r: int, mode: str):
                 rec = w @ u
                 out["original"] = list(x)
                 out["reconstruction"] = list(rec)
+            elif mode == "all":
+                rec = w @ u
+                length = np.linalg.norm(x, axis=1)
+                out["weights"], out["reconstruction"] = list(w), list(rec)
+                out["rel_error"] = np.linalg.norm(x - rec, axis=1) / np.where(length > 0, length, 1.0)
             elif mode == "error":
                 rec = w @ u
                 nx = np.linalg.norm(x, axis=1)
@@ -408,6 +413,15 @@ def basis_reconstruct(df: DataFrame, basis: Basis, r: int, col: str, key_cols: l
     return out
 
 
+def basis_describe(df: DataFrame, basis: Basis, r: int, col: str, key_cols: list[str]) -> DataFrame:
+    """``weights``, ``reconstruction`` (mean not added) and ``rel_error`` of every row at rank ``r``, in one pass."""
+    r, arr = min(r, basis.rank), T.ArrayType(T.DoubleType())
+    schema = T.StructType(_key_schema(df, key_cols) + [T.StructField("weights", arr), T.StructField("reconstruction", arr),
+                                                       T.StructField("rel_error", T.DoubleType())])
+    return df.select(*key_cols, col).mapInPandas(
+        _project_batches(col, key_cols, _broadcast_basis(df, basis, r), r, "all"), schema)
+
+
 def reconstruction_error(df: DataFrame, basis: Basis, r: int, col: str, key_cols: list[str]) -> DataFrame:
     """``rel_error = |x − U_r U_rᵀ x| / |x|`` with ``x`` the centred row (0 when ``x = 0``)."""
     r = min(r, basis.rank)
@@ -486,14 +500,19 @@ def rank_for(basis: Basis, threshold: float = 0.95, power: int = 1) -> int:
     return int(hits[0] + 1) if len(hits) else int(len(vals))
 
 
+def largest_weights(col: str = "weights", k: int = 10) -> F.Column:
+    """The ``k`` largest signed weights as ``(neg, component, weight)``, ties to the lower component."""
+    pairs = F.transform(F.col(col), lambda w, i: F.struct((-w).alias("neg"), (i + 1).alias("component"), w.alias("weight")))
+    return F.slice(F.array_sort(pairs), 1, k)
+
+
 def top_components(weights: DataFrame, k: int = 10, col: str = "weights", key_cols: list[str] | None = None) -> DataFrame:
     """Each row's ``min(k, r)`` largest signed weights with component and rank.
 
     Sorting happens inside each row's array, so there is no shuffle.
     """
     key_cols = key_cols or []
-    pairs = F.transform(F.col(col), lambda w, i: F.struct((-w).alias("neg"), (i + 1).alias("component"), w.alias("weight")))
-    top = F.slice(F.array_sort(pairs), 1, k)
+    top = largest_weights(col, k)
     return weights.select(*key_cols, F.posexplode(top).alias("pos", "t")).select(
         *key_cols, (F.col("pos") + 1).cast("int").alias("rank"),
         F.col("t.component").cast("int").alias("component"), F.col("t.weight").alias("weight"))
@@ -511,4 +530,3 @@ def pixel_grid(df: DataFrame, col: str, height: str, key_cols: list[str]) -> Dat
     exploded = df.select(*key_cols, height, F.posexplode(col).alias("i", "value"))
     return exploded.select(*key_cols, ((F.col("i") % h) + 1).cast("int").alias("row"),
                            (F.floor(F.col("i") / h) + 1).cast("int").alias("col"), "value")
-

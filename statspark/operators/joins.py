@@ -32,8 +32,12 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFra
 
 
 def pair_predictions(pred: DataFrame, truth: DataFrame, key: str | Sequence[str]) -> DataFrame:
-    """Each prediction beside its true label, matched on ``key``."""
-    return pred.join(truth, key, "inner")
+    """Each prediction beside its true label, matched on ``key``; without a label the truth's columns are null.
+
+    Either side may repeat rows: copies share a key and count once.
+    """
+    keys = [key] if isinstance(key, str) else list(key)
+    return pred.dropDuplicates(keys).join(truth.dropDuplicates(keys), keys, "left")
 
 
 def lookup_components(top: DataFrame, basis: DataFrame, component: str = "component",

@@ -60,8 +60,8 @@ def assemble_features(df: DataFrame, cols: Sequence[str], out: str = "features")
 
 
 def expand_features(df: DataFrame, col: str, dim: int, prefix: str = "x") -> DataFrame:
-    """Turn an array column into ``x1..xd`` columns."""
-    return df.withColumns({f"{prefix}{i + 1}": F.element_at(F.col(col), i + 1) for i in range(dim)})
+    """Turn an array column into ``x1..xd`` columns; those beyond the array's end are null."""
+    return df.withColumns({f"{prefix}{i + 1}": F.get(F.col(col), i) for i in range(dim)})
 
 
 _TERM = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")

@@ -18,7 +18,7 @@ from statspark.operators.cleaning import any_null, dedupe, split_quarantine, wri
 from statspark.operators.metrics import accuracy, class_balance, feature_extent, miss_report
 from statspark.operators.prepare import formula_features, pm_one_label, stack_rows
 from statspark.operators.split import split_train_test, split_train_val_test
-from statspark.plans.evaluation import holdout_evaluation, model_competition
+from statspark.plans.evaluation import holdout_evaluation, learning_curve, model_competition
 from statspark.session import materialize, work_dir
 from statspark.sources.csv import scan_csv_named
 from statspark.sources.tables import read_table
@@ -205,3 +205,8 @@ def banknote_model_competition(spark: SparkSession, data_dir: str) -> DataFrame:
 def banknote_csv_load(spark: SparkSession, path: str) -> DataFrame:
     """Headerless banknote CSV with the standard names and inferred types."""
     return scan_csv_named(spark, path, [*FEATURES, LABEL])
+
+
+def banknote_learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training and test accuracy of three classifiers as the training set grows, beside Hoeffding's bound."""
+    return learning_curve(clean_notes(spark, data_dir), KEY, FEATURES, LABEL)

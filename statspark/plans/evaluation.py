@@ -8,6 +8,11 @@
 * ``svm_feature_ablation``: SVM test accuracy for two feature sets on one
   shared split, and the gain of the larger set; ``time_feature_ablation``
   compares a feature set with and without the parts of a timestamp.
+* ``leave_group_out_evaluation``: models trained on all groups but one and
+  tested on that one, for every group.
+* ``learning_curve``: training and test accuracy on growing training sets.
+* ``new_rows_evaluation``: models tested on the rows of a second table that the
+  training table does not hold.
 
 Every split is written to checkpoint storage before the fits so that all
 models see identical rows, and a lost executor re-reads the split instead of
@@ -31,13 +36,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from statspark.functions.scalar import hoeffding_bound
+from statspark.models.moments import Persisted
 from statspark.models.probit import probit_fit, probit_predict
-from statspark.models.svm import svm_fit, svm_predict
+from statspark.models.svm import SvmModel, svm_fit, svm_fit_leaving_out
 from statspark.models.tree import tree_fit, tree_predict
-from statspark.operators.split import keyed_split
+from statspark.operators.split import cut_points, keyed_split, part_sizes, split_hash
 from statspark.session import materialize, ship_package
 
 MODELS = ("probit", "svm", "tree")
+# Fits that run side by side.
+MOST_AT_ONCE = 6
 
 _T = TypeVar("_T")
 _R = TypeVar("_R")
@@ -48,24 +57,28 @@ def run_concurrently(fn: Callable[[_T], _R], items: Iterable[_T]) -> list[_R]:
     todo = list(items)
     if len(todo) <= 1:
         return [fn(x) for x in todo]
-    with ThreadPoolExecutor(max_workers=len(todo)) as pool:
+    with ThreadPoolExecutor(max_workers=min(len(todo), MOST_AT_ONCE)) as pool:
         return list(pool.map(fn, todo))
 
 # A scorer adds "__class" (the ±1 class, 0 when an SVM score is exactly zero)
 Scorer = Callable[[DataFrame], DataFrame]
 
 
+def with_signs(df: DataFrame, label: str) -> DataFrame:
+    """Add ``__pm``, the ±1 form of a 0/1 label."""
+    return df.withColumn("__pm", (F.col(label) * 2 - 1).cast("int"))
+
+
+def svm_scorer(model: SvmModel, features: Sequence[str]) -> Scorer:
+    """The sign of the score: a zero score is a miss for either class."""
+    return lambda df: df.withColumn("__class", F.signum(model.score(features)).cast("int"))
+
+
 def fit_model(name: str, train: DataFrame, features: Sequence[str], label: str,
               lam: float = 0.01) -> Scorer:
     """Fit one of ``svm``, ``probit``, ``tree`` on 0/1 ``label``; return its scorer."""
     if name == "svm":
-        pm = train.withColumn("__pm", (F.col(label) * 2 - 1).cast("int"))
-        model = svm_fit(pm, features, "__pm", lam=lam)
-
-        def score_svm(df: DataFrame) -> DataFrame:
-            # the sign of the score: a zero score is a miss for either class
-            return df.withColumn("__class", F.signum(model.score(features)).cast("int"))
-        return score_svm
+        return svm_scorer(svm_fit(with_signs(train, label), features, "__pm", lam=lam), features)
     if name == "probit":
         model = probit_fit(train, features, label)
 
@@ -199,3 +212,107 @@ def time_feature_ablation(df: DataFrame, key: str, ts: str, features: Sequence[s
     data = materialize(time_parts(df, ts).select(key, *features, *parts, label))
     return svm_feature_ablation(data, key, {"base": list(features), "timed": [*features, *parts]},
                                 label, base="base", train=train, seed=seed, lam=lam)
+
+
+def leave_group_out_evaluation(clean: DataFrame, group: str, features: Sequence[str], label: str,
+                               models: Sequence[str] = MODELS, lam: float = 0.01) -> DataFrame:
+    """Per group and model: ``n_train, n_test, miss_neg, miss_pos, accuracy`` on that group, trained on all others.
+
+    The SVMs of all groups are fitted in the same passes over the rows; the
+    other models side by side over rows kept in memory.  ``group`` holds whole
+    numbers, and each group needs others to train on.
+    """
+    spark = clean.sparkSession
+    ship_package(spark)
+    rows = materialize(clean.select(group, *features, label))
+    with Persisted(rows) as data:
+        sizes = {r[0]: r["count"] for r in data.groupBy(group).count().collect()}
+        svms = svm_fit_leaving_out(with_signs(data, label), features, "__pm", group, lam) if "svm" in models else {}
+
+        def evaluate(case: tuple[int, str]) -> tuple:
+            own, name = case
+            scorer = (svm_scorer(svms[own], features) if name == "svm"
+                      else fit_model(name, data.where(F.col(group) != own), features, label, lam))
+            r = score_report(scorer(data.where(F.col(group) == own)), label).first()
+            return own, name, sum(sizes.values()) - r["n"], r["n"], r["miss_neg"], r["miss_pos"], r["accuracy"]
+
+        found = run_concurrently(evaluate, [(g, m) for g in sorted(sizes) for m in sorted(models)])
+    kind = clean.schema[group].dataType.simpleString()
+    return spark.createDataFrame(found, f"{group} {kind}, model string, n_train long, n_test long, miss_neg double, "
+                                        f"miss_pos double, accuracy double")
+
+
+def nested_samples(df: DataFrame, key: str, shares: Sequence[float], seed: int = 123, out: str = "sample") -> DataFrame:
+    """Add ``out``: the number (from 0) of the first of ``shares`` whose sample holds the row, null if none does.
+
+    All samples are cut from one seeded ranking, so each holds the smaller
+    ones; the sample of share ``s`` has exactly ``rint(s·n)`` rows.  ``shares``
+    ascend.
+    """
+    order = "__order"
+    ranked = df.withColumn(order, split_hash(key, seed))
+    with Persisted(ranked.select(order, F.col(key).cast("long").alias(key))) as narrow:
+        n = narrow.count()
+        cuts = cut_points(narrow, order, key, [part_sizes(n, (s, 1 - s))[0] for s in shares]) if n else []
+    sample = F.lit(None).cast("int")
+    for i, cut in reversed(list(enumerate(cuts))):
+        sample = F.when(cut.below_or_at(F.col(order), F.col(key).cast("long")), F.lit(i)).otherwise(sample)
+    return ranked.withColumn(out, sample).drop(order)
+
+
+def learning_curve(clean: DataFrame, key: str, features: Sequence[str], label: str,
+                   shares: Sequence[float] = (0.125, 0.25, 0.5, 1.0), models: Sequence[str] = MODELS,
+                   train: float = 0.8, seed: int = 123, lam: float = 0.01) -> DataFrame:
+    """Per share and model: accuracy on the training rows fitted and on the whole test part, beside Hoeffding's bound.
+
+    The bound is the chance that the two accuracies lie so far apart if the
+    model generalises.  A training set without both classes gives nulls.
+    """
+    spark = clean.sparkSession
+    ship_package(spark)
+    split = keyed_split(clean.select(key, *features, label), key, (train, 1.0 - train), ("train", "test"), seed=seed)
+    split = materialize(split)
+    with Persisted(nested_samples(split.where("split = 'train'"), key, shares, seed + 1)) as rows, \
+            Persisted(split.where("split = 'test'")) as test:
+        n_test = test.count()
+
+        def evaluate(case: tuple[int, str]) -> tuple:
+            i, name = case
+            own = rows.where(F.col("sample") <= i)
+            n, classes = own.agg(F.count(F.lit(1)), F.count_distinct(label)).first()
+            if classes < 2:
+                return float(shares[i]), name, n, n_test, None, None
+            scorer = fit_model(name, own, features, label, lam)
+            return (float(shares[i]), name, n, n_test, score_report(scorer(own), label).first()["accuracy"],
+                    score_report(scorer(test), label).first()["accuracy"])
+
+        found = run_concurrently(evaluate, [(i, m) for i in range(len(shares)) for m in sorted(models)])
+    curve = spark.createDataFrame(found, "share double, model string, n_train long, n_test long, train_accuracy double, "
+                                         "test_accuracy double")
+    return curve.withColumn("bound", hoeffding_bound(F.col("train_accuracy") - F.col("test_accuracy"), F.col("n_train")))
+
+
+def new_rows_evaluation(train: DataFrame, test: DataFrame, features: Sequence[str], label: str,
+                        models: Sequence[str] = MODELS, lam: float = 0.01) -> DataFrame:
+    """Per model: accuracy on the rows of ``test`` that equal no row of ``train`` in any column, and how many those are.
+
+    Rows that both tables hold would flatter a model.  They are found by an
+    equality join on all columns (null equals null) against the distinct
+    training rows, so a row that a file repeats is matched once.
+    """
+    spark = train.sparkSession
+    ship_package(spark)
+    train, test = materialize(train), materialize(test)
+    known = train.dropDuplicates().alias("k")
+    same = F.lit(True)
+    for c in train.columns:
+        same = same & F.col(f"t.{c}").eqNullSafe(F.col(f"k.{c}"))
+    with Persisted(train) as rows, Persisted(test.alias("t").join(known, same, "left_anti")) as new:
+        n_train, n_file, n_test = rows.count(), test.count(), new.count()
+
+        def evaluate(name: str) -> tuple:
+            scorer = fit_model(name, rows, features, label, lam)
+            return name, n_train, n_file, n_file - n_test, n_test, score_report(scorer(new), label).first()["accuracy"]
+
+        found = run_concurrently(evaluate, sorted(models))
+    return spark.createDataFrame(found, "model string, n_train long, n_file long, n_shared long, n_test long, accuracy double")

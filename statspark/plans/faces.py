@@ -15,12 +15,15 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statspark.functions.scalar import column_major_from_row_major, rescale_pixels
 from statspark.operators.basis import (
     Basis,
+    basis_describe,
     basis_fit,
     basis_fit_approx,
     basis_project,
@@ -28,6 +31,7 @@ from statspark.operators.basis import (
     center_vectors,
     cumulative_share,
     explode_weights,
+    largest_weights,
     mean_vector,
     pixel_grid,
     rank_error_curve,
@@ -35,8 +39,11 @@ from statspark.operators.basis import (
     top_components,
 )
 from statspark.operators.cleaning import dedupe, split_quarantine, write_clean_and_quarantine
-from statspark.operators.joins import assign_groups, lookup_components
+from statspark.operators.joins import assign_groups, global_row_number, lookup_components
+from statspark.operators.nearest import nearest_centres
+from statspark.operators.prepare import expand_features
 from statspark.operators.split import split_by_group
+from statspark.operators.wide_basis import basis_tables
 from statspark.plans.reconstruction import first_per_group, holdout_reconstruction
 from statspark.session import materialize, work_dir
 from statspark.sources.images import decoded_to_gray, scan_gray_images
@@ -250,13 +257,87 @@ def face_stack_groups(stacked: DataFrame, sizes: DataFrame) -> DataFrame:
 
 
 def face_png_load(spark: SparkSession, path: str) -> DataFrame:
-    """Grey PNG files named ``<image_id>.png`` as column-major pixel rows; unreadable files dropped."""
+    """Grey image files as column-major pixel rows; unreadable files are dropped.
+
+    A file is named ``<image_id>.png`` or lies in a folder ``image_id=<image_id>``.
+    """
     imgs = scan_gray_images(spark, path)
-    return imgs.select(F.regexp_extract("path", r"(\d+)\.png$", 1).cast("long").alias(KEY),
-                       "height", "width", "pixels")
+    folder, name = F.regexp_extract("path", r"image_id=(\d+)/[^/]*$", 1), F.regexp_extract("path", r"(\d+)\.png$", 1)
+    return imgs.select(F.when(folder != "", folder).otherwise(name).cast("long").alias(KEY), "height", "width", "pixels")
 
 
 def face_grayscale(decoded: DataFrame) -> DataFrame:
     """Grey column-major pixels from decoded colour photographs (BGR bytes per pixel)."""
     return decoded_to_gray(decoded)
 
+
+def face_fullsize_basis(images: DataFrame, out_dir: str | None = None) -> DataFrame:
+    """Every component's σ, its share of Σσ and the running share, for images of any size and number.
+
+    ``images`` has ``image_id, subject_id, pixels``; all but the last two
+    subjects train the basis.  The mean image and all component vectors are
+    written as tables to ``out_dir`` and never pass through the driver.
+    """
+    train = with_sides(images.select(KEY, "subject_id", "pixels")).where("split = 'train'")
+    basis = basis_tables(train, "pixels", out_dir or work_dir(images.sparkSession, "fullsize_basis"))
+    return cumulative_share(basis.select("component", "sigma")).withColumnRenamed("cumulative", "running_share")
+
+
+def face_weight_columns(spark: SparkSession, data_dir: str, k: int = PROJECT_K) -> DataFrame:
+    """Every valid image's weights on the first ``k`` components as columns ``x1..xk``, for models that take plain columns."""
+    m = face_model(spark, data_dir)
+    weights = basis_project(m.images, m.basis, k, "pixels", [KEY, "subject_id"])
+    return expand_features(weights, "weights", k).drop("weights")
+
+
+def face_subject_nearest(spark: SparkSession, data_dir: str, every: int = 5, threshold: float = RANK_THRESHOLD) -> DataFrame:
+    """The training subject nearest to each held-out image in weight space, and the share of images named right.
+
+    Every fifth image of each subject, by shot, is held out.  Its place is found
+    from positions over all images, so a subject with most of the images is not
+    sorted in one task.  A subject's point is the mean of its training images'
+    weights on the basis of rank ``threshold``.
+    """
+    images = materialize(valid_images(spark, data_dir).select(KEY, "subject_id", "shot_no", "pixels"))
+    placed = materialize(global_row_number(images.drop("pixels"), ["subject_id", "shot_no", KEY], "place"))
+    first = placed.groupBy("subject_id").agg(F.min("place").alias("first"))
+    held = placed.join(first, "subject_id").select(KEY, ((F.col("place") - F.col("first") + 1) % every == 0).alias("held"))
+    sides = materialize(images.join(held, KEY))
+    basis = basis_fit(sides.where("not held"), "pixels")
+    weights = materialize(basis_project(sides, basis, rank_for(basis, threshold), "pixels", [KEY, "subject_id", "held"]))
+    means = weights.where("not held").groupBy("subject_id").agg(Summarizer.mean(array_to_vector("weights")).alias("m"))
+    points = means.select(F.col("subject_id").alias("nearest_subject"), vector_to_array("m").alias("point"))
+    probes = weights.where("held")
+    found = materialize(nearest_centres(probes, KEY, "weights", points, "nearest_subject", "point")
+                        .join(probes.select(KEY, "subject_id"), KEY)
+                        .withColumn("correct", F.col("subject_id") == F.col("nearest_subject")))
+    accuracy = found.agg(F.avg(F.col("correct").cast("double"))).first()[0]
+    return found.select(KEY, "subject_id", "nearest_subject", "distance", "correct", F.lit(accuracy).cast("double").alias("accuracy"))
+
+
+def save_face_basis(spark: SparkSession, data_dir: str, path: str, threshold: float = RANK_THRESHOLD) -> None:
+    """Learn the basis of the training subjects and save its mean, components and rank under ``path``."""
+    basis = face_model(spark, data_dir).basis
+    basis.save(spark, path)
+    spark.createDataFrame([(rank_for(basis, threshold),)], "rank int").write.parquet(f"{path}/rank")
+
+
+# Grey levels in [0, 1] are scaled to whole numbers: the factor, and the cap if there is one.
+PHOTO_SCALES = ((255, 255.0), (2000, None))
+
+
+def face_photo_reconstruction(spark: SparkSession, photos: str, basis_path: str, k: int = TOP_K) -> DataFrame:
+    """Reconstruct photo files from the basis saved at ``basis_path``, at two brightness scales.
+
+    Per photo and scale: the rank, the relative error, the components of
+    largest signed weight and the reconstruction, without the mean.  The photos
+    must have the size of the images that the basis was learned from.
+    """
+    r = spark.read.parquet(f"{basis_path}/rank").first()["rank"]
+    basis = Basis.load(spark, basis_path, r)
+    grey = face_png_load(spark, photos).select(KEY, F.transform("pixels", lambda p: p / 255.0).alias("grey"))
+    scaled = F.array(*[F.struct(F.lit(scale).alias("scale"), rescale_pixels("grey", float(scale), cap).alias("pixels"))
+                       for scale, cap in PHOTO_SCALES])
+    found = basis_describe(grey.select(KEY, F.inline(scaled)), basis, r, "pixels", [KEY, "scale"])
+    top = F.transform(largest_weights("weights", k), lambda t: t["component"].cast("int"))
+    return found.select(KEY, "scale", F.lit(r).alias("rank"), "rel_error", top.alias("top_components"), "reconstruction")

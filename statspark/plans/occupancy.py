@@ -16,11 +16,13 @@ from statspark.functions.scalar import parse_timestamp, round_half_even, time_pa
 from statspark.models.probit import probit_fit
 from statspark.models.svm import svm_fit_subgradient, svm_objective
 from statspark.models.tree import tree_fit, tree_predict
-from statspark.operators.cleaning import any_null, dedupe, split_quarantine, write_clean_and_quarantine
+from statspark.operators.cleaning import any_null, dedupe, split_quarantine, write_clean_and_quarantine, write_table
+from statspark.operators.joins import pair_predictions
 from statspark.operators.metrics import class_balance
 from statspark.operators.prepare import drop_columns, pm_one_label
 from statspark.operators.split import split_train_test, split_train_val_test
-from statspark.plans.evaluation import holdout_evaluation, model_competition, time_feature_ablation
+from statspark.plans.evaluation import (holdout_evaluation, leave_group_out_evaluation, model_competition, new_rows_evaluation,
+                                       time_feature_ablation)
 from statspark.session import materialize, work_dir
 from statspark.sources.csv import scan_csv_header
 from statspark.sources.tables import read_table
@@ -172,3 +174,30 @@ def occupancy_time_feature_ablation(spark: SparkSession, data_dir: str) -> DataF
 def occupancy_csv_load(spark: SparkSession, path: str) -> DataFrame:
     """Occupancy CSV files with a blank first header field, read as ``Column1``."""
     return scan_csv_header(spark, path, CSV_SCHEMA)
+
+
+def occupancy_room_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three models trained on all rooms of a building but one and tested on that room, for each room."""
+    rows = read_table(spark, data_dir, "building_readings").select(KEY, "room_no", *SENSORS, LABEL)
+    clean = dedupe(rows.where(~any_null([*SENSORS, LABEL])), KEY)
+    return leave_group_out_evaluation(clean, "room_no", SENSORS, LABEL)
+
+
+def occupancy_second_file_test(train: DataFrame, test: DataFrame) -> DataFrame:
+    """Three models fitted on one file of readings and tested on the readings of another that the first does not hold."""
+    return new_rows_evaluation(train, test, SENSORS, LABEL)
+
+
+def occupancy_accuracy_by_day(predictions: DataFrame, labels: DataFrame, out_dir: str | None = None) -> DataFrame:
+    """How many of each day's stored predictions have a label by now, and how many of those are right.
+
+    ``predictions`` has ``reading_id, day, prediction`` and ``labels`` has
+    ``reading_id, label``; either may repeat readings.  The matched pairs are
+    written to ``out_dir/pairs``.
+    """
+    paired = materialize(pair_predictions(predictions, labels, KEY))
+    write_table(paired.where(F.col("label").isNotNull()).select(KEY, "prediction", "label"),
+                f"{out_dir or work_dir(predictions.sparkSession, 'accuracy_by_day')}/pairs")
+    days = paired.groupBy("day").agg(F.count(F.lit(1)).alias("n_predicted"), F.count("label").alias("n_matched"),
+                                     F.count_if(F.col("prediction") == F.col("label")).alias("n_correct"))
+    return days.withColumn("accuracy", F.when(F.col("n_matched") > 0, F.col("n_correct") / F.col("n_matched")))

@@ -228,3 +228,22 @@ def hoeffding_bound_curve(spark: SparkSession, data_dir: str, hi: float = EPS_HI
     grid = counts.select("n", "n_units", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("i"))
     grid = grid.withColumn("eps", epsilon_grid_value("i", hi, points))
     return grid.select("n", "eps", "n_units", hoeffding_bound("eps", "n").alias("bound"))
+
+
+def trial_rig_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each rig's success rate over all its runs against the rate its runs were set up with, beside Hoeffding's bound.
+
+    Rig names agree whatever their case and outer white space; null and blank
+    names are one rig, shown as the empty string.  Trials are summed per run
+    before they meet the runs, so a run or rig with most of the trials costs no
+    more than another.
+    """
+    name = F.lower(F.regexp_replace("rig", r"^[\s\p{Z}]+|[\s\p{Z}]+$", ""))
+    runs = read_table(spark, data_dir, "trial_runs").select("run_id", "mu", F.coalesce(name, F.lit("")).alias("rig"))
+    per_run = clean_trials(spark, data_dir).groupBy("run_id").agg(F.count(F.lit(1)).alias("n"), F.sum("outcome").alias("heads"))
+    n = F.sum("n")
+    rigs = per_run.join(broadcast_if_small(runs), "run_id").groupBy("rig").agg(
+        F.count(F.lit(1)).alias("n_runs"), n.alias("n_trials"), (F.sum("heads") / n).alias("success_rate"),
+        (F.sum(F.col("n") * F.col("mu")) / n).alias("expected_rate"))
+    rigs = rigs.withColumn("deviation", abs_deviation("success_rate", F.col("expected_rate")))
+    return rigs.withColumn("bound", hoeffding_bound("deviation", F.col("n_trials")))

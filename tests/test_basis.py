@@ -16,12 +16,16 @@ from statspark.operators.basis import (
     choose_rank,
     cumulative_share,
     mean_vector,
+    orient,
     pixel_grid,
     rank_error_curve,
     rank_for,
     reconstruction_error,
     top_components,
 )
+from statspark.operators.nearest import nearest_centres
+from statspark.operators.wide_basis import basis_tables, pairings
+from statspark.plans import faces
 
 
 def _frame(spark, mat, parts=1):
@@ -154,15 +158,22 @@ def test_wide_path_blocks_and_orientation(spark):
     assert np.allclose(wide.mean, narrow.mean)
 
 
-def test_many_wide_vectors_are_never_silently_approximated(spark):
+def test_many_wide_vectors_have_an_exact_basis(spark, tmp_path):
     rng = np.random.default_rng(8)
     d = 60
     base = rng.normal(size=(40, 3)) * [50.0, 20.0, 5.0] @ rng.normal(size=(3, d)) / math.sqrt(d)
     mat = base + rng.normal(scale=0.01, size=(40, d))
     df = _frame(spark, mat, parts=3)
-    for k in (None, 3):
-        with pytest.raises(ValueError, match="basis_fit_approx"):
-            basis_fit(df, "v", k=k, max_width=30)
+    _, s, vt = np.linalg.svd(mat - mat.mean(axis=0), full_matrices=False)
+    exact = basis_fit(df, "v", max_width=30)
+    assert exact.sigma == pytest.approx(s[:39], rel=1e-9) and np.allclose(exact.components, orient(vt[:39]), atol=1e-6)
+    # seven blocks that meet in turn, and rows that span few dimensions
+    for rows, rank in ((mat, 39), (mat[:, :3] @ rng.normal(size=(3, d)), 3)):
+        _, s, vt = np.linalg.svd(rows - rows.mean(axis=0), full_matrices=False)
+        table = basis_tables(_frame(spark, rows, parts=3), "v", str(tmp_path / str(rank)), block_rows=6).orderBy("component").collect()
+        assert [r["component"] for r in table] == list(range(1, rank + 1))
+        assert [r["sigma"] for r in table] == pytest.approx(s[:rank], rel=1e-9)
+        assert np.allclose([r["vector"] for r in table], orient(vt[:rank]), atol=1e-6)
     b = basis_fit_approx(df, "v", k=3)
     _, s, vt = np.linalg.svd(mat - mat.mean(axis=0), full_matrices=False)
     assert b.sigma == pytest.approx(s[:3], rel=1e-6)
@@ -215,3 +226,52 @@ def test_basis_save_and_load_round_trip(spark, tmp_path):
     empty = Basis(np.zeros(3), np.zeros(0), np.zeros((0, 3)), 0)
     empty.save(spark, str(tmp_path / "e"))
     assert Basis.load(spark, str(tmp_path / "e")).components.shape == (0, 3)
+
+
+def test_every_pair_of_blocks_meets_once():
+    for n in range(1, 10):
+        met = [tuple(b for b in range(n) if lower[b] == x) for lower in pairings(n) for x in set(lower)]
+        pairs = [m for m in met if len(m) == 2]
+        assert len(pairs) == len(set(pairs)) == n * (n - 1) // 2 and all(len(m) <= 2 for m in met)
+
+
+def test_nearest_centre_in_blocks_with_ties(spark):
+    rng = np.random.default_rng(3)
+    points, rows = rng.integers(0, 4, size=(60, 3)).astype(float), rng.integers(0, 4, size=(200, 3)).astype(float)
+    centres = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "c int, p array<double>").repartition(3)
+    df = _frame(spark, rows, parts=4)
+    want = {i: (int(d.argmin()), float(np.sqrt(d.min()))) for i, d in enumerate(((rows[:, None] - points) ** 2).sum(axis=2))}
+    for size in (1 << 20, 40):
+        got = {r["id"]: (r["c"], r["distance"]) for r in nearest_centres(df, "id", "v", centres, "c", "p", size).collect()}
+        assert got == want
+    assert nearest_centres(df, "id", "v", centres.limit(0), "c", "p").count() == 0
+
+
+def test_weight_columns_and_nearest_subjects_match_numpy(spark, sf01):
+    images = sorted(faces.valid_images(spark, sf01).collect(), key=lambda r: (r["subject_id"], r["shot_no"], r["image_id"]))
+    x, subject = np.array([r["pixels"] for r in images]), np.array([r["subject_id"] for r in images])
+    last = sorted(set(subject))[-2:]
+
+    def weights(train, k=None):
+        mean = x[train].mean(axis=0)
+        _, s, vt = np.linalg.svd(x[train] - mean, full_matrices=False)
+        k = k or int(np.argmax(np.cumsum(s) / s.sum() >= 0.95)) + 1
+        return (x - mean) @ orient(vt[:k]).T
+
+    got = {r["image_id"]: r for r in faces.face_weight_columns(spark, sf01).collect()}
+    for r, w in zip(images, weights(~np.isin(subject, last), 10)):
+        assert [got[r["image_id"]][f"x{i + 1}"] for i in range(10)] == pytest.approx(w, abs=1e-6)
+
+    place = np.array([np.sum(subject[:i] == s) for i, s in enumerate(subject)])
+    held = place % 5 == 4
+    w, names = weights(~held), np.array(sorted(set(subject)))
+    points = np.array([w[~held & (subject == s)].mean(axis=0) for s in names])
+    found = {r["image_id"]: r for r in faces.face_subject_nearest(spark, sf01).collect()}
+    assert len(found) == held.sum()
+    right = []
+    for i in np.flatnonzero(held):
+        d, r = np.linalg.norm(points - w[i], axis=1), found[images[i]["image_id"]]
+        assert r["nearest_subject"] == names[d.argmin()] and r["distance"] == pytest.approx(d.min())
+        right.append(r["correct"])
+        assert r["correct"] == (names[d.argmin()] == subject[i])
+    assert [r["accuracy"] for r in found.values()] == pytest.approx([np.mean(right)] * len(found))

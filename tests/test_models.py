@@ -5,12 +5,14 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from statspark.models.moments import FAN_IN, partition_sums
 from statspark.models.probit import ProbitModel, probit_fit, probit_predict
 from statspark.models.svm import (
     SvmModel,
     svm_boundary_2d,
     svm_boundary_3d,
     svm_fit,
+    svm_fit_leaving_out,
     svm_objective,
     svm_predict,
 )
@@ -131,3 +133,39 @@ def test_tree_splits_between_two_points(spark):
     assert model.depth == 1
     probe = spark.createDataFrame([(0.0,), (0.9,), (1.1,), (2.0,)], "x double")
     assert [r["prediction"] for r in tree_predict(probe, ["x"], model).collect()] == [0, 0, 1, 1]
+
+
+def test_partial_sums_are_added_in_a_tree(spark):
+    df = spark.range(0, 1000, numPartitions=2 * FAN_IN + 3).selectExpr("cast(id as double) as x")
+    got = partition_sums(df, ["x"], lambda cols: np.array([cols["x"].sum(), len(cols["x"])]), 2)
+    assert got.tolist() == [499500.0, 1000.0]
+
+
+def test_models_that_leave_a_group_out_match_separate_fits(spark):
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(900, 2)) * [1.0, 40.0] + [3.0, 500.0]
+    y = np.where(x[:, 0] * 40 + x[:, 1] + rng.normal(scale=20, size=900) > 620, 1, -1)
+    df = spark.createDataFrame([(*map(float, r), int(c), i % 3) for i, (r, c) in enumerate(zip(x, y))],
+                               "a double, b double, y int, g int").repartition(5)
+    models = svm_fit_leaving_out(df, ["a", "b"], "y", "g")
+    for g, model in models.items():
+        rest = np.arange(900) % 3 != g
+        got = brute.svm_objective(x[rest], y[rest], np.array(model.w), model.b, 0.01)
+        alone = svm_fit(df.where(f"g <> {g}"), ["a", "b"], "y")
+        assert model.converged and alone.converged
+        assert got == pytest.approx(brute.svm_objective(x[rest], y[rest], np.array(alone.w), alone.b, 0.01), rel=2e-3)
+        # no small move lowers the objective by more than the stated tolerance
+        for step in rng.normal(size=(200, 3)) * [0.05, 0.002, 0.2]:
+            assert brute.svm_objective(x[rest], y[rest], np.array(model.w) + step[:2], model.b + step[2], 0.01) >= 0.998 * got
+    with pytest.raises(ValueError):
+        svm_fit_leaving_out(df.where("g = 1"), ["a", "b"], "y", "g")
+
+
+def test_a_start_from_few_rows_still_reaches_the_minimum(spark):
+    rng = np.random.default_rng(6)
+    x = rng.normal(size=(3000, 2))
+    y = np.where(x @ [1.0, 2.0] + rng.normal(scale=0.5, size=3000) > 0.2, 1.0, -1.0)
+    df = spark.createDataFrame([(*map(float, r), int(c)) for r, c in zip(x, y)], "a double, b double, y int").repartition(4)
+    model = svm_fit(df, ["a", "b"], "y", sample_rows=30)
+    assert model.converged
+    assert brute.svm_objective(x, y, np.array(model.w), model.b, 0.01) <= 1.002 * brute.svm_minimum(x, y, 0.01)
