@@ -95,7 +95,8 @@ def document_counts(docs: DataFrame, text: str = "text") -> DataFrame:
 class Queries:
     """A block of queries: the weight of each term in each, and the same folded to sketch coordinates."""
 
-    def __init__(self, rows: list[tuple[int, bytes, int, int]], n_docs: int):
+    def __init__(self, table: pa.Table, n_docs: int):
+        rows = list(zip(*(column.to_pylist() for column in table.columns)))
         terms = sorted({term for _, term, _, _ in rows})
         number = {term: i for i, term in enumerate(terms)}
         self.ids = sorted({q for q, _, _, _ in rows})
@@ -189,7 +190,7 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 20, key: str = "doc_id"
     rows = docs.where(F.col(key).isNotNull()).select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
     found = None
     for block in range(blocks):
-        own = [tuple(r) for r in weighted.where(F.pmod(F.xxhash64("query"), F.lit(blocks)) == block).collect()]
+        own = weighted.where(F.pmod(F.xxhash64("query"), F.lit(blocks)) == block).toArrow()
         part = rows.mapInArrow(_best(spark.sparkContext.broadcast(own), n_docs, length, k),
                                f"query {kind}, key long, score long")
         found = part if found is None else found.unionAll(part)
@@ -198,14 +199,15 @@ def search(docs: DataFrame, queries: DataFrame, k: int = 20, key: str = "doc_id"
             .select(F.col("query").alias(query), "rank", F.col("key").cast(docs.schema[key].dataType).alias(key), "score"))
 
 
-def _best(rows_of, n_docs: int, length: int, k: int):
+def _best(table_of, n_docs: int, length: int, k: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        queries = Queries([(q, bytes(t), n, df) for q, t, n, df in rows_of.value], n_docs)
+        queries = Queries(table_of.value, n_docs)
+        kind = table_of.value["query"].type
         best = [(np.zeros(0, np.int64), np.zeros(0, np.int64)) for _ in queries.ids]
         if queries.ids:
             for keys, texts in _batches(batches, "key", "text"):
                 best_of_batch(queries, texts, np.asarray(keys), n_docs, length, k, best)
         for q, (scores, found) in zip(queries.ids, best):
             if len(scores):
-                yield pa.record_batch([pa.array([q] * len(scores)), pa.array(found), pa.array(scores)], ["query", "key", "score"])
+                yield pa.record_batch([pa.array([q] * len(scores), kind), pa.array(found), pa.array(scores)], ["query", "key", "score"])
     return run

@@ -23,9 +23,12 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from statspark.llm import range_coder
+from statspark.llm.common import parts_of
 from statspark.session import ship_package
 
 BLOCK_IDS = 2_000_000
+# Text that a task tokenizes at once.
+TEXT_BYTES = 4 << 20
 BLOCKS = "part int, block int, n_ids long, sizes array<int>, ids binary"
 # Everything that some tokenizer may take for white space.
 BLANK = r"[\t-\r\x1c- \x{85}\p{Z}]"
@@ -114,7 +117,8 @@ def write(docs: DataFrame, path: str, definition: str, end_id: int, key: str = "
     definition_of = docs.sparkSession.sparkContext.broadcast(definition)
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number, ids, sizes, keys, part = 0, [], [], [], 0
+        number, ids, sizes, keys, part, held = 0, [], [], [], 0, 0
+        end = np.array([end_id], np.int32)
 
         def block() -> pa.RecordBatch:
             every = np.concatenate(ids)
@@ -127,14 +131,19 @@ def write(docs: DataFrame, path: str, definition: str, end_id: int, key: str = "
             key_type = batch.schema.field("key").type
             if batch.num_rows:
                 part = batch["part"][0].as_py()
-            found, lengths = token_ids(batch["text"], definition_of.value)
-            for own, name in zip(np.split(found, np.cumsum(lengths)[:-1]), batch["key"].to_pylist()):
-                ids += [own, [end_id]]
-                sizes.append(len(own) + 1)
-                keys.append(name)
-                if sum(sizes) >= block_ids:
-                    yield block()
-                    number, ids, sizes, keys = number + 1, [], [], []
+            n_bytes = np.asarray(pc.binary_length(batch["text"]).fill_null(0))
+            for at, to in parts_of(n_bytes, TEXT_BYTES):
+                if to == at:
+                    continue
+                found, lengths = token_ids(batch["text"][at:to], definition_of.value)
+                for own, name in zip(np.split(found, np.cumsum(lengths)[:-1]), batch["key"][at:to].to_pylist()):
+                    ids += [own, end]
+                    sizes.append(len(own) + 1)
+                    keys.append(name)
+                    held += len(own) + 1
+                    if held >= block_ids:
+                        yield block()
+                        number, ids, sizes, keys, held = number + 1, [], [], [], 0
         if sizes:
             yield block()
 
