@@ -18,7 +18,7 @@ from statspark.operators.cleaning import any_null, dedupe, split_quarantine, wri
 from statspark.operators.metrics import accuracy, class_balance, feature_extent, miss_report
 from statspark.operators.prepare import formula_features, pm_one_label, stack_rows
 from statspark.operators.split import split_train_test, split_train_val_test
-from statspark.plans.evaluation import holdout_evaluation, learning_curve, model_competition
+from statspark.plans.evaluation import holdout_evaluation, learning_curve, model_competition, penalty_search
 from statspark.session import materialize, work_dir
 from statspark.sources.csv import scan_csv_named
 from statspark.sources.tables import read_table
@@ -210,3 +210,14 @@ def banknote_csv_load(spark: SparkSession, path: str) -> DataFrame:
 def banknote_learning_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training and test accuracy of three classifiers as the training set grows, beside Hoeffding's bound."""
     return learning_curve(clean_notes(spark, data_dir), KEY, FEATURES, LABEL)
+
+
+PENALTIES = (0.0001, 0.001, 0.01, 0.1, 1.0)
+
+
+def banknote_penalty_search(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The SVM's penalty chosen by five-fold cross-validation; the final model is written to ``out_dir/model``."""
+    found, penalty, model = penalty_search(clean_notes(spark, data_dir), F.col(KEY) % 5, FEATURES, LABEL, PENALTIES)
+    final = spark.createDataFrame([(penalty, list(model.w), model.b)], "penalty double, w array<double>, b double")
+    final.write.parquet(f"{out_dir or work_dir(spark, 'banknote_penalty')}/model")
+    return found.withColumnRenamed("n_rows", "n_notes")

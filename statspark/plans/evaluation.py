@@ -11,6 +11,7 @@
 * ``leave_group_out_evaluation``: models trained on all groups but one and
   tested on that one, for every group.
 * ``learning_curve``: training and test accuracy on growing training sets.
+* ``penalty_search``: the SVM's penalty chosen by cross-validation.
 * ``new_rows_evaluation``: models tested on the rows of a second table that the
   training table does not hold.
 
@@ -32,7 +33,7 @@ from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -316,3 +317,32 @@ def new_rows_evaluation(train: DataFrame, test: DataFrame, features: Sequence[st
 
         found = run_concurrently(evaluate, sorted(models))
     return spark.createDataFrame(found, "model string, n_train long, n_file long, n_shared long, n_test long, accuracy double")
+
+
+def penalty_search(clean: DataFrame, fold: Column, features: Sequence[str], label: str,
+                   penalties: Sequence[float]) -> tuple[DataFrame, float, SvmModel]:
+    """Cross-validate the SVM for each penalty; return the table, the chosen penalty and its model of all rows.
+
+    Every row is scored by the model that has not seen its ``fold`` (a whole
+    number).  Table: ``penalty, n_rows, cv_hinge, cv_accuracy, chosen``; the
+    smallest mean hinge loss is chosen, ties to the larger penalty.  The models
+    of one penalty are fitted in the same passes, and one pass scores all.
+    """
+    ship_package(clean.sparkSession)
+    rows = materialize(with_signs(clean.select(fold.cast("int").alias("__fold"), *features, label), label))
+    with Persisted(rows) as data:
+        models = run_concurrently(lambda lam: svm_fit_leaving_out(data, features, "__pm", "__fold", lam), penalties)
+        sums = [F.count(F.lit(1)).alias("n")]
+        for i, by_fold in enumerate(models):
+            score = F.coalesce(*[F.when(F.col("__fold") == f, m.score(features)) for f, m in by_fold.items()])
+            margin = F.col("__pm") * score
+            # a score of exactly zero stands for the positive class
+            right = (score >= 0) == (F.col("__pm") > 0)
+            sums += [F.avg(F.greatest(F.lit(0.0), 1 - margin)).alias(f"h{i}"), F.avg(right.cast("double")).alias(f"a{i}")]
+        r = data.agg(*sums).first()
+        best = min(range(len(penalties)), key=lambda i: (r[f"h{i}"], -penalties[i]))
+        final = svm_fit(data, features, "__pm", penalties[best])
+    table = clean.sparkSession.createDataFrame(
+        [(float(p), r["n"], r[f"h{i}"], r[f"a{i}"], i == best) for i, p in enumerate(penalties)],
+        "penalty double, n_rows long, cv_hinge double, cv_accuracy double, chosen boolean")
+    return table, float(penalties[best]), final

@@ -247,3 +247,23 @@ def trial_rig_bias(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.sum(F.col("n") * F.col("mu")) / n).alias("expected_rate"))
     rigs = rigs.withColumn("deviation", abs_deviation("success_rate", F.col("expected_rate")))
     return rigs.withColumn("bound", hoeffding_bound("deviation", F.col("n_trials")))
+
+
+def trial_lowest_unit_recheck(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run's unit of lowest rate in the first half of its trials, and its rate in the second half.
+
+    A pick by the lowest rate is biased; trials that had no part in the pick
+    show the unit's real rate.  Both rates stand beside Hoeffding's bound.
+    """
+    trials = clean_trials(spark, data_dir)
+    unit = Window.partitionBy("run_id", "unit_id")
+    place, n = F.row_number().over(unit.orderBy("flip_no", "trial_id")), F.count(F.lit(1)).over(unit)
+    first = trials.select("run_id", "unit_id", "outcome", (place <= F.floor(n / 2)).alias("first"))
+    heads = F.col("outcome").cast("double")
+    halves = first.groupBy("run_id", "unit_id").agg(
+        F.count_if("first").alias("n_pick"), F.avg(F.when(F.col("first"), heads)).alias("pick_rate"),
+        F.count_if(~F.col("first")).alias("n_check"), F.avg(F.when(~F.col("first"), heads)).alias("check_rate"))
+    picked = pick_min(halves.where("n_pick > 0"), "run_id", "pick_rate", "unit_id",
+                      ("unit_id", "n_pick", "pick_rate", "n_check", "check_rate"))
+    bounds = {f"{half}_bound": hoeffding_bound(F.col(f"{half}_rate") - F.col("mu"), F.col(f"n_{half}")) for half in ("pick", "check")}
+    return _with_mu(picked, spark, data_dir).withColumns(bounds).drop("mu")

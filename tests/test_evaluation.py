@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from statspark.models.svm import svm_fit
 from statspark.plans import banknote, occupancy
 from statspark.plans.evaluation import learning_curve, nested_samples, new_rows_evaluation
 
@@ -50,6 +51,22 @@ def test_learning_curve_with_one_class_is_null(spark):
     assert all(r["train_accuracy"] is None and r["test_accuracy"] is None and r["bound"] is None for r in rows)
 
 
+def test_penalty_search_scores_notes_by_models_that_have_not_seen_them(spark, sf01, tmp_path):
+    rows = banknote.banknote_penalty_search(spark, sf01, str(tmp_path)).collect()
+    notes = banknote.clean_notes(spark, sf01).toPandas()
+    x, y, fold = notes[list(banknote.FEATURES)].to_numpy(), notes["label"].to_numpy() * 2.0 - 1, notes["note_id"].to_numpy() % 5
+    assert [r["penalty"] for r in rows] == list(banknote.PENALTIES) and {r["n_notes"] for r in rows} == {len(y)}
+    assert [r["cv_hinge"] for r in rows if r["chosen"]] == [min(r["cv_hinge"] for r in rows)]
+    frame = spark.createDataFrame(notes.assign(y=y.astype(int)))
+    loss = []
+    for f in range(5):
+        model = svm_fit(frame.where(f"note_id % 5 <> {f}"), banknote.FEATURES, "y", 0.1, solver="mllib")
+        loss += np.maximum(0, 1 - y[fold == f] * (x[fold == f] @ np.array(model.w) - model.b)).tolist()
+    assert rows[3]["cv_hinge"] == pytest.approx(np.mean(loss), rel=0.05)
+    saved = spark.read.parquet(str(tmp_path / "model")).first()
+    assert [saved["penalty"]] == [r["penalty"] for r in rows if r["chosen"]] and len(saved["w"]) == 4
+
+
 def test_rows_of_both_files_are_left_out(spark):
     rng = np.random.default_rng(2)
     rows = [(float(a), float(b), int(a + b + rng.normal(scale=0.3) > 0)) for a, b in rng.normal(size=(300, 2))]
