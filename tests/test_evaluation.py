@@ -60,7 +60,7 @@ def test_penalty_search_scores_notes_by_models_that_have_not_seen_them(spark, sf
     frame = spark.createDataFrame(notes.assign(y=y.astype(int)))
     loss = []
     for f in range(5):
-        model = svm_fit(frame.where(f"note_id % 5 <> {f}"), banknote.FEATURES, "y", 0.1, solver="mllib")
+        model = svm_fit(frame.where(f"note_id % 5 <> {f}"), banknote.FEATURES, "y", 0.1)
         loss += np.maximum(0, 1 - y[fold == f] * (x[fold == f] @ np.array(model.w) - model.b)).tolist()
     assert rows[3]["cv_hinge"] == pytest.approx(np.mean(loss), rel=0.05)
     saved = spark.read.parquet(str(tmp_path / "model")).first()
