@@ -10,6 +10,8 @@
   compares a feature set with and without the parts of a timestamp.
 * ``leave_group_out_evaluation``: models trained on all groups but one and
   tested on that one, for every group.
+* ``walk_forward_evaluation``: models trained on everything before a period and
+  tested on that period, for every period but the first.
 * ``learning_curve``: training and test accuracy on growing training sets.
 * ``penalty_search``: the SVM's penalty chosen by cross-validation.
 * ``new_rows_evaluation``: models tested on the rows of a second table that the
@@ -243,6 +245,34 @@ def leave_group_out_evaluation(clean: DataFrame, group: str, features: Sequence[
                                         f"miss_pos double, accuracy double")
 
 
+def walk_forward_evaluation(clean: DataFrame, period: str, features: Sequence[str], label: str,
+                            models: Sequence[str] = MODELS, lam: float = 0.01) -> DataFrame:
+    """Per period and model: accuracy on the rows of that period after training on all earlier ones.
+
+    The earliest period is only trained on.  Training rows of a single class
+    give a null accuracy.  ``period`` is an ordered column without nulls.
+    """
+    spark = clean.sparkSession
+    ship_package(spark)
+    with Persisted(materialize(clean.select(period, *features, label))) as data:
+        sizes = data.groupBy(period).agg(F.count(F.lit(1)).alias("n"), F.collect_set(label).alias("classes")).collect()
+        n_train, classes, cases = 0, set(), []
+        for r in sorted(sizes, key=lambda r: r[period]):
+            cases += [(r[period], m, n_train, r["n"], len(classes) > 1) for m in sorted(models) if n_train]
+            n_train, classes = n_train + r["n"], classes | set(r["classes"])
+
+        def evaluate(case: tuple) -> tuple:
+            at, name, n_train, n_test, both_classes = case
+            if not both_classes:
+                return at, name, n_train, n_test, None
+            scorer = fit_model(name, data.where(F.col(period) < F.lit(at)), features, label, lam)
+            return at, name, n_train, n_test, score_report(scorer(data.where(F.col(period) == F.lit(at))), label).first()["accuracy"]
+
+        found = run_concurrently(evaluate, cases)
+    kind = clean.schema[period].dataType.simpleString()
+    return spark.createDataFrame(found, f"{period} {kind}, model string, n_train long, n_test long, accuracy double")
+
+
 def nested_samples(df: DataFrame, key: str, shares: Sequence[float], seed: int = 123, out: str = "sample") -> DataFrame:
     """Add ``out``: the number (from 0) of the first of ``shares`` whose sample holds the row, null if none does.
 

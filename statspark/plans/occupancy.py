@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statspark.functions.scalar import parse_timestamp, round_half_even, time_parts
+from statspark.functions.scalar import linear_score, parse_timestamp, round_half_even, time_parts
 from statspark.models.probit import probit_fit
 from statspark.models.svm import svm_fit_subgradient, svm_objective
 from statspark.models.tree import tree_fit, tree_predict
@@ -20,12 +20,14 @@ from statspark.operators.cleaning import any_null, dedupe, split_quarantine, wri
 from statspark.operators.joins import pair_predictions
 from statspark.operators.metrics import class_balance
 from statspark.operators.prepare import drop_columns, pm_one_label
+from statspark.operators.runs import unbroken_runs
 from statspark.operators.split import split_train_test, split_train_val_test
 from statspark.plans.evaluation import (holdout_evaluation, leave_group_out_evaluation, model_competition, new_rows_evaluation,
-                                       time_feature_ablation)
+                                       time_feature_ablation, walk_forward_evaluation)
 from statspark.session import materialize, work_dir
 from statspark.sources.csv import scan_csv_header
 from statspark.sources.tables import read_table
+from statspark.streaming.occupancy_scoring import STREAM_FEATURES, STREAM_SVM
 
 KEY = "reading_id"
 SENSORS = ("temperature", "humidity", "light", "co2", "humidity_ratio")
@@ -176,11 +178,31 @@ def occupancy_csv_load(spark: SparkSession, path: str) -> DataFrame:
     return scan_csv_header(spark, path, CSV_SCHEMA)
 
 
+def building_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings of one building, each once, without those that miss a sensor or the occupancy."""
+    rows = read_table(spark, data_dir, "building_readings").select(KEY, "room_no", "measured_at", *SENSORS, LABEL)
+    return dedupe(rows.where(~any_null([*SENSORS, LABEL])), KEY)
+
+
 def occupancy_room_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three models trained on all rooms of a building but one and tested on that room, for each room."""
-    rows = read_table(spark, data_dir, "building_readings").select(KEY, "room_no", *SENSORS, LABEL)
-    clean = dedupe(rows.where(~any_null([*SENSORS, LABEL])), KEY)
-    return leave_group_out_evaluation(clean, "room_no", SENSORS, LABEL)
+    return leave_group_out_evaluation(building_readings(spark, data_dir), "room_no", SENSORS, LABEL)
+
+
+def occupancy_monthly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three models trained on everything before a month and tested on that month, for each month but the first."""
+    clean = building_readings(spark, data_dir).withColumn("month", F.trunc("measured_at", "month"))
+    return walk_forward_evaluation(clean, "month", SENSORS, LABEL)
+
+
+def occupancy_stay_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stay in a room, and how many seconds pass until the deployed model reports the room as occupied."""
+    reported = linear_score(STREAM_FEATURES, STREAM_SVM.w, STREAM_SVM.b) >= 0
+    stays = unbroken_runs(clean_readings(spark, data_dir), "room_id", "ts", KEY, F.col(LABEL) == 1, reported)
+    return stays.select(F.col("first_key").alias("first_reading_id"), "room_id", "started_at", "ended_at",
+                        F.col("n").alias("n_readings"), F.col("n_noticed").alias("n_detected"),
+                        F.col("noticed_at").alias("detected_at"),
+                        F.timestamp_diff("SECOND", "started_at", "noticed_at").alias("delay_s"))
 
 
 def occupancy_second_file_test(train: DataFrame, test: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from statspark.models.svm import svm_fit
 from statspark.plans import banknote, occupancy
-from statspark.plans.evaluation import learning_curve, nested_samples, new_rows_evaluation
+from statspark.plans.evaluation import learning_curve, nested_samples, new_rows_evaluation, walk_forward_evaluation
 
 
 def test_rooms_are_held_out_in_turn(spark, sf01):
@@ -90,3 +90,21 @@ def test_accuracy_by_day_counts_each_reading_once(spark, tmp_path):
             spark.createDataFrame(q, "reading_id long, label int"), str(tmp_path / str(i)))
         assert sorted(map(tuple, got.collect())) == [(one, 3, 2, 1, 0.5), (two, 1, 0, 0, None)]
         assert sorted(map(tuple, spark.read.parquet(str(tmp_path / str(i) / "pairs")).collect())) == [(1, 1, 1), (2, -1, 1)]
+
+
+def test_each_month_is_tested_after_training_on_earlier_ones(spark, sf01):
+    rows = occupancy.occupancy_monthly_backtest(spark, sf01).collect()
+    raw = spark.read.parquet(f"{sf01}/building_readings.parquet").toPandas().drop_duplicates("reading_id").dropna()
+    sizes = raw.groupby(raw["measured_at"].dt.strftime("%Y-%m-01")).size().to_dict()
+    months = sorted(sizes)
+    assert sorted((str(r["month"]), r["model"]) for r in rows) == [(m, k) for m in months[1:] for k in ("probit", "svm", "tree")]
+    for r in rows:
+        assert r["n_train"] == sum(sizes[m] for m in months if m < str(r["month"])) and r["n_test"] == sizes[str(r["month"])]
+        assert r["n_test"] < 100 or r["accuracy"] >= (0.85 if r["model"] == "tree" else 0.93)
+
+
+def test_a_period_after_a_single_class_has_no_accuracy(spark):
+    df = spark.createDataFrame([(p, float(i), 0 if p == 1 else i % 2) for p in (1, 2, 3) for i in range(20)], "p int, x double, y int")
+    rows = {(r["p"], r["model"]): r for r in walk_forward_evaluation(df, "p", ["x"], "y", models=("svm",)).collect()}
+    assert set(rows) == {(2, "svm"), (3, "svm")}
+    assert rows[2, "svm"]["accuracy"] is None and rows[3, "svm"]["accuracy"] is not None
