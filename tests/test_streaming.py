@@ -11,11 +11,12 @@ from __future__ import annotations
 import os
 import tempfile
 
+import numpy as np
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from statspark.plans import occupancy, trials
-from statspark.streaming import coin_audit, occupancy_scoring, trial_rates
+from statspark.streaming import coin_audit, face_basis, occupancy_scoring, trial_rates
 from tests.compare import _norm
 
 
@@ -106,3 +107,28 @@ def test_scoring_stream_resume_after_stop(spark, sf001):
     for k, (room, ts, score, pred, truth) in want.items():
         g = rows[k]
         assert (g[0], g[1], g[3], g[4]) == (room, ts, pred, truth) and abs(g[2] - score) < 1e-9
+
+
+def test_face_basis_resumes_and_equals_one_fit(spark, sf001):
+    scratch = tempfile.mkdtemp(prefix="stream-test-")
+    raw = spark.read.parquet(f"{sf001}/face_images.parquet")
+    names = _cut_into_files(spark, raw, ["image_id"], os.path.join(scratch, "pieces"), 3)
+    inbox, out = os.path.join(scratch, "inbox"), os.path.join(scratch, "out")
+    os.makedirs(inbox)
+    _stage(names, 1, inbox)
+    early = face_basis.run_basis(spark, inbox, out, max_files_per_trigger=1).first()["n_images"]
+    _stage(names, len(names), inbox)
+    rows = face_basis.run_basis(spark, inbox, out, max_files_per_trigger=1).orderBy("component").collect()
+
+    images = raw.toPandas().drop_duplicates("image_id").dropna(subset=["pixels"])
+    x = np.vstack([p for p, h, w in zip(images["pixels"], images["height"], images["width"]) if len(p) == h * w])
+    _, s, vt = np.linalg.svd(x - x.mean(axis=0), full_matrices=False)
+    rank = int((s >= 1e-6 * s[0]).sum())
+    assert early < len(x) and {r["n_images"] for r in rows} == {len(x)} and len(rows) == rank
+    np.testing.assert_allclose([r["sigma"] for r in rows], s[:rank], rtol=1e-9)
+    found = np.array([r["vector"] for r in rows])
+    np.testing.assert_allclose(np.abs((found * vt[:rank]).sum(axis=1)), 1, atol=1e-6)
+    assert all(v[np.argmax(np.abs(v))] > 0 for v in found)
+    mean = face_basis.read_mean(spark, out).first()
+    assert mean["n_images"] == len(x)
+    np.testing.assert_allclose(mean["mean"], x.mean(axis=0), rtol=1e-12)
