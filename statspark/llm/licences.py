@@ -49,6 +49,23 @@ SENTENCES = [
     ("CcByNc4", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
     ("Cc0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work."),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("ApacheText", "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/"),
+    ("GplText3", "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
+    ("GplText2", "GNU GENERAL PUBLIC LICENSE Version 2, June 1991"),
+    ("LgplText3", "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
+    ("LgplText21", "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999"),
+    ("AgplText3", "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007"),
+    ("LgplLater21", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version."),
+    ("LgplLater3", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
+    ("LgplWarranty", "This library is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE."),
+    ("AgplLater3", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
+    ("Epl2", "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 which is available at https://www.eclipse.org/legal/epl-2.0/"),
+    ("Epl1", "This program and the accompanying materials are made available under the terms of the Eclipse Public License v1.0 which accompanies this distribution, and is available at http://www.eclipse.org/legal/epl-v10.html"),
+    ("MplText2", "Mozilla Public License Version 2.0"),
+    ("Boost1", "Boost Software License - Version 1.0 - August 17th, 2003"),
+    ("ZlibWarranty", "This software is provided 'as-is', without any express or implied warranty."),
+    ("ZlibLiability", "In no event will the authors be held liable for any damages arising from the use of this software."),
+    ("ZeroGrant", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted."),
 ]
 
 # Licence: identifiers that follow one another.
@@ -74,8 +91,37 @@ RULES = [
     ("CC-BY-SA-4.0", ["CcBySa4"]),
     ("CC0-1.0", ["Cc0"]),
     ("Unlicense", ["Unlicense"]),
+    ("Apache-2.0", ["ApacheText"]),
+    # full texts end with the notice that a program would carry
+    ("GPL-3.0-only", ["GplText3", "GplLater3", "GplWarranty"]),
+    ("GPL-3.0-only", ["GplText3"]),
+    ("GPL-2.0-only", ["GplText2", "GplLater2", "GplWarranty"]),
+    ("GPL-2.0-only", ["GplText2"]),
+    ("LGPL-3.0-only", ["LgplText3"]),
+    ("LGPL-2.1-only", ["LgplText21", "LgplLater21", "LgplWarranty"]),
+    ("LGPL-2.1-only", ["LgplText21"]),
+    ("AGPL-3.0-only", ["AgplText3", "AgplLater3", "GplWarranty"]),
+    ("AGPL-3.0-only", ["AgplText3"]),
+    ("LGPL-2.1-or-later", ["LgplLater21", "LgplWarranty"]),
+    ("LGPL-2.1-or-later", ["LgplLater21"]),
+    ("LGPL-3.0-or-later", ["LgplLater3", "GplWarranty"]),
+    ("LGPL-3.0-or-later", ["LgplLater3"]),
+    ("AGPL-3.0-or-later", ["AgplLater3", "GplWarranty"]),
+    ("AGPL-3.0-or-later", ["AgplLater3"]),
+    ("EPL-2.0", ["Epl2"]),
+    ("EPL-1.0", ["Epl1"]),
+    ("MPL-2.0", ["MplText2"]),
+    ("BSL-1.0", ["Boost1"]),
+    ("Zlib", ["ZlibWarranty", "ZlibLiability"]),
+    ("0BSD", ["ZeroGrant", "IscWarranty"]),
 ]
 
+# Every licence above can also be named by a tag on a line of its own.
+TAG = "SPDX-License-Identifier: "
+NAMES = sorted({name for name, _ in RULES})
+SENTENCES += [(f"Tag:{name}", TAG + name) for name in NAMES]
+RULES += [(name, [f"Tag:{name}"]) for name in NAMES]
+
 # Every known sentence contains one of these; texts without any are not cut up.
 HINTS = ["licen", "permi", "redistribut", "warrant", "copyright", "copies", "public domain"]
 # A sentence ends at a mark, at a colon that ends its line, or at an empty line.
@@ -97,8 +143,9 @@ def sentence_ids(text: Column, end: str) -> Column:
 def match_rules(ids: Column) -> Column:
     """Licences whose identifier sequences occur in ``ids``, the longest sequences first."""
     ordered = sorted(RULES, key=lambda rule: -len(rule[1]))
-    rules = F.array(*[F.struct(F.lit(name).alias("name"), F.lit(f" {' '.join(seq)} ").alias("ids")) for name, seq in ordered])
-    start = F.struct(F.concat(F.lit(" "), F.array_join(ids, " "), F.lit(" ")).alias("rest"),
+    rules = F.array(*[F.struct(F.lit(name).alias("name"), F.lit("".join(f" {i} " for i in seq)).alias("ids")) for name, seq in ordered])
+    # each identifier has blanks of its own, so taking one sequence out leaves its neighbours whole
+    start = F.struct(F.array_join(F.transform(ids, lambda i: F.concat(F.lit(" "), i, F.lit(" "))), "").alias("rest"),
                      F.array().cast("array<string>").alias("found"))
     end = F.aggregate(rules, start, lambda s, rule: F.when(
         s["rest"].contains(rule["ids"]),

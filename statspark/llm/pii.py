@@ -1,6 +1,7 @@
 """Find personal data with patterns and a skip-chain conditional random field.
 
-The nodes of the field are the tokens of a document that hold a digit or an @.
+The nodes of the field are the tokens of a document that hold a digit or an @,
+and those of letters only that are assigned to a word like "password".
 Neighbouring nodes are linked, and so are distant ones: each token to the
 next with the same core, and to the next of the same shape.  Linked tokens
 share potentials, so a password or a card number that is plain in one place
@@ -8,9 +9,9 @@ is recognised where it is repeated without its context.
 
 Training needs no hand-made labels: the fixed patterns label their tokens, and
 values assigned to words like "password" are labelled as secrets.  Weights
-are fitted by pseudo-likelihood on a bounded sample of documents; labels of
-all documents come from loopy message passing.  Spans of the patterns are
-always kept; the field adds tokens that it is sure of.
+are fitted by pseudo-likelihood on a bounded sample of different texts; labels of
+all documents come from loopy message passing.  Spans of the patterns and
+assigned secrets are always kept; the field adds tokens that it is sure of.
 """
 
 from __future__ import annotations
@@ -31,23 +32,28 @@ from statspark.session import ship_package
 
 LABELS = ("none", *patterns.KINDS, "secret")
 SAMPLE_DOCUMENTS = 5000
+# Nodes of one text that the field is fitted on; all nodes are labelled.
+SAMPLE_NODES = 200
 MIN_PROBABILITY = 0.95
 FEATURES = 4096
 # Kinds of links: side by side, same core, same shape.
 LINKS = 3
 # Log odds of "none" before any evidence: unknown shapes are not personal data.
 NONE_BIAS = 4.0
+# Links whose messages are computed together; bounds the memory that a long text takes.
+LINKS_AT_ONCE = 1 << 16
 
 HINT = re.compile("[0-9@]")
 TOKEN = re.compile(r"\S+")
-SECRET = re.compile(r"(?i)\b(?:password|passwd|pwd|secret|token|api[_-]?key)\s*[=:]\s*[\"']?([^\s\"']{8,})")
+SECRET = re.compile(r"(?i)\b(?:password|passwd|pwd|(secret|token)|api[_-]?key)\s*[=:]\s*[\"']?([^\s\"']{8,})")
 RUNS = re.compile(r"[0-9]+|[a-f0-9]{12,}|[^\W\d_]+")
 EDGES = "\"'()[]{}<>,;:!?."
 
 
 @dataclass(frozen=True)
 class Node:
-    """A token: its trimmed extent, its place among all tokens, features, core, shape and training label."""
+    """A token: its trimmed extent, its place among all tokens, features, core, shape, training label, and
+    whether it is assigned to a word like "password"."""
     start: int
     end: int
     place: int
@@ -55,6 +61,34 @@ class Node:
     core: int
     shape: int
     label: int
+    assigned: bool
+
+
+def secrets(text: str) -> list[tuple[int, int]]:
+    """Values assigned to words like "password".
+
+    A plain word after "secret" or "token" is no secret: both occur in ordinary sentences.
+    """
+    return [m.span(2) for m in SECRET.finditer(text) if not m[1] or HINT.search(m[2])]
+
+
+class Overlaps:
+    """Spans ordered by start, asked one interval after the other from left to right; linear in both together."""
+
+    def __init__(self, spans: Iterable[tuple]):
+        self.spans = sorted(spans)
+        self.at = 0
+
+    def first(self, start: int, end: int) -> tuple | None:
+        """The first span that overlaps the interval."""
+        while self.at < len(self.spans) and self.spans[self.at][1] <= start:
+            self.at += 1
+        for i in range(self.at, len(self.spans)):
+            if self.spans[i][0] >= end:
+                return None
+            if self.spans[i][1] > start:
+                return self.spans[i]
+        return None
 
 
 def code(text: str) -> int:
@@ -69,26 +103,29 @@ def shape_of(core: str) -> str:
 
 
 def nodes_of(text: str, spans: Iterable[tuple[str, int, int]]) -> list[Node]:
-    """The tokens that hold a digit or an @, labelled by the pattern spans or secrets that they lie in."""
-    known = sorted((a, b, LABELS.index(kind)) for kind, a, b in spans)
-    known += [(*m.span(1), LABELS.index("secret")) for m in SECRET.finditer(text)]
+    """The tokens that hold a digit, an @ or a secret, labelled by the pattern spans or secrets that they lie in."""
+    known, own = Overlaps((a, b, LABELS.index(kind)) for kind, a, b in spans), secrets(text)
+    assigned, values = Overlaps(own), {text[a:b].strip(EDGES) for a, b in own}
     nodes, before = [], ""
     for place, m in enumerate(TOKEN.finditer(text)):
         token = m[0]
-        if HINT.search(token):
+        if HINT.search(token) or values and (token.strip(EDGES) in values or token.partition("=")[2].strip(EDGES) in values
+                                             or assigned.first(*m.span())):
             core = token.strip(EDGES)
             start = m.start() + token.index(core) if core else m.start()
             # an assignment's value is the core
             name, sign, value = core.partition("=")
-            if sign and value:
+            if sign and value.strip(EDGES):
+                value = value.lstrip(EDGES)
                 start, core = start + len(core) - len(value), value
             end = start + len(core)
             shape = shape_of(core)
             context = before if before[-1:] in ("=", ":") else name + "=" if sign else ""
             sound = patterns.luhn(patterns.only_digits(core)) if core.isdigit() else bool(patterns.find(core))
-            label = next((k for a, b, k in known if a < end and start < b), 0)
+            found, told = known.first(start, end), assigned.first(start, end) is not None
+            label = found[2] if found else LABELS.index("secret") if told else 0
             features = tuple(code(f) % FEATURES for f in (f"shape {shape} {sound}", f"context {context}", f"first {token[0]}"))
-            nodes.append(Node(start, end, place, features, code(core), code(shape), label))
+            nodes.append(Node(start, end, place, features, code(core), code(shape), label, told))
         before = token
     # for training, a value has its label wherever it is repeated
     labels = {n.core: n.label for n in nodes if n.label}
@@ -126,13 +163,16 @@ class Field:
         if len(links):
             source = np.concatenate((links[:, 0], links[:, 1]))
             target = np.concatenate((links[:, 1], links[:, 0]))
-            weights = self.pair[np.concatenate((links[:, 2], links[:, 2]))]
+            kinds = np.concatenate((links[:, 2], links[:, 2]))
             back = np.roll(np.arange(len(source)), len(links))
             sent = np.zeros((len(source), len(LABELS)))
             for _ in range(steps):
-                inner = (belief[source] - sent[back])[:, :, None] + weights
-                top = inner.max(axis=1, keepdims=True)
-                new = top[:, 0] + np.log(np.exp(inner - top).sum(axis=1))
+                new = np.empty_like(sent)
+                for at in range(0, len(source), LINKS_AT_ONCE):
+                    part = slice(at, at + LINKS_AT_ONCE)
+                    inner = (belief[source[part]] - sent[back[part]])[:, :, None] + self.pair[kinds[part]]
+                    top = inner.max(axis=1, keepdims=True)
+                    new[part] = top[:, 0] + np.log(np.exp(inner - top).sum(axis=1))
                 sent = (sent + new - new.max(axis=1, keepdims=True)) / 2
                 belief = evidence.copy()
                 np.add.at(belief, target, sent)
@@ -170,18 +210,18 @@ def fit(features: np.ndarray, links: np.ndarray, labels: np.ndarray, steps: int
 
 
 NODES = pa.struct([("start", pa.int32()), ("end", pa.int32()), ("place", pa.int32()), ("features", pa.list_(pa.int32())),
-                   ("core", pa.int64()), ("shape", pa.int64()), ("label", pa.int32())])
+                   ("core", pa.int64()), ("shape", pa.int64()), ("label", pa.int32()), ("assigned", pa.bool_())])
 SPANS = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
 SPANS_SQL = "array<struct<kind:string,start:int,end:int>>"
 FOUND_SQL = (f"struct<base:{SPANS_SQL},nodes:array<struct<start:int,end:int,place:int,features:array<int>,"
-             "core:bigint,shape:bigint,label:int>>>")
+             "core:bigint,shape:bigint,label:int,assigned:boolean>>>")
 
 
 def scan(texts: pa.Array) -> pa.Array:
     """Pattern spans and nodes of each text; null is empty."""
     rows = []
     for text in texts.to_pylist():
-        if text and HINT.search(text):
+        if text and (HINT.search(text) or secrets(text)):
             base = patterns.find(text)
             rows.append({"base": [dict(zip(("kind", "start", "end"), s)) for s in base],
                          "nodes": [vars(n) for n in nodes_of(text, base)]})
@@ -203,11 +243,11 @@ def graph(documents: Iterable[list[Node]]) -> tuple[np.ndarray, np.ndarray, np.n
 
 
 def sure_spans(nodes: list[Node], chances: np.ndarray, base: list[tuple[str, int, int]]) -> list[tuple[str, int, int]]:
-    """Tokens whose likeliest label is personal data, beyond the spans of the patterns."""
-    found, taken = [], sorted(base, key=lambda s: s[1])
+    """Assigned secrets and tokens whose likeliest label is personal data, beyond the spans of the patterns."""
+    found, taken = [], Overlaps((a, b) for _, a, b in base)
     for node, p in zip(nodes, chances):
-        label = int(p.argmax())
-        if label and p[label] >= MIN_PROBABILITY and not any(a < node.end and node.start < b for _, a, b in taken):
+        label = LABELS.index("secret") if node.assigned else int(p.argmax())
+        if label and (node.assigned or p[label] >= MIN_PROBABILITY) and not taken.first(node.start, node.end):
             found.append((LABELS[label], node.start, node.end))
     return found
 
@@ -218,16 +258,18 @@ def find_personal_data(docs: DataFrame, text: str = "text", out: str = "personal
 
     Spans count code points, end exclusive, and are ordered by kind (e-mail,
     IP, card, phone, secret), then start.  Null and empty texts have none.
-    The field is fitted on the ``sample_documents`` documents with the
-    smallest text hashes among those with nodes.  The scanned frame is
+    The field is fitted on the first ``SAMPLE_NODES`` nodes of the ``sample_documents`` different texts
+    with the smallest hashes among those with nodes, so copies change nothing.  The scanned frame is
     written once, so pass only the columns that are needed.  A column named
     ``out`` is replaced.
     """
     ship_package(docs.sparkSession)
     found = write_table(docs.withColumn(out, F.arrow_udf(scan, FOUND_SQL)(F.col(text)))
                         .withColumn("__order", F.xxhash64(F.col(text))), name)
-    sample = (found.where(F.size(f"{out}.nodes") > 0).select("__order", f"{out}.nodes")
-              .orderBy("__order").limit(sample_documents).toArrow())
+    usable = found.where(F.size(f"{out}.nodes") > 0)
+    last = usable.select("__order").distinct().orderBy("__order").limit(sample_documents).agg(F.max("__order")).first()[0]
+    sample = (usable.where(F.col("__order") <= F.lit(last)).select("__order", F.slice(f"{out}.nodes", 1, SAMPLE_NODES).alias("nodes"))
+              .dropDuplicates(["__order"]).orderBy("__order").toArrow())
     field = fit(*graph([[Node(**n) for n in nodes] for nodes in sample["nodes"].to_pylist()]))
 
     def label(rows: pa.Array) -> pa.Array:

@@ -9,6 +9,7 @@ import hashlib
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pytest
@@ -174,6 +175,58 @@ def test_repeated_secret_is_found_without_its_context(spark):
     assert [texts[300][s["start"]:s["end"]] for s in spans] == [secret, secret]
 
 
+def secrets_in(spark, texts, **options):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: r["personal"]["spans"] for r in pii.find_personal_data(docs, **options).collect()}
+    return [[t[s["start"]:s["end"]] for s in found[i]] for i, t in enumerate(texts)]
+
+
+def test_copies_of_a_text_do_not_hide_a_secret(spark):
+    # invented credentials
+    texts = ['set password="zx81spectrum" now', *["see page 7"] * 3000]
+    assert secrets_in(spark, texts, sample_documents=300)[:2] == [["zx81spectrum"], []]
+
+
+def test_secrets_of_letters_only(spark):
+    # invented credentials
+    texts = ["password: correcthorsebattery. Again: correcthorsebattery", "the secret: everything changes", "no token here"]
+    found = secrets_in(spark, texts)
+    assert found[0][0] == "correcthorsebattery" and found[1:] == [[], []]
+
+
+def test_long_text_of_addresses_takes_linear_time():
+    text = " ".join(f"10.{i >> 16 & 255}.{i >> 8 & 255}.{i & 255}" for i in range(100_000))
+    started = time.monotonic()
+    base = patterns.find(text)
+    nodes = pii.nodes_of(text, base)
+    assert len(base) == len(nodes) == 100_000 and {n.label for n in nodes} == {pii.LABELS.index("ip")}
+    assert pii.sure_spans(nodes, np.eye(len(pii.LABELS))[[2] * len(nodes)], base) == []
+    # comparing every address with every other would take many minutes
+    assert time.monotonic() - started < 60
+
+
+def test_overlaps_match_comparing_all():
+    r = random.Random(3)
+    for _ in range(300):
+        spans = [(a, a + r.randint(1, 9)) for a in (r.randint(0, 40) for _ in range(r.randint(0, 8)))]
+        asked, at = pii.Overlaps(spans), 0
+        for _ in range(8):
+            at += r.randint(0, 8)
+            end = at + r.randint(1, 5)
+            assert asked.first(at, end) == next((s for s in sorted(spans) if s[0] < end and at < s[1]), None)
+
+
+def test_every_licence_is_recognised_by_its_sentences_and_its_tag(spark):
+    text_of = dict(reversed(licences.SENTENCES))
+    cases = [("\n\n".join(text_of[i] for i in ids), [name]) for name, ids in licences.RULES]
+    notice = "\n".join(text_of[i] for i in ("BsdGrant", "BsdSource", "BsdBinary", "BsdNames"))
+    cases += [(f"{notice}\n{notice}", ["BSD-3-Clause"]), ("// SPDX-License-Identifier: MIT\nint x;", ["MIT"]),
+              (f"{text_of['GplRef2']} {text_of['MitRef']}", ["GPL-2.0-only", "MIT"])]
+    docs = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(cases)], "doc_id long, text string")
+    found = {r["doc_id"]: r["licence"]["licences"] for r in licences.recognise(docs).collect()}
+    assert [found[i] for i in range(len(cases))] == [names for _, names in cases]
+
+
 def test_licence_rules(spark):
     full = [next(t for name, t in licences.SENTENCES if name == wanted) for wanted in licences.RULES[4][1]]
     texts = ["\n".join(full), "row | row\nReleased under the MIT License.\nmore", "a licence to nothing", None]
