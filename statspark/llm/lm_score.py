@@ -1,143 +1,197 @@
 """Score documents by the difference of two language models' losses.
 
 A target model is trained on documents known to be good and a background model
-on all documents.  Both are bigram models of the same form over one shared
-vocabulary, so the difference of their losses per token tells how much a text
-resembles the target rather than how rare its words are.  Negative scores lie
-closer to the target.
-
-The vocabulary has a fixed size: a word's number is its hash, and so is that
-of a pair of words.  Counts of all documents are summed by Spark; the tables
-that come back and are broadcast have ``2 ** WORD_BITS + 2 ** PAIR_BITS``
-entries at most, whatever the corpus holds.  What other words add to a cell on
-average is subtracted from its count.  Documents are dealt into two
-folds, and each is scored by models trained on the other fold, so no document
-is scored by its own words.
+on all documents.  Both are bigram models over one shared vocabulary, all
+words of the corpus, so the difference of their losses per token tells how
+much a text resembles the target rather than how rare its words are.
+Negative scores lie closer to the target.
+
+Every word and every pair of words is counted, however large the corpus.
+Documents are written as chunks of word numbers.  Each chunk asks for the
+counts of its distinct words and pairs; equal ones of all chunks meet in one
+part of the key range, are added up there and answered.  A frequent pair is
+asked for once a chunk, so no key is hot, and the number of parts grows with
+the corpus.
+
+Documents are dealt into two folds, and each is scored by models trained on
+the other fold, so no document is scored by its own words.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import zstandard
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from statspark.llm.common import tokenize
+from statspark.llm.common import parts_of, tokenize, write_table
 from statspark.session import ship_package
 
-WORD_BITS = 18
-PAIR_BITS = 20
-# Weight of the words' own frequencies when a pair is scored, in pairs seen.
+# Weight of a word's own frequency when it is scored after another word, in pairs seen.
 PRIOR = 50.0
+# Weight of a word's frequency in the whole corpus when its frequency in one model is estimated, in words seen.
+WORD_PRIOR = 1000.0
 FOLDS = 2
+CHUNK_BYTES = 8 << 20
+# Words of text whose counts are added up in one part.
+PART_WORDS = 5_000_000
+SCORE = "n_words long, target_loss double, background_loss double, difference double"
+CHUNK = "chunk string, rows binary, sizes binary, planes binary, slots binary, hashes binary, n0 long, n1 long, good0 long, good1 long"
+CHUNK_ARROW = pa.schema([("chunk", pa.string()), *((c, pa.binary()) for c in ("rows", "sizes", "planes", "slots", "hashes")),
+                         *((c, pa.int64()) for c in ("n0", "n1", "good0", "good1"))])
 
 
-def cells(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """For every word: its table cell, that of the word before it, that of the pair; and words per text.
+def squeeze(values: np.ndarray) -> bytes:
+    """Whole numbers byte by byte, lowest bytes first: the high bytes are mostly zero and compress well."""
+    return zstandard.compress(np.ascontiguousarray(values, "<i8").view(np.uint8).reshape(-1, 8).T.tobytes())
 
-    The first word of a text follows a start mark, cell 0.
-    """
-    hashes, sizes = tokenize(texts)
-    before = np.concatenate((np.zeros(1, np.uint64), hashes[:-1]))[:len(hashes)]
-    firsts = np.cumsum(sizes)[:-1]
-    before[firsts[firsts < len(hashes)]] = 0
-    pair = (before * np.uint64(0x9E3779B97F4A7C15) ^ hashes) * np.uint64(0xC2B2AE3D27D4EB4F)
-    words = np.uint64(2 ** WORD_BITS - 1)
-    return ((hashes & words).astype(np.int64), (before & words).astype(np.int64),
-            (pair >> np.uint64(64 - PAIR_BITS)).astype(np.int64), sizes)
 
+def unsqueeze(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8, -1).T).view("<i8").ravel()
 
-def count_cells(docs: DataFrame, text: str, fold: Column, good: Column) -> DataFrame:
-    """``(cell, n0, n1, good0, good1)``: counts of all documents and of the good ones in each fold.
 
-    Word cells come first, then pair cells.  Each task adds up its own rows
-    before anything is shuffled.
-    """
-    width = 2 ** WORD_BITS + 2 ** PAIR_BITS
+def pair_keys(before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    mixed = (before * np.uint64(0x9E3779B97F4A7C15) ^ word) * np.uint64(0xC2B2AE3D27D4EB4F)
+    return mixed ^ mixed >> np.uint64(29)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((2 * FOLDS, width), np.int64)
-        for batch in batches:
-            word, _, pair, sizes = cells(batch["text"])
-            folds, goods = (np.repeat(np.asarray(batch[c]), sizes) for c in ("fold", "good"))
-            for plane in range(2 * FOLDS):
-                mine = (folds == plane % FOLDS) & (goods >= plane // FOLDS)
-                total[plane, :2 ** WORD_BITS] += np.bincount(word[mine], minlength=2 ** WORD_BITS)
-                total[plane, 2 ** WORD_BITS:] += np.bincount(pair[mine], minlength=2 ** PAIR_BITS)
-        seen = np.flatnonzero(total.any(axis=0))
-        yield pa.RecordBatch.from_arrays([pa.array(seen), *map(pa.array, total[:, seen])], list(names))
-
-    names = ("cell", "n0", "n1", "good0", "good1")
-    rows = docs.select(F.col(text).alias("text"), fold.cast("int").alias("fold"), good.cast("int").alias("good"))
-    counted = rows.mapInArrow(count, ", ".join(f"{n} long" for n in names))
-    return counted.groupBy("cell").agg(*[F.sum(n).alias(n) for n in names[1:]])
-
-
-@dataclass(frozen=True)
-class PairModel:
-    """Counts of words and pairs, scaled to one common number of words."""
-    words: np.ndarray
-    pairs: np.ndarray
-
-    def losses(self, word: np.ndarray, before: np.ndarray, pair: np.ndarray) -> np.ndarray:
-        """Negative log probability of each word after the one before it."""
-        alone = (self.words[word] + 1) / (self.words.sum() + len(self.words))
-        return -np.log((self.pairs[pair] + PRIOR * alone) / (self.words[before] + PRIOR))
-
-
-def fit_models(counts: pa.Table) -> list[tuple[PairModel, PairModel]]:
-    """For each fold the target and background models trained on the other fold.
-
-    The background counts are scaled down to as many words as the target has,
-    as if that many had been drawn from all documents, so that both models are
-    smoothed alike.
-    """
-    table = np.zeros((2 * FOLDS, 2 ** WORD_BITS + 2 ** PAIR_BITS))
-    for plane, name in enumerate(("n0", "n1", "good0", "good1")):
-        table[plane, np.asarray(counts["cell"])] = np.asarray(counts[name])
 
-    def model(counts: np.ndarray) -> PairModel:
-        return PairModel(*(np.maximum(c - c.mean(), 0) for c in np.split(counts, [2 ** WORD_BITS])))
+class Chunk:
+    """Words and pairs of some documents: which there are, and where they occur.
 
-    models = []
-    for fold in range(FOLDS):
-        everything, good = table[1 - fold], table[FOLDS + 1 - fold]
-        n, n_good = everything[:2 ** WORD_BITS].sum(), good[:2 ** WORD_BITS].sum()
-        scaled = everything * (n_good / n if n else 0)
-        models.append((model(good), model(scaled)))
-    return models
+    ``keys`` names the distinct words, the start mark and the distinct pairs, in
+    this order; ``order`` sorts them.
+    """
+
+    def __init__(self, row: dict):
+        self.sizes, self.planes, words = (unsqueeze(row[c]) for c in ("sizes", "planes", "slots"))
+        hashes = np.append(np.frombuffer(row["hashes"], np.uint64), np.uint64(0))
+        self.start = len(hashes) - 1
+        before = np.append(self.start, words[:-1])[:len(words)]
+        firsts = np.cumsum(self.sizes) - self.sizes
+        before[firsts[self.sizes > 0]] = self.start
+        pairs, self.pair = np.unique(before * len(hashes) + words, return_inverse=True)
+        self.words, self.before, self.word = words, pairs // len(hashes), pairs % len(hashes)
+        self.keys = np.concatenate((hashes, pair_keys(hashes[self.before], hashes[self.word])))
+        self.order = np.argsort(self.keys, kind="stable")
+
+    def counts(self) -> np.ndarray:
+        """Occurrences of every key: in all documents of fold 0 and 1, and in the good ones of fold 0 and 1."""
+        own, found = np.repeat(self.planes, self.sizes), []
+        for plane in range(2 * FOLDS):
+            mine = (own % FOLDS == plane % FOLDS) & (own >= plane // FOLDS * FOLDS)
+            texts = (self.planes % FOLDS == plane % FOLDS) & (self.planes >= plane // FOLDS * FOLDS) & (self.sizes > 0)
+            words = np.bincount(self.words[mine], minlength=self.start + 1)
+            words[self.start] = texts.sum()
+            found.append(np.concatenate((words, np.bincount(self.pair[mine], minlength=len(self.word)))))
+        return np.array(found)
+
+    def losses(self, counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
+        """Each document's target and background loss, summed over its words, by the models of the other fold.
+
+        The background counts are scaled down to as many words as the target
+        has, so that both models are smoothed alike.
+        """
+        words, pairs = counts[:, :self.start + 1], counts[:, self.start + 1:]
+        common = words[:FOLDS].sum(axis=0) / max(totals[:FOLDS].sum(), 1)
+        owner, fold = np.repeat(np.arange(len(self.sizes)), self.sizes), np.repeat(self.planes % FOLDS, self.sizes)
+        sums = np.zeros((2, len(self.sizes)))
+        for other in range(FOLDS):
+            mine = fold != other
+            size = totals[FOLDS + other]
+            for k, (plane, scale) in enumerate(((FOLDS + other, 1.0), (other, size / max(totals[other], 1)))):
+                alone = (words[plane] * scale + WORD_PRIOR * common) / (size + WORD_PRIOR)
+                chance = (pairs[plane] * scale + PRIOR * alone[self.word]) / (words[plane][self.before] * scale + PRIOR)
+                sums[k] += np.bincount(owner[mine], -np.log(chance)[self.pair[mine]], len(self.sizes))
+        return sums
+
+
+def to_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Documents as rows of ``CHUNK``; the columns but the text and its plane are kept as they are in ``rows``."""
+    n = 0
+    for batch in batches:
+        for at, to in parts_of(np.asarray(pc.binary_length(batch["__text"]).fill_null(0)), CHUNK_BYTES):
+            if at == to:
+                continue
+            own = batch.slice(at, to - at)
+            words, sizes = tokenize(own["__text"])
+            hashes, slots = np.unique(words, return_inverse=True)
+            planes = np.asarray(own["__plane"]).astype(np.int64)
+            rows, sink = own.drop_columns(["__text", "__plane"]), pa.BufferOutputStream()
+            with pa.ipc.new_stream(sink, rows.schema) as out:
+                out.write_batch(rows)
+            per_plane = np.bincount(planes, sizes, 2 * FOLDS).astype(np.int64)
+            per_plane[:FOLDS] += per_plane[FOLDS:]
+            yield pa.RecordBatch.from_pylist([{
+                "chunk": f"{TaskContext.get().partitionId()}-{n}", "rows": zstandard.compress(sink.getvalue()), "sizes": squeeze(sizes),
+                "planes": squeeze(planes), "slots": squeeze(slots), "hashes": hashes.tobytes(),
+                **dict(zip(("n0", "n1", "good0", "good1"), per_plane.tolist()))}],
+                CHUNK_ARROW)
+            n += 1
+
+
+def add_up(requests: pa.Table) -> pa.Table:
+    """The counts that all chunks together have for the keys of each request of one part."""
+    keys = [np.frombuffer(k, np.uint64) for k in requests["keys"].to_pylist()]
+    ends = np.cumsum([len(k) for k in keys])[:-1]
+    different, slots = np.unique(np.concatenate(keys), return_inverse=True)
+    counts = np.concatenate([unsqueeze(c).reshape(2 * FOLDS, -1) for c in requests["counts"].to_pylist()], axis=1)
+    totals = np.array([np.bincount(slots, plane, len(different)) for plane in counts]).astype(np.int64)
+    return pa.table({"chunk": requests["chunk"], "part": requests["part"],
+                     "counts": pa.array([squeeze(totals[:, s].ravel()) for s in np.split(slots, ends)], pa.binary())})
 
 
 def score(docs: DataFrame, good: Column, text: str = "text", out: str = "lm") -> DataFrame:
-    """``docs`` with a struct ``out``: ``n_words``, the two losses per word and their ``difference``.
+    """``docs`` without the text, with a struct ``out``: ``n_words``, the two losses per word and their ``difference``.
 
-    ``good`` marks the target documents (null: no).  Texts without words have
-    null losses; without any target document every difference is 0.  Copies
-    of a text fall into one fold.  A column named ``out`` is replaced.
+    ``good`` marks the target documents (null: no).  Texts without words, null
+    ones among them, have null losses; without any target document every
+    difference is 0.  Copies of a text fall into one fold; repeated rows count
+    and are scored each.  A column named ``out`` is replaced.
     """
     spark = docs.sparkSession
     ship_package(spark)
-    fold = F.pmod(F.xxhash64(F.col(text)), F.lit(FOLDS))
-    models = spark.sparkContext.broadcast(fit_models(
-        count_cells(docs, text, fold, F.coalesce(good, F.lit(False))).toArrow()))
-
-    def compare(texts: pa.Array, folds: pa.Array) -> pa.Array:
-        word, before, pair, sizes = cells(texts)
-        owner, own_fold = np.repeat(np.arange(len(sizes)), sizes), np.repeat(np.asarray(folds), sizes)
-        sums = np.zeros((2, len(sizes)))
-        for f, both in enumerate(models.value):
-            mine = own_fold == f
-            for k, model in enumerate(both):
-                sums[k] += np.bincount(owner[mine], model.losses(word[mine], before[mine], pair[mine]), len(sizes))
-        with np.errstate(invalid="ignore"):
-            target, background = sums / sizes
-        empty = sizes == 0
-        return pa.StructArray.from_arrays(
-            [pa.array(sizes.astype(np.int64)), *(pa.array(x, mask=empty) for x in (target, background, target - background))],
-            ["n_words", "target_loss", "background_loss", "difference"])
-
-    kind = "n_words long, target_loss double, background_loss double, difference double"
-    return docs.withColumn(out, F.arrow_udf(compare, kind)(F.col(text), fold.cast("int")))
+    plane = F.pmod(F.xxhash64(F.col(text)), F.lit(FOLDS)) + F.when(good, FOLDS).otherwise(0)
+    kept = [F.col(f"`{c}`") for c in docs.columns if c not in (text, out)]
+    rows = docs.select(*kept, F.col(text).alias("__text"), plane.cast("int").alias("__plane"))
+    chunks = write_table(rows.mapInArrow(to_chunks, CHUNK), "word-numbers")
+    totals = np.array([n or 0 for n in chunks.agg(*[F.sum(c) for c in ("n0", "n1", "good0", "good1")]).first()])
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), int(totals[:FOLDS].sum()) // PART_WORDS + 1)
+    bounds = np.array([i * 2 ** 64 // parts for i in range(1, parts)], np.uint64)
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                chunk = Chunk(row)
+                keys, counts = chunk.keys[chunk.order], chunk.counts()[:, chunk.order]
+                cuts = [0, *np.searchsorted(keys, bounds).tolist(), len(keys)]
+                asked = [(p, a, b) for p, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if a < b]
+                yield pa.record_batch([pa.array([row["chunk"]] * len(asked)), pa.array([p for p, _, _ in asked], pa.int32()),
+                                       pa.array([keys[a:b].tobytes() for _, a, b in asked], pa.binary()),
+                                       pa.array([squeeze(counts[:, a:b].ravel()) for _, a, b in asked], pa.binary())],
+                                      ["chunk", "part", "keys", "counts"])
+
+    schema = T.StructType([*docs.select(*kept).schema.fields, T.StructField(out, T._parse_datatype_string(SCORE))])
+
+    def compare(own: pa.Table, answers: pa.Table) -> pa.Table:
+        row = own.to_pylist()[0]
+        chunk = Chunk(row)
+        found = sorted(zip(answers["part"].to_pylist(), answers["counts"].to_pylist()))
+        counts = np.empty((2 * FOLDS, len(chunk.keys)), np.int64)
+        counts[:, chunk.order] = np.concatenate([unsqueeze(c).reshape(2 * FOLDS, -1) for _, c in found], axis=1)
+        with np.errstate(invalid="ignore", divide="ignore"):
+            target, background = chunk.losses(counts, totals) / chunk.sizes
+        scores = pa.StructArray.from_arrays(
+            [pa.array(chunk.sizes), *(pa.array(x, mask=chunk.sizes == 0) for x in (target, background, target - background))],
+            [c.split()[0] for c in SCORE.split(", ")])
+        return pa.ipc.open_stream(zstandard.decompress(row["rows"])).read_all().append_column(out, scores)
+
+    answers = (chunks.select("chunk", "sizes", "planes", "slots", "hashes").mapInArrow(ask, "chunk string, part int, keys binary, counts binary")
+               .groupBy("part").applyInArrow(add_up, "chunk string, part int, counts binary"))
+    return (chunks.select("chunk", "rows", "sizes", "planes", "slots", "hashes").groupBy("chunk")
+            .cogroup(answers.groupBy("chunk")).applyInArrow(compare, schema))

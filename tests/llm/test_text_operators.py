@@ -5,6 +5,7 @@ All texts, addresses and numbers here are made up for the tests.
 
 from __future__ import annotations
 
+import collections
 import hashlib
 import os
 import random
@@ -84,6 +85,37 @@ def test_language_score_prefers_the_target(spark):
     assert means[True] < means[False]
 
 
+@pytest.mark.parametrize("chunk_bytes", [8 << 20, 700])
+def test_language_scores_match_counting_by_hand(spark, monkeypatch, chunk_bytes):
+    monkeypatch.setattr(lm_score, "CHUNK_BYTES", chunk_bytes)
+    r = random.Random(8)
+    texts = [" ".join(r.choices("The the of and a cat dog sat mat on".split(), k=r.randint(1, 40))) for _ in range(60)] + ["", None, "  ", "rare"]
+    rows = [(i, t, i % 3 == 0) for i, t in enumerate([*texts, texts[0]])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, good boolean").repartition(3)
+    fold_of = {r["doc_id"]: r["f"] for r in docs.select("doc_id", F.pmod(F.xxhash64("text"), F.lit(2)).alias("f")).collect()}
+    found = {r["doc_id"]: r["lm"] for r in lm_score.score(docs, F.col("good")).collect()}
+
+    def split(text):
+        return (text or "").lower().split()
+    every = collections.Counter(w for _, t, _ in rows for w in split(t))
+    for i, text, _ in rows:
+        own = split(text)
+        assert found[i]["n_words"] == len(own)
+        if not own:
+            assert found[i]["difference"] is None
+            continue
+        others = [(split(t), g) for j, t, g in rows if fold_of[j] != fold_of[i]]
+        size, n = sum(len(t) for t, g in others if g), sum(len(t) for t, _ in others)
+        for name, chosen, scale in (("target_loss", [t for t, g in others if g], 1), ("background_loss", [t for t, _ in others], size / n)):
+            word = collections.Counter(w for t in chosen for w in ["<s>"] * bool(t) + t)
+            pair = collections.Counter(p for t in chosen for p in zip(["<s>", *t], t))
+            loss = 0.0
+            for before, w in zip(["<s>", *own], own):
+                alone = (word[w] * scale + 1000 * every[w] / every.total()) / (size + 1000)
+                loss -= np.log((pair[before, w] * scale + 50 * alone) / (word[before] * scale + 50))
+            assert found[i][name] == pytest.approx(loss / len(own))
+
+
 def brute_overlap(text: str | None, items: list[tuple[int, str]]) -> tuple[int, int, set[int]]:
     def split(t):
         return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
