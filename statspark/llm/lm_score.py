@@ -49,7 +49,7 @@ CHUNK_ARROW = pa.schema([("chunk", pa.string()), *((c, pa.binary()) for c in ("r
 
 def squeeze(values: np.ndarray) -> bytes:
     """Whole numbers byte by byte, lowest bytes first: the high bytes are mostly zero and compress well."""
-    return zstandard.compress(np.ascontiguousarray(values, "<i8").view(np.uint8).reshape(-1, 8).T.tobytes())
+    return zstandard.compress(np.ascontiguousarray(values).astype("<i8", copy=False).view(np.uint8).reshape(-1, 8).T.tobytes())
 
 
 def unsqueeze(data: bytes) -> np.ndarray:
@@ -120,7 +120,10 @@ def to_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 continue
             own = batch.slice(at, to - at)
             words, sizes = tokenize(own["__text"])
-            hashes, slots = np.unique(words, return_inverse=True)
+            hashes, slots, counts = np.unique(words, return_inverse=True, return_counts=True)
+            # frequent words get low numbers, which take less room
+            frequent = np.argsort(-counts, kind="stable")
+            hashes, slots = hashes[frequent], np.argsort(frequent)[slots]
             planes = np.asarray(own["__plane"]).astype(np.int64)
             rows, sink = own.drop_columns(["__text", "__plane"]), pa.BufferOutputStream()
             with pa.ipc.new_stream(sink, rows.schema) as out:
@@ -137,7 +140,7 @@ def to_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def add_up(requests: pa.Table) -> pa.Table:
     """The counts that all chunks together have for the keys of each request of one part."""
-    keys = [np.frombuffer(k, np.uint64) for k in requests["keys"].to_pylist()]
+    keys = [np.cumsum(unsqueeze(k).view(np.uint64), dtype=np.uint64) for k in requests["keys"].to_pylist()]
     ends = np.cumsum([len(k) for k in keys])[:-1]
     different, slots = np.unique(np.concatenate(keys), return_inverse=True)
     counts = np.concatenate([unsqueeze(c).reshape(2 * FOLDS, -1) for c in requests["counts"].to_pylist()], axis=1)
@@ -172,7 +175,8 @@ def score(docs: DataFrame, good: Column, text: str = "text", out: str = "lm") ->
                 cuts = [0, *np.searchsorted(keys, bounds).tolist(), len(keys)]
                 asked = [(p, a, b) for p, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if a < b]
                 yield pa.record_batch([pa.array([row["chunk"]] * len(asked)), pa.array([p for p, _, _ in asked], pa.int32()),
-                                       pa.array([keys[a:b].tobytes() for _, a, b in asked], pa.binary()),
+                                       # keys ascend, so their distances need fewer bytes
+                                       pa.array([squeeze(np.diff(keys[a:b], prepend=np.uint64(0))) for _, a, b in asked], pa.binary()),
                                        pa.array([squeeze(counts[:, a:b].ravel()) for _, a, b in asked], pa.binary())],
                                       ["chunk", "part", "keys", "counts"])
 
