@@ -9,13 +9,18 @@ Rows are dealt to blocks.  In each round every block meets another one in a
 task, which replaces the rows of both by orthogonal rows with the same span and
 the same sum of squares.  After a sweep all blocks have met.  Sweeps are
 repeated until no two rows had a noticeable angle left; a few suffice, since
-the angles shrink quadratically.  Rows without length drop out on the way, so
-rows that span few dimensions soon fit one block.
+the angles shrink quadratically.  Rows without length drop out on the way.
+
+Any number of rows may span few dimensions.  So every task first replaces its
+rows by as few as they span, and the rows left are merged over fewer and fewer
+tasks.  A span of no more dimensions than two blocks have rows ends in one
+task, which makes its rows orthogonal; only a wider span takes the sweeps.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +36,9 @@ GROUP_VALUES = 1 << 25
 # Largest cosine between two rows that counts as orthogonal.
 ANGLE = 1e-9
 MAX_SWEEPS = 40
+# Rows taken at once, and spans that one task merges.
+STEP_ROWS = 256
+MERGED_SPANS = 4
 
 _ROWS = "block long, vector array<double>, cosine double"
 
@@ -49,32 +57,107 @@ def pairings(n_blocks: int) -> list[list[int]]:
     return rounds
 
 
+def _vectors(rows: np.ndarray) -> pa.Array:
+    """The rows of a matrix as an Arrow column."""
+    return pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1) * rows.shape[1], pa.int32()), pa.array(rows.ravel()))
+
+
+class _Span:
+    """Rows ``factor @ basis`` with the same products ``XᵀX`` as all rows added; ``basis`` has orthonormal rows."""
+
+    def __init__(self, width: int):
+        self.basis, self.factor, self.longest = np.zeros((0, width)), np.zeros((0, 0)), 0.0
+
+    def add(self, rows: np.ndarray, most: int) -> bool:
+        """Add ``rows``, unless they would widen the span beyond ``most`` dimensions."""
+        longest = max(self.longest, np.linalg.norm(rows, axis=1).max(initial=0.0))
+        inside = rows @ self.basis.T
+        outside = rows - inside @ self.basis
+        far = np.linalg.norm(outside, axis=1) > 1e-3 * RCOND * longest
+        new = np.zeros((len(rows), 0))
+        if far.any():
+            q, r = np.linalg.qr(outside[far].T)
+            u, s, _ = np.linalg.svd(r, full_matrices=False)
+            found = (q @ u[:, s > 1e-3 * RCOND * longest]).T
+            if len(self.basis) + len(found) > most:
+                return False
+            # short remainders still lean towards the basis; a second pass sets them upright
+            found = np.linalg.qr((found - (found @ self.basis.T) @ self.basis).T)[0].T
+            new = outside @ found.T
+            self.basis = np.concatenate([self.basis, found])
+        before = np.pad(self.factor, ((0, 0), (0, new.shape[1])))
+        self.factor = np.linalg.qr(np.concatenate([before, np.hstack([inside, new])]), mode="r")
+        self.longest = longest
+        return True
+
+    def batches(self) -> Iterator[pa.RecordBatch]:
+        """Orthogonal rows with those products."""
+        _, s, vt = np.linalg.svd(self.factor, full_matrices=False)
+        for i in range(0, len(s), STEP_ROWS):
+            yield pa.record_batch([_vectors((s[i:i + STEP_ROWS, None] * vt[i:i + STEP_ROWS]) @ self.basis)], ["vector"])
+
+
+def _spanned(width: int, most: int, mean_of=None):
+    """Replace a task's rows, less the mean, by rows with the same products, as few as they span if that is at most ``most``."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        span, step = _Span(width), min(STEP_ROWS, most)
+        for batch in batches:
+            for i in range(0, batch.num_rows, step):
+                part = batch["vector"].slice(i, step)
+                rows = np.asarray(part.flatten(), float).reshape(len(part), width)
+                if mean_of is not None:
+                    rows = rows - mean_of.value
+                if not span.add(rows, most):
+                    yield from span.batches()
+                    span = _Span(width)
+                    span.add(rows, most)
+        yield from span.batches()
+    return run
+
+
+def spanning_rows(rows: DataFrame, n: int, mean: np.ndarray, most: int) -> tuple[DataFrame, bool]:
+    """``vector`` rows with the same products ``XᵀX`` as the ``n`` rows ``vector`` less ``mean``, and whether they are orthogonal.
+
+    They are, and are as few as the dimensions they span, if those are at most ``most``.
+    """
+    spark = rows.sparkSession
+    ship_package(spark)
+    mean_of = spark.sparkContext.broadcast(mean)
+    while True:
+        tasks = max(1, min(spark.sparkContext.defaultParallelism, -(-n // (MERGED_SPANS * most))))
+        rows = materialize(rows.coalesce(tasks).mapInArrow(_spanned(len(mean), most, mean_of), "vector array<double>"))
+        before, n, mean_of = n, rows.count(), None
+        if n <= most and tasks == 1:
+            return rows, True
+        if n > most and 2 * n > before:
+            return rows, False
+
+
 def _turn(block_rows: int, least: float, longest: float):
     """Make the rows of a pair of blocks orthogonal, longest first, and drop those shorter than ``least``."""
     def run(table: pa.Table) -> pa.Table:
         blocks = np.asarray(table["block"])
         rows = np.asarray(table["vector"].combine_chunks().flatten()).reshape(len(blocks), -1)
-        lengths = np.linalg.norm(rows, axis=1)
-        long = rows[lengths > RCOND * longest]
-        unit = long / np.linalg.norm(long, axis=1, keepdims=True)
-        angles = np.abs(unit @ unit.T)
-        np.fill_diagonal(angles, 0.0)
+        # the columns of r have the lengths and angles of the rows
         q, r = np.linalg.qr(rows.T)
+        lengths = np.linalg.norm(r, axis=0)
+        long = lengths > RCOND * longest
+        unit = r[:, long] / lengths[long]
+        angles = np.abs(unit.T @ unit)
+        np.fill_diagonal(angles, 0.0)
         u, s, _ = np.linalg.svd(r, full_matrices=False)
-        turned = ((q @ u) * s).T[s > least]
+        turned = (u * s)[:, s > least].T @ q.T
         place = np.where(np.arange(len(turned)) < block_rows, blocks.min(), blocks.max())
-        return pa.table({"block": place, "vector": pa.array(list(turned), pa.list_(pa.float64())),
-                         "cosine": np.full(len(turned), angles.max(initial=0.0))})
+        return pa.table({"block": place, "vector": _vectors(turned), "cosine": np.full(len(turned), angles.max(initial=0.0))})
     return run
 
 
-def orthogonal_rows(rows: DataFrame, width: int, block_rows: int | None = None) -> DataFrame:
+def orthogonal_rows(rows: DataFrame, size: int) -> DataFrame:
     """``vector`` rows, orthogonal to one another, with the same products ``XᵀX`` as the rows ``vector`` of ``rows``.
 
-    Each round is written before the next, so a lost executor repeats one round.
+    Blocks have about ``size`` rows.  Each round is written before the next, so a lost executor repeats one round.
     """
     ship_package(rows.sparkSession)
-    size = block_rows or max(1, GROUP_VALUES // (2 * width))
     longest = rows.agg(F.max(F.sqrt(F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x)))).first()[0] or 0.0
     turn = _turn(size, 1e-3 * RCOND * longest, longest)
     left, n, n_blocks = rows.select("vector"), rows.count(), 0
@@ -107,23 +190,17 @@ def basis_tables(df: DataFrame, col: str, path: str, rcond: float = RCOND, block
     spark = df.sparkSession
     width, mean, n = checked_mean(df, col)
     spark.createDataFrame([(mean.tolist(), n)], "mean array<double>, n_samples long").write.parquet(os.path.join(path, "mean"))
-    ship_package(spark)
-    mean_of = spark.sparkContext.broadcast(mean)
-
-    def centred(batches):
-        for batch in batches:
-            rows = np.asarray(batch["vector"].flatten(), float).reshape(batch.num_rows, -1) - mean_of.value
-            yield pa.record_batch([pa.array(list(rows), pa.list_(pa.float64()))], ["vector"])
+    size = block_rows or max(1, GROUP_VALUES // (2 * width))
 
     def unit(batches):
         for batch in batches:
             rows = np.asarray(batch["vector"].flatten()).reshape(batch.num_rows, -1)
             sigma = np.linalg.norm(rows, axis=1)
-            yield pa.record_batch([batch["i"], pa.array(sigma), pa.array(list(orient(rows / sigma[:, None])), pa.list_(pa.float64()))],
+            yield pa.record_batch([batch["i"], pa.array(sigma), _vectors(orient(rows / sigma[:, None]))],
                                   ["i", "sigma", "vector"])
 
-    rows = materialize(df.select(F.col(col).alias("vector")).mapInArrow(centred, "vector array<double>"))
-    found = materialize(storage_index(orthogonal_rows(rows, width, block_rows), "i")
+    rows, orthogonal = spanning_rows(df.select(F.col(col).alias("vector")), n, mean, 2 * size)
+    found = materialize(storage_index(rows if orthogonal else orthogonal_rows(rows, size), "i")
                         .mapInArrow(unit, "i long, sigma double, vector array<double>"))
     # a spectrum has at most one number for each element of a vector
     order = Window.orderBy(F.desc("sigma"), "i")

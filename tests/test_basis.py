@@ -7,6 +7,7 @@ import math
 import numpy as np
 import pytest
 
+from statspark.operators import wide_basis
 from statspark.operators.basis import (
     basis_fit,
     basis_fit_approx,
@@ -180,6 +181,17 @@ def test_many_wide_vectors_have_an_exact_basis(spark, tmp_path):
     assert np.allclose(np.abs(np.sum(b.components * vt[:3], axis=1)), 1.0, atol=1e-6)
 
 
+def test_many_rows_of_a_small_span_need_no_sweeps(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(wide_basis, "MAX_SWEEPS", 0)
+    rng = np.random.default_rng(5)
+    rows = 100 + rng.normal(size=(300, 11)) * 10.0 ** -np.arange(11) @ rng.normal(size=(11, 60))
+    _, s, vt = np.linalg.svd(rows - rows.mean(axis=0), full_matrices=False)
+    keep = s >= 1e-9 * s[0]
+    table = basis_tables(_frame(spark, rows, parts=5), "v", str(tmp_path / "b"), block_rows=6).orderBy("component").collect()
+    assert [r["sigma"] for r in table] == pytest.approx(s[keep], rel=1e-9, abs=1e-13 * s[0])
+    assert np.allclose([r["vector"] for r in table][:6], orient(vt[:6]), atol=1e-6)
+
+
 def test_holdout_reconstruction_matches_numpy(spark):
     from statspark.plans.reconstruction import holdout_reconstruction
     rng = np.random.default_rng(7)
