@@ -41,10 +41,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from statspark.functions.batches import pieces
 from statspark.session import materialize, ship_package
 
 RCOND = 1e-9
-MERGE_FAN_IN = 16
+MERGE_FAN_IN = 4
 # Widest vectors for the exact basis: each task holds a width × width factor
 # (4096 doubles squared is 134 MB).  Wider vectors take the transposed path
 # when there are at most this many samples (its factor is samples × samples).
@@ -129,7 +130,7 @@ _R_SCHEMA = "grp long, row int, vals array<double>"
 def _partition_r(col: str, d: int, mean: np.ndarray):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         r = np.zeros((0, d))
-        for pdf in batches:
+        for pdf in pieces(batches, d):
             x = _stack(pdf[col], d) - mean
             r = np.linalg.qr(np.vstack([r, x]), mode="r")
         if r.shape[0]:
@@ -309,7 +310,7 @@ def _power_pass(col: str, d: int, mean: np.ndarray, v: np.ndarray):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         acc = np.zeros((d, l))
         gram = np.zeros((l, l))
-        for pdf in batches:
+        for pdf in pieces(batches, d):
             x = _stack(pdf[col], d) - mean
             y = x @ v
             acc += x.T @ y
@@ -356,7 +357,7 @@ def _project_batches(col: str, key_cols: list[str], bc, r: int, mode: str):
         mean, comps = bc.value
         u = comps[:r]
         d = mean.shape[0]
-        for pdf in batches:
+        for pdf in pieces(batches, d):
             x = _stack(pdf[col], d) - mean
             w = x @ u.T
             out = pdf[key_cols].copy()
@@ -436,7 +437,7 @@ def _error_curve_batches(col: str, bc):
         d, k = mean.shape[0], comps.shape[0]
         total = np.zeros(k)
         count = 0
-        for pdf in batches:
+        for pdf in pieces(batches, d):
             x = _stack(pdf[col], d) - mean
             if not len(x):
                 continue

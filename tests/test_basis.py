@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 import math
+from types import SimpleNamespace
 
 import numpy as np
+import pandas as pd
 import pytest
 
+from statspark.functions import batches
+from statspark.operators import basis as basis_module
 from statspark.operators import wide_basis
 from statspark.operators.basis import (
     basis_fit,
@@ -287,3 +291,13 @@ def test_weight_columns_and_nearest_subjects_match_numpy(spark, sf01):
         right.append(r["correct"])
         assert r["correct"] == (names[d.argmin()] == subject[i])
     assert [r["accuracy"] for r in found.values()] == pytest.approx([np.mean(right)] * len(found))
+
+
+def test_fit_takes_large_batches_in_pieces(monkeypatch):
+    monkeypatch.setattr(batches, "PIECE_VALUES", 200)
+    monkeypatch.setattr(basis_module, "TaskContext", SimpleNamespace(get=lambda: SimpleNamespace(partitionId=lambda: 0)))
+    qr, seen = np.linalg.qr, []
+    monkeypatch.setattr(np.linalg, "qr", lambda a, mode="reduced": seen.append(len(a)) or qr(a, mode=mode))
+    x = np.random.default_rng(1).normal(size=(500, 4))
+    r = np.vstack(list(basis_module._partition_r("v", 4, np.zeros(4))(iter([pd.DataFrame({"v": list(x)})])))[0]["vals"])
+    assert np.allclose(r.T @ r, x.T @ x) and max(seen) <= 50 + 4
