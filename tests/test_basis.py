@@ -301,3 +301,12 @@ def test_fit_takes_large_batches_in_pieces(monkeypatch):
     x = np.random.default_rng(1).normal(size=(500, 4))
     r = np.vstack(list(basis_module._partition_r("v", 4, np.zeros(4))(iter([pd.DataFrame({"v": list(x)})])))[0]["vals"])
     assert np.allclose(r.T @ r, x.T @ x) and max(seen) <= 50 + 4
+
+
+def test_reconstruction_takes_large_batches_in_pieces(monkeypatch):
+    monkeypatch.setattr(batches, "PIECE_VALUES", 200)
+    x = np.random.default_rng(2).normal(size=(500, 4))
+    run = basis_module._project_batches("v", ["id"], SimpleNamespace(value=(np.ones(4), np.eye(4))), 2, "reconstruct")
+    out = list(run(iter([pd.DataFrame({"id": range(500), "v": list(x)})])))
+    assert [len(pdf) for pdf in out] == [50] * 10
+    assert np.allclose(np.vstack(pd.concat(out)["reconstruction"]), (x - 1) * [1, 1, 0, 0])
