@@ -10,12 +10,14 @@ NumPy in the task that read it; nothing passes through the driver.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from statspark.functions.batches import pieces
 from statspark.session import ship_package
 
 # Luma weights applied to red, green and blue when a colour image is turned
@@ -27,7 +29,7 @@ _DECODED_SCHEMA = "path string, height int, width int, pixels array<double>"
 
 def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     wr, wg, wb = GRAY_WEIGHTS_RGB
-    for pdf in batches:
+    for pdf in chain.from_iterable(pieces([b], (b["height"] * b["width"]).max()) for b in batches if len(b)):
         out = []
         for path, h, w, c, data in zip(pdf["path"], pdf["height"], pdf["width"],
                                        pdf["n_channels"], pdf["data"]):

@@ -1,12 +1,16 @@
-"""CSV files with good and bad headers."""
+"""CSV files with good and bad headers, and decoded images."""
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
+from statspark.functions import batches
 from statspark.sources.csv import scan_csv_header
+from statspark.sources.images import _decode_batches
 
 READ_FAILS = (PySparkException, Py4JJavaError)
 SCHEMA = "row_no long, date string, warmth double, damp double"
@@ -44,3 +48,12 @@ def test_a_short_header_in_the_only_file_is_an_error(spark, tmp_path):
     path = _folder(tmp_path, "date,warmth,damp\n1,monday,20.5,30\n")
     with pytest.raises(READ_FAILS):
         scan_csv_header(spark, path).select("date").collect()
+
+
+def test_a_large_batch_of_images_is_decoded_in_pieces(monkeypatch):
+    monkeypatch.setattr(batches, "PIECE_VALUES", 60)
+    images = pd.DataFrame({"path": [str(i) for i in range(25)], "height": 2, "width": 3, "n_channels": 1,
+                           "data": [bytes(range(i, i + 6)) for i in range(25)]})
+    out = list(_decode_batches(iter([images, images.iloc[:0]])))
+    assert [len(pdf) for pdf in out] == [10, 10, 5]
+    assert np.array_equal(out[2]["pixels"].iloc[4], [24, 27, 25, 28, 26, 29])
