@@ -1,9 +1,10 @@
-"""Pandas batches in pieces of bounded size."""
+"""Batches in pieces of bounded size."""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 
 # Numbers in one piece: 16 MB of doubles.
@@ -20,3 +21,13 @@ def pieces(batches: Iterator[pd.DataFrame], width: int) -> Iterator[pd.DataFrame
     for pdf in batches:
         for i in range(0, len(pdf), step):
             yield pdf.iloc[i:i + step]
+
+
+def parts_of(sizes: np.ndarray, most: int) -> list[tuple[int, int]]:
+    """Consecutive ranges of items whose sizes add up to about ``most``, so that a task's memory is bounded.
+
+    An item is never cut, however large.
+    """
+    group = np.cumsum(sizes) // most
+    bounds = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(sizes)]
+    return list(zip(bounds[:-1], bounds[1:]))

@@ -11,8 +11,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from statspark.functions.batches import parts_of
 from statspark.session import checkpoint_root
 
+__all__ = ["new_path", "parts_of", "text_bytes", "text_key", "tokenize", "write_table"]
+
 
 def new_path(spark: SparkSession, name: str) -> str:
     """The path of a new table in the shared folder."""
@@ -40,16 +43,6 @@ def text_bytes(text: Column) -> Column:
     return F.coalesce(F.octet_length(text), F.lit(0)).cast("long")
 
 
-def parts_of(sizes: np.ndarray, most: int) -> list[tuple[int, int]]:
-    """Consecutive ranges of items whose sizes add up to about ``most``, so that a task's memory is bounded.
-
-    An item is never cut, however large.
-    """
-    group = np.cumsum(sizes) // most
-    bounds = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(sizes)]
-    return list(zip(bounds[:-1], bounds[1:]))
-
-
 def tokenize(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashed words of all texts, one after the other, and the number of words of each.
 
