@@ -48,12 +48,13 @@ def tokenize(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
     Words are lower-cased and separated by white space; a null has none.
     """
-    lists = pc.utf8_split_whitespace(pc.utf8_lower(pc.fill_null(texts, "")))
+    # untrimmed, Arrow now and then finds a word in white space at the end of the last text
+    lists = pc.utf8_split_whitespace(pc.utf8_trim_whitespace(pc.utf8_lower(pc.fill_null(texts, ""))))
     words = pc.dictionary_encode(lists.flatten())
     filled = words.dictionary
     hashes = pd.util.hash_array(np.asarray(filled.to_pylist(), object)) if len(filled) else np.zeros(0, np.uint64)
     ids = np.asarray(words.indices)
-    # white space at either end leaves an empty word
+    # a text without words leaves an empty one
     real = np.asarray(pc.not_equal(filled, ""))[ids] if len(filled) else np.zeros(0, bool)
     owner = np.repeat(np.arange(len(lists)), np.asarray(pc.list_value_length(lists)))
     return hashes[ids[real]], np.bincount(owner[real], minlength=len(lists))
