@@ -37,6 +37,7 @@ RUN = rf"{BLANK} ({BLANK}|\z)"
 LOOSE = rf"(^|{BLANK})\z"
 APART = re.compile(r"(?<=\S) (?=\S)")
 WORDS_A_CALL = 200
+CALLS_AT_ONCE = 100
 KNOWN_BYTES = 64 << 20
 
 
@@ -57,24 +58,32 @@ class Words:
 
     def encode(self, calls: list[str], n_bytes: np.ndarray) -> pa.LargeListArray:
         """Ids of the words in ``calls``; the bytes that the ids stand for tell where each word ends."""
-        coded = self.model.encode_batch_fast(calls, add_special_tokens=False)
-        ids = np.fromiter(chain.from_iterable(e.ids for e in coded), np.int32)
+        # what the tokenizer returns takes far more memory than the ids
+        groups = (self.model.encode_batch_fast(calls[at:at + CALLS_AT_ONCE], add_special_tokens=False)
+                  for at in range(0, len(calls), CALLS_AT_ONCE))
+        ids = np.fromiter(chain.from_iterable(e.ids for coded in groups for e in coded), np.int32)
         ends = np.searchsorted(np.cumsum(self.width[ids]), np.cumsum(n_bytes), side="right")
         return pa.LargeListArray.from_arrays(pa.array(np.append(0, ends), pa.int64()), pa.array(ids))
 
-    def learn(self, words: pa.LargeStringArray) -> None:
-        new = words.filter(pc.invert(pc.is_in(words, value_set=self.known)))
+    def places(self, words: pa.LargeStringArray) -> np.ndarray:
+        """Where the ids of each of these distinct words are kept; new words are tokenized."""
+        found = pc.index_in(words, value_set=self.known)
+        new = words.filter(found.is_null())
         if self.known.nbytes + new.nbytes > KNOWN_BYTES:
             self._forget()
-            new = words
+            found, new = pa.nulls(len(words), pa.int32()), words
         # white space at the end of a word would run into the next word's space
         loose = pc.match_substring_regex(new, LOOSE)
         joined, alone = new.filter(pc.invert(loose)), new.filter(loose)
         names = joined.to_pylist()
         calls = [" " + " ".join(names[at:at + WORDS_A_CALL]) for at in range(0, len(names), WORDS_A_CALL)]
+        order = np.argsort(np.asarray(loose), kind="stable")
+        at = np.array(found.fill_null(-1), np.int64)
+        at[np.flatnonzero(at < 0)[order]] = len(self.known) + np.arange(len(new))
         new = pa.concat_arrays([joined, alone])
         ids = self.encode(calls + [" " + w for w in alone.to_pylist()], np.asarray(pc.binary_length(new)) + 1)
         self.known, self.ids = pa.concat_arrays([self.known, new]), pa.concat_arrays([self.ids, ids])
+        return at
 
 
 words_of = lru_cache(maxsize=2)(Words)
@@ -94,8 +103,7 @@ def token_ids(texts: pa.Array, definition: str) -> tuple[np.ndarray, np.ndarray]
         pieces = pc.split_pattern(texts, " ")
     bounds = np.asarray(pieces.offsets)
     words, coded = words_of(definition), pieces.values.dictionary_encode()
-    words.learn(coded.dictionary)
-    which = np.asarray(pc.index_in(coded.dictionary, value_set=words.known)).astype(np.int64)[np.asarray(coded.indices)]
+    which = words.places(coded.dictionary)[np.asarray(coded.indices)]
     # no space comes before the first word of a text
     first = pieces.values.take(pa.array(bounds[:-1]))
     which[bounds[:-1]] = len(words.known) + np.arange(len(first))

@@ -175,6 +175,24 @@ def test_words_tokenized_apart_give_the_ids_of_the_whole_text(monkeypatch):
         assert ids.tolist() == [i for e in expected for i in e]
 
 
+def test_words_are_tokenized_in_small_groups_and_keep_their_place():
+    import pyarrow as pa
+    words = token_files.Words(open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8").read())
+    model, calls = words.model, []
+
+    class Counting:
+        def encode_batch_fast(self, texts, **options):
+            calls.append(len(texts))
+            return model.encode_batch_fast(texts, **options)
+
+    words.model = Counting()
+    for first in (0, 15_000):
+        names = [f"word{i}" + "\n" * (i % 5_000 == 7) for i in range(first, first + 30_000)]
+        places = words.places(pa.array(names, pa.large_string()))
+        assert words.known.take(pa.array(places)).to_pylist() == names
+    assert len(words.known) == 45_000 and max(calls) <= token_files.CALLS_AT_ONCE
+
+
 def test_token_files_round_trip(spark, odd_docs, tmp_path):
     from tokenizers import Tokenizer
     definition = open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8").read()
