@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pandas as pd
@@ -14,7 +16,7 @@ from pyspark.sql import functions as F
 from statspark.functions.batches import parts_of
 from statspark.session import checkpoint_root
 
-__all__ = ["new_path", "parts_of", "text_bytes", "text_key", "tokenize", "write_table"]
+__all__ = ["batches_of", "new_path", "parts_of", "text_bytes", "text_key", "tokenize", "write_table"]
 
 
 def new_path(spark: SparkSession, name: str) -> str:
@@ -33,6 +35,25 @@ def write_table(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def batches_of(spark: SparkSession, rows: int) -> Iterator[None]:
+    """While this lasts, queries of the session hand Python at most ``rows`` rows at a time.
+
+    Every batch is held by the executor and by its Python worker, once for each
+    core.  A smaller limit of the session stays.
+    """
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    if 0 < int(before) <= rows:
+        yield
+        return
+    spark.conf.set(setting, rows)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def text_key(text: Column) -> Column:
     """A 128-bit digest that names a text: equal texts have equal keys, null counts as empty."""
     return F.md5(F.coalesce(text, F.lit("")).cast("binary"))

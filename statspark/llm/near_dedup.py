@@ -29,7 +29,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from statspark.llm.common import parts_of, tokenize, write_table
+from statspark.llm.common import batches_of, parts_of, tokenize, write_table
 from statspark.llm.components import connected
 from statspark.operators.joins import broadcast_if_small
 from statspark.session import ship_package
@@ -40,7 +40,9 @@ BANDS, ROWS = 20, 5
 # Documents of a bucket that meet all others, round by round, before the rest is filed under rare shingles.
 HEADS = (1, 8)
 # Bytes of text that a task cuts into shingles at a time.
-TEXT_BYTES = 8 << 20
+TEXT_BYTES = 2 << 20
+# Rows of texts, or pairs of texts, that Spark hands to Python at a time.
+BATCH_ROWS = 1000
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -258,6 +260,11 @@ def classify(docs: DataFrame, text: str = "text", out: str = "copies", min_simil
     is written once.  A column named ``out`` is replaced.
     """
     ship_package(docs.sparkSession)
+    with batches_of(docs.sparkSession, BATCH_ROWS):
+        return _classify(docs, text, out, min_similarity, name)
+
+
+def _classify(docs: DataFrame, text: str, out: str, min_similarity: float, name: str) -> DataFrame:
     numbered = docs.drop(out).withColumns({
         "__row": F.monotonically_increasing_id(),
         "__key": F.md5(F.coalesce(F.col(text), F.lit("")).cast("binary")),

@@ -16,7 +16,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from statspark.llm import (components, decontaminate, licences, lm_score, near_dedup, packing, patterns, pii, quality,
+from statspark.llm import (common, components, decontaminate, licences, lm_score, near_dedup, packing, patterns, pii, quality,
                            range_coder, repeats, sharding, suffix_sort, token_files)
 
 SCHEMA = "doc_id long, text string, lang string, source string, key string"
@@ -349,6 +349,34 @@ def test_similar_texts_meet_under_a_rare_shingle(spark):
     assert len(similar) > 300 and similar <= met
 
 
+def test_python_gets_batches_of_limited_length(spark):
+    def lengths(batches):
+        for batch in batches:
+            yield batch.slice(0, 1).set_column(0, "id", [[batch.num_rows]])
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    with common.batches_of(spark, 10):
+        found = [r["id"] for r in spark.range(0, 95, 1, 2).mapInArrow(lengths, "id long").collect()]
+        with common.batches_of(spark, 20):
+            assert spark.conf.get(setting) == "10"
+    assert sum(found) == 95 and max(found) == 10
+    assert spark.conf.get(setting) == before
+
+
+def test_near_duplicates_take_little_memory_for_a_large_batch():
+    import tracemalloc
+    import pyarrow as pa
+    r = random.Random(6)
+    pool = words(4, 500).split()
+    texts = pa.array([" ".join(r.choices(pool, k=20000)) for _ in range(60)])
+    tracemalloc.start()
+    try:
+        near_dedup.similarities(texts[:30], texts[30:])
+        assert tracemalloc.get_traced_memory()[1] < 75 << 20
+    finally:
+        tracemalloc.stop()
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.range(200).select(F.col("id").alias("a"), (F.col("id") + 1).alias("b")).where("a <> 99")
     found = components.connected(links).groupBy("component").count().collect()
