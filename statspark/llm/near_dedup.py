@@ -16,7 +16,8 @@ rest, so work follows the documents, not their pairs.
 
 Texts of one template fill buckets with many classes that never merge.  They are
 filed anew under their rarest shingles, where any two similar texts must meet,
-and compared until nothing is left to compare.
+and compared until nothing is left to compare.  Bit maps of their shingles tell
+most unlike texts apart before the texts themselves are fetched.
 """
 
 from __future__ import annotations
@@ -43,6 +44,8 @@ HEADS = (1, 8)
 TEXT_BYTES = 2 << 20
 # Rows of texts, or pairs of texts, that Spark hands to Python at a time.
 BATCH_ROWS = 1000
+# 64-bit words in the bit map of a text's shingles.
+MAP_WORDS = 32
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -157,6 +160,48 @@ def _similarities(first: pa.Array, second: pa.Array) -> pa.Array:
     return pa.array([similarity(bags[a], bags[b]) for a, b in pairs], pa.float64())
 
 
+def bit_maps(texts: pa.Array) -> pa.Array:
+    """A bit map of each text's shingles, as ``MAP_WORDS`` numbers ``m0``, ``m1`` and so on.
+
+    ``least`` is the smallest share that a shingle can have in its text, and
+    ``filled`` the share that the text has at least, counting one shingle a bit.
+    """
+    return pa.concat_arrays([_bit_maps(texts[a:b]) for a, b in parts_of(_n_bytes(texts), TEXT_BYTES)])
+
+
+def _bit_maps(texts: pa.Array) -> pa.Array:
+    shingles, weights, owner = shingle_bags(*tokenize(texts))
+    maps = np.zeros((MAP_WORDS, len(texts)), np.uint64)
+    bit = shingles % np.uint64(MAP_WORDS * 64)
+    np.bitwise_or.at(maps, ((bit >> np.uint64(6)).astype(np.int64), owner), np.uint64(1) << (bit & np.uint64(63)))
+    least = 1 / np.maximum(np.bincount(owner, weights, len(texts)), 1)
+    filled = np.bitwise_count(maps).sum(axis=0, dtype=np.int64) * least
+    return pa.StructArray.from_arrays([pa.array(x) for x in (least, filled, *maps.view(np.int64))],
+                                      ["least", "filled", *(f"m{i}" for i in range(MAP_WORDS))])
+
+
+def _with_bit_maps(texts: DataFrame, rows: DataFrame) -> DataFrame:
+    """``rows`` with the fields of their texts' bit maps as columns."""
+    fields = ", ".join(["least double", "filled double", *(f"m{i} long" for i in range(MAP_WORDS))])
+    maps = rows.join(texts, "row").withColumn("map", F.arrow_udf(bit_maps, fields)("text"))
+    return maps.select(*rows.columns, "map.*")
+
+
+def _may_be_alike(min_similarity: float) -> Column:
+    """Whether two texts that meet under a rare shingle can be similar; true for all that are.
+
+    The common shares p and q of similar texts have 1/p + 1/q <= 1 + 1/t and
+    so p + q >= 4t/(1+t): what they do not share is at most 2(1-t)/(1+t)
+    together.  All that comes ``before`` their first common shingle is not
+    shared, nor is at least one shingle for each bit set in one map only.
+    """
+    most = 2 * (1 - min_similarity) / (1 + min_similarity) + 1e-9
+    both = sum((F.bit_count(F.col(f"m{i}").bitwiseAND(F.col(f"m{i}_a"))) for i in range(1, MAP_WORDS)),
+               F.bit_count(F.col("m0").bitwiseAND(F.col("m0_a"))))
+    apart = F.col("filled") + F.col("filled_a") - both * (F.col("least") + F.col("least_a"))
+    return (F.col("before") + F.col("before_a") <= most) & (apart <= most)
+
+
 def _shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """``(row, bucket, share)``: each distinct shingle of a text as a bucket, with its share of the text's weight."""
     for batch in batches:
@@ -176,7 +221,7 @@ def _rare_shingles(texts: DataFrame, rows: DataFrame, min_similarity: float) ->
     1/p + 1/q <= 1 + 1/t, so one share is at least 2t/(1+t) and the other at
     least t.  Sorted from rare to frequent, the first common shingle thus
     begins within the first (1-t)/(1+t) of one text (``early``) and within
-    the first 1-t of the other.
+    the first 1-t of the other.  ``before`` is the share that precedes it.
     """
     t, slack = min_similarity, 1e-9
     shares = texts.join(rows.select("row"), "row").select("row", "text").mapInArrow(
@@ -185,7 +230,7 @@ def _rare_shingles(texts: DataFrame, rows: DataFrame, min_similarity: float) ->
     rarest_first = Window.partitionBy("row").orderBy("n", "bucket").rowsBetween(Window.unboundedPreceding, 0)
     return (counted.withColumn("before", F.sum("share").over(rarest_first) - F.col("share"))
             .where((F.col("before") <= 1 - t + slack) & (F.col("n") > 1))
-            .select("bucket", "row", (F.col("before") <= (1 - t) / (1 + t) + slack).alias("early"))
+            .select("bucket", "row", "before", (F.col("before") <= (1 - t) / (1 + t) + slack).alias("early"))
             .join(rows, "row"))
 
 
@@ -197,28 +242,31 @@ def _still_open(buckets: DataFrame, name: str) -> DataFrame:
 
 
 def _meet_heads(texts: DataFrame, buckets: DataFrame, chosen: int, min_similarity: float,
-                name: str) -> tuple[DataFrame, DataFrame]:
+                name: str, worth: Column | None = None) -> tuple[DataFrame, DataFrame]:
     """Compare the first ``chosen`` rows of every bucket with all later ones of other classes.
 
+    ``worth`` tells from the columns of two rows, those of the first one ending
+    in ``_a``, whether their texts need comparing.
+
     Returns the merged classes as ``(node, component)`` and the buckets still
     open.  The first rows have then met everything and leave.
     """
     ranked = buckets.withColumn("n", F.row_number().over(
         Window.partitionBy("bucket").orderBy(F.desc("size"), "row")))
+    others = [c for c in buckets.columns if c != "bucket"]
     heads = write_table(ranked.where(F.col("n") <= chosen).select(
-        "bucket", F.col("row").alias("a"), F.col("size").alias("size_a"), F.col("class").alias("class_a"),
-        F.col("early").alias("early_a")), name)
-    met = (buckets.select("bucket", F.col("row").alias("b"), "size", F.col("class").alias("class_b"), "early")
-           .join(heads, "bucket")
-           .where("class_a <> class_b and (early or early_a) and (size < size_a or size = size_a and a < b)")
-           .select("a", "b", "class_a", "class_b").distinct())
+        "bucket", *[F.col(c).alias(f"{c}_a") for c in others]), name)
+    met = (buckets.join(heads, "bucket")
+           .where("class_a <> class and (early or early_a) and (size < size_a or size = size_a and row_a < row)")
+           .where(F.lit(True) if worth is None else worth)
+           .select(F.col("row_a").alias("a"), F.col("row").alias("b"), "class_a", F.col("class").alias("class_b")).distinct())
     pairs = met.join(texts.toDF("b", "text_b"), "b").join(texts.toDF("a", "text_a"), "a")
     alike = F.arrow_udf(similarities, "double")("text_a", "text_b") >= min_similarity
     merged = connected(pairs.withColumn("alike", alike).where("alike").select(
         F.col("class_a").alias("a"), F.col("class_b").alias("b")), name)
-    rest = (buckets.join(heads.select("bucket", F.col("a").alias("row")), ["bucket", "row"], "left_anti")
+    rest = (buckets.join(heads.select("bucket", F.col("row_a").alias("row")), ["bucket", "row"], "left_anti")
             .join(merged.withColumnRenamed("node", "class"), "class", "left")
-            .select("bucket", "row", "size", "early", F.coalesce("component", "class").alias("class")))
+            .withColumn("class", F.coalesce("component", "class")).select(buckets.columns))
     return merged, _still_open(rest, name)
 
 
@@ -240,10 +288,10 @@ def _merge_classes(texts: DataFrame, buckets: DataFrame, min_similarity: float,
         merged, buckets = _meet_heads(texts, buckets, chosen, min_similarity, name)
         merges.append(merged)
     if not buckets.isEmpty():
-        rows = write_table(buckets.select("row", "size", "class").distinct(), name)
+        rows = write_table(_with_bit_maps(texts, buckets.select("row", "size", "class").distinct()), name)
         buckets = _still_open(write_table(_rare_shingles(texts, rows, min_similarity), name), name)
     while not buckets.isEmpty():
-        merged, buckets = _meet_heads(texts, buckets, chosen, min_similarity, name)
+        merged, buckets = _meet_heads(texts, buckets, chosen, min_similarity, name, _may_be_alike(min_similarity))
         merges.append(merged)
         chosen *= 64
     return merges

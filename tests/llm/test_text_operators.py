@@ -349,10 +349,36 @@ def test_similar_texts_meet_under_a_rare_shingle(spark):
     assert len(similar) > 300 and similar <= met
 
 
+def test_texts_of_one_template_are_told_apart_before_they_are_compared(spark):
+    import pyarrow as pa
+    r = random.Random(5)
+    template = words(1, 300).split()
+    texts = []
+    for i in range(60):
+        own = list(template)
+        for k in r.sample(range(300), r.choice((1, 3, 6, 9, 12, 15))):
+            own[k] = f"own{i}x{k}"
+        texts.append(" ".join(own + own[:r.choice((0, 0, 40))]))
+    rows = spark.createDataFrame(list(enumerate(texts)), "row long, text string")
+    mapped = near_dedup._with_bit_maps(rows, rows.selectExpr("row", "1L as size", "row as class"))
+    filed = near_dedup._rare_shingles(rows, mapped, 0.8)
+    meet = filed.join(filed.select("bucket", *[F.col(c).alias(f"{c}_a") for c in filed.columns if c != "bucket"]), "bucket")
+    meet = meet.where("row_a < row and (early or early_a)")
+    met = {tuple(p) for p in meet.select("row_a", "row").distinct().collect()}
+    left = {tuple(p) for p in meet.where(near_dedup._may_be_alike(0.8)).select("row_a", "row").distinct().collect()}
+    pairs = [(a, b) for a in range(len(texts)) for b in range(a + 1, len(texts))]
+    alike = near_dedup.similarities(*(pa.array([texts[p[k]] for p in pairs]) for k in (0, 1))).to_pylist()
+    similar = {p for p, s in zip(pairs, alike) if s >= 0.8}
+    assert len(similar) > 100 and similar <= left
+    assert len(left - similar) < len(met - similar) / 2
+
+
 def test_python_gets_batches_of_limited_length(spark):
+    import pyarrow as pa
+
     def lengths(batches):
         for batch in batches:
-            yield batch.slice(0, 1).set_column(0, "id", [[batch.num_rows]])
+            yield pa.RecordBatch.from_pydict({"id": [batch.num_rows]})
     setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
     before = spark.conf.get(setting)
     with common.batches_of(spark, 10):
