@@ -21,6 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from statspark.llm import range_coder
 from statspark.llm.common import parts_of
@@ -32,22 +33,38 @@ TEXT_BYTES = 4 << 20
 BLOCKS = "part int, block int, n_ids long, sizes array<int>, ids binary"
 # Everything that some tokenizer may take for white space.
 BLANK = r"[\t-\r\x1c- \x{85}\p{Z}]"
-# A space inside a run of white space, and a word that white space ends.
+# A space inside a run of white space.
 RUN = rf"{BLANK} ({BLANK}|\z)"
-LOOSE = rf"(^|{BLANK})\z"
 APART = re.compile(r"(?<=\S) (?=\S)")
+# Latin letters, which every tokenizer takes for letters, and what may follow them in a word: no letter.
+LATIN = "A-Za-zÀ-ÖØ-öø-ɏ"
+PARTS = rf"(?s)^(?P<letters>(?: ?[{LATIN}]+)?)(?P<rest>(?:[\x00-@\[-`{{-\x7f].*)?)\z"
+LETTERS = rf"^ ?[{LATIN}]*\z"
 WORDS_A_CALL = 200
 CALLS_AT_ONCE = 100
-KNOWN_BYTES = 64 << 20
+# Parts of words, and their ids, that a task keeps.
+KNOWN_BYTES = 16 << 20
+
+
+def byte_names() -> np.ndarray:
+    """The character that stands for each byte in a byte-level vocabulary; a line end stays one."""
+    shown = np.isin(np.arange(256), [*range(33, 127), *range(161, 173), *range(174, 256)])
+    names = np.where(shown, np.arange(256), 255 + np.cumsum(~shown))
+    names[ord("\n")] = ord("\n")
+    return names.astype("<u2")
 
 
 class Words:
-    """Tokenizes words that follow a space and keeps their ids, up to ``KNOWN_BYTES`` of words."""
+    """Tokenizes words, or parts that a tokenizer never joins, and keeps their ids, up to ``KNOWN_BYTES``."""
 
     def __init__(self, definition: str):
         # Spark already runs a task on every core
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.model = Tokenizer.from_str(definition)
+        # letters need no cutting, which takes longer than the rest of the work
+        self.uncut = Tokenizer(self.model.model)
+        self.uncut.pre_tokenizer = WhitespaceSplit()
+        self.names = byte_names()
         top = max(self.model.get_vocab().values(), default=-1)
         self.width = np.array([len(self.model.id_to_token(i) or "") for i in range(top + 1)], np.int64)
         self._forget()
@@ -56,39 +73,54 @@ class Words:
         self.known = pa.array([], pa.large_string())
         self.ids = pa.array([], pa.large_list(pa.int32()))
 
-    def encode(self, calls: list[str], n_bytes: np.ndarray) -> pa.LargeListArray:
-        """Ids of the words in ``calls``; the bytes that the ids stand for tell where each word ends."""
+    def encode(self, letters: pa.LargeStringArray, others: pa.LargeStringArray) -> pa.LargeListArray:
+        """Ids of all ``letters`` and then all ``others``; the bytes that the ids stand for tell where each word ends."""
+        bounds = pa.array([*range(0, len(letters), WORDS_A_CALL), len(letters)], pa.int64())
+        lines = pc.binary_join(pa.LargeListArray.from_arrays(bounds, letters), pa.scalar("\n", pa.large_string())).to_pylist()
+        named = [self.names[np.frombuffer(line.encode(), np.uint8)].tobytes().decode("utf-16-le") for line in lines]
         # what the tokenizer returns takes far more memory than the ids
-        groups = (self.model.encode_batch_fast(calls[at:at + CALLS_AT_ONCE], add_special_tokens=False)
+        groups = (model.encode_batch_fast(calls[at:at + CALLS_AT_ONCE], add_special_tokens=False)
+                  for model, calls in ((self.uncut, named), (self.model, others.to_pylist()))
                   for at in range(0, len(calls), CALLS_AT_ONCE))
         ids = np.fromiter(chain.from_iterable(e.ids for coded in groups for e in coded), np.int32)
+        n_bytes = np.concatenate([pc.binary_length(letters), pc.binary_length(others)])
         ends = np.searchsorted(np.cumsum(self.width[ids]), np.cumsum(n_bytes), side="right")
         return pa.LargeListArray.from_arrays(pa.array(np.append(0, ends), pa.int64()), pa.array(ids))
 
     def places(self, words: pa.LargeStringArray) -> np.ndarray:
         """Where the ids of each of these distinct words are kept; new words are tokenized."""
+        if self.known.nbytes + self.ids.nbytes > KNOWN_BYTES:
+            self._forget()
         found = pc.index_in(words, value_set=self.known)
         new = words.filter(found.is_null())
-        if self.known.nbytes + new.nbytes > KNOWN_BYTES:
-            self._forget()
-            found, new = pa.nulls(len(words), pa.int32()), words
-        # white space at the end of a word would run into the next word's space
-        loose = pc.match_substring_regex(new, LOOSE)
-        joined, alone = new.filter(pc.invert(loose)), new.filter(loose)
-        names = joined.to_pylist()
-        calls = [" " + " ".join(names[at:at + WORDS_A_CALL]) for at in range(0, len(names), WORDS_A_CALL)]
-        order = np.argsort(np.asarray(loose), kind="stable")
+        plain = pc.match_substring_regex(new, LETTERS)
+        letters, others = new.filter(plain), new.filter(pc.invert(plain))
+        order = np.argsort(~np.asarray(plain), kind="stable")
         at = np.array(found.fill_null(-1), np.int64)
         at[np.flatnonzero(at < 0)[order]] = len(self.known) + np.arange(len(new))
-        new = pa.concat_arrays([joined, alone])
-        ids = self.encode(calls + [" " + w for w in alone.to_pylist()], np.asarray(pc.binary_length(new)) + 1)
-        self.known, self.ids = pa.concat_arrays([self.known, new]), pa.concat_arrays([self.ids, ids])
+        self.ids = pa.concat_arrays([self.ids, self.encode(letters, others)])
+        self.known = pa.concat_arrays([self.known, letters, others])
         return at
 
 
 words_of = lru_cache(maxsize=2)(Words)
 
 
+def word_ids(words: pa.LargeStringArray, definition: str) -> pa.LargeListArray:
+    """Ids of each word; a space before it is part of the word.
+
+    A byte-level tokenizer never joins letters with what follows them, and
+    many words differ in nothing else, so the two parts are tokenized apart.
+    """
+    parts = pc.extract_regex(words, PARTS)
+    letters, rest = (pc.struct_field(parts, name) for name in ("letters", "rest"))
+    coded = pa.concat_arrays([letters.fill_null(""), pc.coalesce(rest, words)]).dictionary_encode()
+    known = words_of(definition)
+    at = known.places(coded.dictionary)[np.asarray(coded.indices)]
+    found = known.ids.take(pa.array(at.reshape(2, -1).T.ravel()))
+    return pa.LargeListArray.from_arrays(pa.array(np.asarray(found.offsets)[::2]), found.values)
+
+
 def token_ids(texts: pa.Array, definition: str) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all texts, one after the other, and their number for each text.
 
@@ -102,13 +134,13 @@ def token_ids(texts: pa.Array, definition: str) -> tuple[np.ndarray, np.ndarray]
     else:
         pieces = pc.split_pattern(texts, " ")
     bounds = np.asarray(pieces.offsets)
-    words, coded = words_of(definition), pieces.values.dictionary_encode()
-    which = words.places(coded.dictionary)[np.asarray(coded.indices)]
+    coded = pieces.values.dictionary_encode()
+    which = np.array(coded.indices)
     # no space comes before the first word of a text
-    first = pieces.values.take(pa.array(bounds[:-1]))
-    which[bounds[:-1]] = len(words.known) + np.arange(len(first))
-    ids = pa.concat_arrays([words.ids, words.encode(first.to_pylist(), np.asarray(pc.binary_length(first)))])
-    found = ids.take(pa.array(which))
+    which[bounds[:-1]] = len(coded.dictionary) + np.arange(len(texts))
+    space, nothing = (pa.scalar(s, pa.large_string()) for s in (" ", ""))
+    spaced = pc.binary_join_element_wise(nothing, coded.dictionary, space)
+    found = word_ids(pa.concat_arrays([spaced, pieces.values.take(pa.array(bounds[:-1]))]), definition).take(pa.array(which))
     return np.asarray(found.flatten()), np.diff(np.asarray(found.offsets)[bounds])
 
 

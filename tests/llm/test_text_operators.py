@@ -193,6 +193,23 @@ def test_words_are_tokenized_in_small_groups_and_keep_their_place():
     assert len(words.known) == 45_000 and max(calls) <= token_files.CALLS_AT_ONCE
 
 
+def test_kept_words_and_their_ids_stay_within_the_bound(monkeypatch):
+    import pyarrow as pa
+    monkeypatch.setattr(token_files, "KNOWN_BYTES", 200_000)
+    words = token_files.Words(open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8").read())
+    for first in range(0, 20_000, 1000):
+        words.places(pa.array([f"word{i}" for i in range(first, first + 1000)], pa.large_string()))
+        assert words.known.nbytes + words.ids.nbytes < 250_000
+
+
+def test_words_that_differ_in_punctuation_are_tokenized_once():
+    import pyarrow as pa
+    token_files.words_of.cache_clear()
+    definition = open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8").read()
+    token_files.token_ids(pa.array(["été, été. été! été"]), definition)
+    assert sorted(token_files.words_of(definition).known.to_pylist()) == ["", " été", "!", ",", ".", "été"]
+
+
 def test_token_files_round_trip(spark, odd_docs, tmp_path):
     from tokenizers import Tokenizer
     definition = open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8").read()
