face_fullsize_basis: find the span of wide vectors by products, not by tall QRs

Symptom: Learning the basis of full-size photographs spends most of its time in the tasks that reduce the images to the rows that span them.
Evidence: On 7,956 images, reducing them took 47 s of task time and merging the two results 21 s. Timed alone, a QR of 256 vectors of 32,256 pixels takes 1.5 s, while all of their products take 0.07 s.
Fix: New directions now come from the products of the vectors' remainders. Products hold lengths to half of the digits, so what is left is looked at again until nothing noticeable remains; short directions are kept as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1327 -> 1196 s, shuffle 0.43 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 83 -> 79 s, peak JVM execution memory of a task 135 -> 135 MB; at 6 GB of input CPU 5743 -> 4546 s, shuffle 2.57 -> 2.57 GB, spill 0.00 -> 0.00 GB, read 1.90 -> 1.90 GB, longest task 324 -> 275 s, peak JVM execution memory of a task 405 -> 405 MB; with hot keys, at 1 GB of input CPU 1540 -> 1139 s, shuffle 0.43 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 96 -> 72 s, peak JVM execution memory of a task 135 -> 135 MB.

@@ -62,6 +62,17 @@ def _vectors(rows: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1) * rows.shape[1], pa.int32()), pa.array(rows.ravel()))
 
 
+def _directions(rows: np.ndarray, short: float = 0.0) -> np.ndarray:
+    """Orthonormal rows that span ``rows``, but for directions in which these are no longer than ``short``.
+
+    They come from the products of the rows, which for long rows take far less time than a QR.  Products hold
+    lengths to half of the digits only, so directions a million times shorter than the longest are left out too.
+    """
+    squares, turned = np.linalg.eigh(rows @ rows.T)
+    long = squares > max(short ** 2, 1e-12 * squares[-1])
+    return (turned[:, long] / np.sqrt(squares[long])).T @ rows
+
+
 class _Span:
     """Rows ``factor @ basis`` with the same products ``XᵀX`` as all rows added; ``basis`` has orthonormal rows."""
 
@@ -71,22 +82,22 @@ class _Span:
     def add(self, rows: np.ndarray, most: int) -> bool:
         """Add ``rows``, unless they would widen the span beyond ``most`` dimensions."""
         longest = max(self.longest, np.linalg.norm(rows, axis=1).max(initial=0.0))
-        inside = rows @ self.basis.T
-        outside = rows - inside @ self.basis
-        far = np.linalg.norm(outside, axis=1) > 1e-3 * RCOND * longest
-        new = np.zeros((len(rows), 0))
-        if far.any():
-            q, r = np.linalg.qr(outside[far].T)
-            u, s, _ = np.linalg.svd(r, full_matrices=False)
-            found = (q @ u[:, s > 1e-3 * RCOND * longest]).T
-            if len(self.basis) + len(found) > most:
+        short = 1e-3 * RCOND * longest
+        basis, parts = self.basis, [rows @ self.basis.T]
+        outside = rows - parts[0] @ basis
+        while (far := np.linalg.norm(outside, axis=1) > short).any():
+            found = _directions(outside[far], short)
+            if not len(found):
+                break
+            if len(basis) + len(found) > most:
                 return False
             # short remainders still lean towards the basis; a second pass sets them upright
-            found = np.linalg.qr((found - (found @ self.basis.T) @ self.basis).T)[0].T
-            new = outside @ found.T
-            self.basis = np.concatenate([self.basis, found])
-        before = np.pad(self.factor, ((0, 0), (0, new.shape[1])))
-        self.factor = np.linalg.qr(np.concatenate([before, np.hstack([inside, new])]), mode="r")
+            found = _directions(found - (found @ basis.T) @ basis)
+            parts.append(outside @ found.T)
+            outside -= parts[-1] @ found
+            basis = np.concatenate([basis, found])
+        before = np.pad(self.factor, ((0, 0), (0, len(basis) - len(self.basis))))
+        self.basis, self.factor = basis, np.linalg.qr(np.concatenate([before, np.hstack(parts)]), mode="r")
         self.longest = longest
         return True
 

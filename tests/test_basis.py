@@ -196,6 +196,22 @@ def test_many_rows_of_a_small_span_need_no_sweeps(spark, tmp_path, monkeypatch):
     assert np.allclose([r["vector"] for r in table][:6], orient(vt[:6]), atol=1e-6)
 
 
+def test_span_keeps_short_directions_without_a_qr_over_the_width(monkeypatch):
+    rng = np.random.default_rng(5)
+    lengths = np.array([1e3, 1.0, 1e-3, 1e-5, 1e-6])
+    # directions a billion times shorter than the longest, repeated rows and rows of zeros
+    rows = (rng.normal(size=(40, 5)) * lengths) @ np.linalg.qr(rng.normal(size=(300, 5)))[0].T
+    rows = np.concatenate([rows, rows[:7], np.zeros((3, 300))])
+    qr, seen = np.linalg.qr, []
+    monkeypatch.setattr(np.linalg, "qr", lambda a, mode="reduced": seen.append(len(a)) or qr(a, mode=mode))
+    span = wide_basis._Span(300)
+    assert all(span.add(rows[i:i + 10], 5) for i in range(0, len(rows), 10))
+    assert np.allclose(span.basis @ span.basis.T, np.eye(5), atol=1e-13) and max(seen) < 300
+    out = np.vstack([np.vstack(b["vector"].to_numpy(zero_copy_only=False)) for b in span.batches()])
+    assert np.linalg.norm(out, axis=1) == pytest.approx(np.linalg.svd(rows, compute_uv=False)[:5], rel=1e-5)
+    assert not span.add(rng.normal(size=(1, 300)), 5) and len(span.basis) == 5
+
+
 def test_holdout_reconstruction_matches_numpy(spark):
     from statspark.plans.reconstruction import holdout_reconstruction
     rng = np.random.default_rng(7)
