face_fullsize_basis: look for missing numbers with a built-in, not with a lambda

Symptom: Before a basis is learned, the mean of the vectors takes more time than reducing them does.
Evidence: For 7,956 images of 32,256 pixels the mean took 37 s of task time, 35 s of it JVM CPU. A lambda looked at each number twice for nulls and NaN, and is interpreted, not compiled.
Fix: arrays_overlap now finds a null or NaN in one call for each vector. Nulls, NaN and vectors of different lengths give the same errors as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1327 -> 1196 s, shuffle 0.43 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 83 -> 79 s, peak JVM execution memory of a task 135 -> 135 MB; at 6 GB of input CPU 5743 -> 4546 s, shuffle 2.57 -> 2.57 GB, spill 0.00 -> 0.00 GB, read 1.90 -> 1.90 GB, longest task 324 -> 275 s, peak JVM execution memory of a task 405 -> 405 MB; with hot keys, at 1 GB of input CPU 1540 -> 1139 s, shuffle 0.43 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 96 -> 72 s, peak JVM execution memory of a task 135 -> 135 MB.

@@ -184,11 +184,11 @@ def vector_width(df: DataFrame, col: str) -> int:
 def checked_mean(df: DataFrame, col: str) -> tuple[int, np.ndarray, int]:
     """Vector width, mean and row count in one pass, rejecting nulls, NaN and ragged rows."""
     v = F.col(col)
-    bad = v.isNull() | F.exists(v, lambda x: x.isNull() | F.isnan(x))
-    clean = F.when(~bad, array_to_vector(v))
+    # true with a NaN, null with a null; looking at each number in a lambda takes longer than the mean itself
+    bad = F.coalesce(F.arrays_overlap(v, F.array(F.lit(float("nan")))), F.lit(True))
     try:
         row = df.agg(F.count_if(bad).alias("bad"), F.min(F.size(v)).alias("lo"), F.max(F.size(v)).alias("hi"),
-                     Summarizer.metrics("mean", "count").summary(clean).alias("s")).first()
+                     Summarizer.metrics("mean", "count").summary(array_to_vector(v)).alias("s")).first()
     except Exception:
         # nulls or vectors of different lengths make the mean fail; say so plainly
         if df.where(bad).limit(1).count():

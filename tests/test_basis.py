@@ -136,6 +136,16 @@ def test_basis_rejects_ragged_or_null_rows(spark):
         basis_fit(df, "v")
 
 
+def test_missing_numbers_are_found_without_a_lambda_for_each(spark, monkeypatch):
+    monkeypatch.setattr(basis_module.F, "exists", None)
+    nan = float("nan")
+    for rows in ([[nan], [1.0]], [[1.0, 2.0], [3.0, nan]], [[1.0, None], [1.0, 2.0]], [None, [1.0, 2.0]], [[1.0, 2.0], [1.0, None, 3.0]]):
+        with pytest.raises(ValueError, match="null or NaN"):
+            basis_module.checked_mean(spark.createDataFrame([(r,) for r in rows], "v array<double>"), "v")
+    width, mean, n = basis_module.checked_mean(_frame(spark, [[1, -0.0], [3, 0], [3, 0]], parts=2), "v")
+    assert (width, mean.tolist(), n) == (2, [pytest.approx(7 / 3), 0.0], 3)
+
+
 def test_wide_vectors_with_few_samples_are_exact(spark):
     rng = np.random.default_rng(8)
     d = 4200
