face_subject_nearest: shuffle the pixels once, and merge factors without a shuffle

Symptom: With ten times the images the query shuffles over eight times as much, and every subject more is measured against every held-out image.
Evidence: On 8,024 images 92 MB were shuffled: 21 MB of pixels for deduplication and the same again for a join, 34 MB for the triangular factors of the basis, and 14 MB because the subjects' points were worked out twice. Measuring 1,500 images against 1,300 points of 600 weights took 2.8 s.
Fix: Places in a subject are found from the narrow columns, so deduplication and join share one shuffle of the pixels. Tasks read the factors to merge from where they were written. Points are worked out once. Products rule out far points, and only the points left are measured exactly, so ties are settled as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 375 -> 280 s, shuffle 0.72 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.16 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 67 -> 74 MB; at 6 GB of input CPU 3623 -> 650 s, shuffle 4.85 -> 2.41 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.95 GB, longest task 153 -> 7 s, peak JVM execution memory of a task 237 -> 237 MB; with hot keys, at 1 GB of input CPU 356 -> 258 s, shuffle 0.72 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.16 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 67 -> 74 MB.

@@ -148,17 +148,16 @@ def _merge_r(d: int):
 
 def tsqr_r(df: DataFrame, col: str, d: int, mean: np.ndarray) -> np.ndarray:
     """Upper-triangular ``R`` of the centred rows (``Xc = Q R``) by tree TSQR."""
-    # each level holds at most d rows per group; it is written out so the next
-    # level (and the final collect) never recomputes the QR of the raw rows
+    # each level is written out, so the next one (and the final collect) never recomputes the QR of the raw
+    # rows, and its tasks read the factors of several earlier ones from there without a shuffle
     ship_package(df.sparkSession)
     level = materialize(df.select(col).mapInPandas(_partition_r(col, d, mean), _R_SCHEMA))
-    while level.select("grp").distinct().count() > 1:
-        level = materialize(level.withColumn("grp", F.floor(F.col("grp") / MERGE_FAN_IN).cast("long"))
-                            .groupBy("grp").applyInPandas(_merge_r(d), _R_SCHEMA))
-    rows = level.orderBy("row").collect()
-    if not rows:
+    while (tasks := level.rdd.getNumPartitions()) > 1:
+        level = materialize(level.coalesce(-(-tasks // MERGE_FAN_IN)).mapInPandas(_partition_r("vals", d, np.zeros(d)), _R_SCHEMA))
+    rows = level.select("vals").toArrow()["vals"].combine_chunks()
+    if not len(rows):
         raise ValueError("SVD of an empty set of vectors")
-    return np.vstack([np.asarray(r["vals"], dtype=float) for r in rows])
+    return np.asarray(rows.flatten()).reshape(len(rows), d)
 
 
 def orient(components: np.ndarray) -> np.ndarray:

@@ -10,7 +10,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statspark.session import ship_package
+from statspark.functions.batches import PIECE_VALUES
+from statspark.session import materialize, ship_package
 
 # Numbers in one block of centres: 64 MB of doubles in every task.
 BLOCK_VALUES = 1 << 23
@@ -27,6 +28,8 @@ def nearest_centres(rows: DataFrame, key: str, vector: str, centres: DataFrame,
     """
     spark = rows.sparkSession
     ship_package(spark)
+    # every block reads the centres again, so they are worked out once
+    centres = materialize(centres.select(centre, point))
     n, width = centres.agg(F.count(F.lit(1)), F.max(F.size(point))).first()
     blocks = max(1, -(-n * (width or 1) // block_values))
     kinds = f"{key} {rows.schema[key].dataType.simpleString()}, {centre} {centres.schema[centre].dataType.simpleString()}, squared double"
@@ -49,11 +52,21 @@ def nearest_centres(rows: DataFrame, key: str, vector: str, centres: DataFrame,
 def _nearest(key: str, vector: str, centre: str, block_of):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names, points = block_of.value
+        squares, step = (points ** 2).sum(axis=1), max(1, PIECE_VALUES // len(points))
+        rounding = 4 * points.shape[1] * np.finfo(float).eps
         for batch in batches:
             own = np.asarray(batch[vector].flatten()).reshape(batch.num_rows, -1)
-            # differences, not products, so that equal distances compare as equal
-            squared = [((points - v) ** 2).sum(axis=1) for v in own]
-            at = np.array([s.argmin() for s in squared], np.int64)
-            yield pa.record_batch([batch[key], names.take(pa.array(at)), pa.array([s[i] for s, i in zip(squared, at)], pa.float64())],
-                                  [key, centre, "squared"])
+            at, squared = np.zeros(len(own), np.int64), np.zeros(len(own))
+            for i in range(0, len(own), step):
+                part = own[i:i + step]
+                # products tell the distances of all centres up to rounding
+                about = squares - 2 * part @ points.T
+                unsure = rounding * (np.sqrt(squares.max()) + np.linalg.norm(part, axis=1)) ** 2
+                close = ~(about > (about.min(axis=1) + unsure)[:, None])
+                for j, v in enumerate(part):
+                    # differences, not products, so that equal distances compare as equal
+                    few = np.flatnonzero(close[j])
+                    exact = ((points[few] - v) ** 2).sum(axis=1)
+                    at[i + j], squared[i + j] = few[exact.argmin()], exact.min()
+            yield pa.record_batch([batch[key], names.take(pa.array(at)), pa.array(squared)], [key, centre, "squared"])
     return run

@@ -298,7 +298,8 @@ def face_subject_nearest(spark: SparkSession, data_dir: str, every: int = 5, thr
     sorted in one task.  A subject's point is the mean of its training images'
     weights on the basis of rank ``threshold``.
     """
-    images = materialize(valid_images(spark, data_dir).select(KEY, "subject_id", "shot_no", "pixels"))
+    # places come from the narrow columns, so that the pixels are shuffled once: by image, for dedup and join alike
+    images = valid_images(spark, data_dir).select(KEY, "subject_id", "shot_no", "pixels")
     placed = materialize(global_row_number(images.drop("pixels"), ["subject_id", "shot_no", KEY], "place"))
     first = placed.groupBy("subject_id").agg(F.min("place").alias("first"))
     held = placed.join(first, "subject_id").select(KEY, ((F.col("place") - F.col("first") + 1) % every == 0).alias("held"))

@@ -7,11 +7,12 @@ from types import SimpleNamespace
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from statspark.functions import batches
 from statspark.operators import basis as basis_module
-from statspark.operators import wide_basis
+from statspark.operators import nearest, wide_basis
 from statspark.operators.basis import (
     basis_fit,
     basis_fit_approx,
@@ -146,6 +147,20 @@ def test_missing_numbers_are_found_without_a_lambda_for_each(spark, monkeypatch)
     assert (width, mean.tolist(), n) == (2, [pytest.approx(7 / 3), 0.0], 3)
 
 
+def test_factors_merge_without_a_shuffle(spark, monkeypatch):
+    plans, store = [], basis_module.materialize
+    monkeypatch.setattr(basis_module, "materialize", lambda df: plans.append(df._jdf.queryExecution().toString()) or store(df))
+    x = np.random.default_rng(6).normal(size=(60, 4))
+    # some partitions have fewer rows than the width, and some none
+    df = _frame(spark, x, parts=9).where("id < 40 or id % 7 = 0")
+    x = np.array([v for i, v in enumerate(x) if i < 40 or i % 7 == 0])
+    r = basis_module.tsqr_r(df.repartition(21, "id"), "v", 4, x.mean(axis=0))
+    assert r.shape == (4, 4) and np.allclose(r.T @ r, (x - x.mean(axis=0)).T @ (x - x.mean(axis=0)))
+    assert len(plans) == 4 and not any("Exchange" in p for p in plans[1:])
+    with pytest.raises(ValueError, match="empty set"):
+        basis_module.tsqr_r(df.where("id < 0"), "v", 4, np.zeros(4))
+
+
 def test_wide_vectors_with_few_samples_are_exact(spark):
     rng = np.random.default_rng(8)
     d = 4200
@@ -289,6 +304,41 @@ def test_nearest_centre_in_blocks_with_ties(spark):
     assert nearest_centres(df, "id", "v", centres.limit(0), "c", "p").count() == 0
 
 
+def test_only_the_nearest_centres_are_measured_exactly(monkeypatch):
+    monkeypatch.setattr(nearest, "PIECE_VALUES", 1000)
+    rng = np.random.default_rng(4)
+    # far from zero, centres 1e-3 apart differ less than products can tell
+    points = np.concatenate([1e7 + rng.normal(size=(30, 5)) * 1e-3, rng.normal(size=(70, 5))])
+    points[90] = points[80]
+    rows = np.concatenate([1e7 + rng.normal(size=(20, 5)) * 1e-3, rng.normal(size=(20, 5)), points[[90, 5]], np.full((1, 5), np.nan)])
+    names, measured, where = pa.array(range(100, 200)), [], np.flatnonzero
+    monkeypatch.setattr(np, "flatnonzero", lambda a: measured.append(int(a.sum())) or where(a))
+    run = nearest._nearest("id", "v", "c", SimpleNamespace(value=(names, points)))
+    found = pa.Table.from_batches(run(iter([pa.record_batch({"id": range(len(rows)), "v": list(rows)})]))).to_pydict()
+    want = [((points - v) ** 2).sum(axis=1) for v in rows]
+    assert found["c"] == [100 + int(d.argmin()) for d in want] and found["c"][40] == 180
+    assert np.array_equal(found["squared"], [d[d.argmin()] for d in want], equal_nan=True)
+    measured.clear()
+    run = nearest._nearest("id", "v", "c", SimpleNamespace(value=(names[30:], points[30:])))
+    list(run(iter([pa.record_batch({"id": range(20), "v": list(rows[20:40])})])))
+    assert len(measured) == 20 and max(measured) <= 2
+
+
+def test_nearest_subjects_store_pixels_once(spark, tmp_path, monkeypatch):
+    rng, rows = np.random.default_rng(9), []
+    for subject in (1, 2, 3):
+        rows += [(10 * subject + i, subject, i, 2, 2, (100.0 * subject + rng.normal(size=4)).tolist()) for i in range(6)]
+    # copies, and images without or with too few pixels, do not count
+    rows += [rows[0], rows[4], (7, 1, 0, 2, 2, None), (8, 1, 0, 2, 2, [1.0]), (9, 4, 0, 2, 2, None)]
+    spark.createDataFrame(rows, "image_id long, subject_id int, shot_no int, height int, width int, pixels array<double>"
+                          ).write.parquet(str(tmp_path / "face_images.parquet"))
+    stored, store = [], faces.materialize
+    monkeypatch.setattr(faces, "materialize", lambda df: stored.append(df.columns) or store(df))
+    found = faces.face_subject_nearest(spark, str(tmp_path)).orderBy("image_id").collect()
+    assert [(r["image_id"], r["subject_id"], r["nearest_subject"], r["accuracy"]) for r in found] == [(14, 1, 1, 1.0), (24, 2, 2, 1.0), (34, 3, 3, 1.0)]
+    assert sum("pixels" in columns for columns in stored) == 1
+
+
 def test_weight_columns_and_nearest_subjects_match_numpy(spark, sf01):
     images = sorted(faces.valid_images(spark, sf01).collect(), key=lambda r: (r["subject_id"], r["shot_no"], r["image_id"]))
     x, subject = np.array([r["pixels"] for r in images]), np.array([r["subject_id"] for r in images])
